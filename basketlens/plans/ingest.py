@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from basketlens.operators.ingest import clean_lines, quarantine_report as _quarantine_report
 from basketlens.operators.ingest import quarantined_lines, with_reason
-from basketlens.operators.sales import daily_stats
+from basketlens.operators import sales as D
 from basketlens.plans.common import lines, rules_of, timed_lines
 from basketlens.sources.exports import export_tables, read_csv, write_csv, write_json
 from basketlens.sources.lines import with_sale_time
@@ -81,6 +81,6 @@ def export_bundle(spark: SparkSession, tables_dir: str, fmt: str = "csv", out_di
 def nightly_daily_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Recount all history into daily line statistics, written as CSV (replacing the last run)."""
     path = out_dir or new_run_dir(spark, "daily_report")
-    write_csv(daily_stats(timed_lines(spark, tables_dir)), path)
+    write_csv(D.daily_stats(timed_lines(spark, tables_dir)), path)
     schema = "date date, transaction_lines bigint, item_lines bigint"
     return spark.read.options(header="true").schema(schema).csv(path)

@@ -52,8 +52,14 @@ def write_csv(df: DataFrame, path: str) -> None:
     csv_ready(df).write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
 
 
+# When reading, an unquoted empty field is the only null: the parser reports
+# it as this marker, while a quoted empty field stays an empty string.
+CSV_READ_OPTIONS = {**CSV_OPTIONS, "nullValue": "\u0000"}
+
+
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    return spark.read.options(**CSV_OPTIONS).schema(schema).csv(path)
+    """Read a folder written by ``write_csv`` back with the given schema."""
+    return spark.read.options(**CSV_READ_OPTIONS).schema(schema).csv(path)
 
 
 def epoch_millis(c) -> F.Column:
@@ -100,6 +106,6 @@ def export_tables(tables: dict[str, DataFrame], path: str, fmt: str = "csv") ->
     for name, df in tables.items():
         target = os.path.join(path, name)
         write_table(df, target, fmt)
-        reader = spark.read.options(**CSV_OPTIONS) if fmt == "csv" else spark.read
+        reader = spark.read.options(**CSV_READ_OPTIONS) if fmt == "csv" else spark.read
         counts.append((name, fmt, reader.format(fmt).load(target).count()))
     return spark.createDataFrame(counts, "table_name string, format string, rows bigint")
