@@ -13,13 +13,15 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The two accepted shapes of the sale time, as whole-text patterns.
-DAY_FIRST = r"^(\d{2})-(\d{2})-(\d{4}) (\d{2}):(\d{2})$"
-ISO = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$"
+# The two accepted shapes of the sale time, as whole-text patterns (\z is
+# the very end of the text; $ would also accept a trailing line break).
+DAY_FIRST = r"^\d{2}-\d{2}-\d{4} \d{2}:\d{2}\z"
+ISO = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
 
 
-def _part(text: Column, pattern: str, group: int) -> Column:
-    return F.regexp_extract(text, pattern, group).cast("int")
+def _field(text: Column, start: int, length: int) -> Column:
+    # Both shapes are fixed-width, so each field sits at a fixed position.
+    return F.substring(text, start, length).cast("int")
 
 
 def _make(year: Column, month: Column, day: Column, hour: Column, minute: Column, second: Column) -> Column:
@@ -38,14 +40,8 @@ def parse_sale_time(text: Column | str, strict: bool = False) -> Column:
     time, gives null, or fails the query when ``strict`` is true.
     """
     t = F.col(text) if isinstance(text, str) else text
-    day_first = _make(
-        _part(t, DAY_FIRST, 3), _part(t, DAY_FIRST, 2), _part(t, DAY_FIRST, 1),
-        _part(t, DAY_FIRST, 4), _part(t, DAY_FIRST, 5), F.lit(0),
-    )
-    iso = _make(
-        _part(t, ISO, 1), _part(t, ISO, 2), _part(t, ISO, 3),
-        _part(t, ISO, 4), _part(t, ISO, 5), _part(t, ISO, 6),
-    )
+    day_first = _make(_field(t, 7, 4), _field(t, 4, 2), _field(t, 1, 2), _field(t, 12, 2), _field(t, 15, 2), F.lit(0))
+    iso = _make(_field(t, 1, 4), _field(t, 6, 2), _field(t, 9, 2), _field(t, 12, 2), _field(t, 15, 2), _field(t, 18, 2))
     parsed = (
         F.when(t.rlike(DAY_FIRST), day_first)
         .when(t.rlike(ISO), iso)

@@ -52,22 +52,18 @@ def fit_arima111(y: np.ndarray) -> tuple[float, float, float, float]:
     w = np.diff(np.asarray(y, dtype=float))
     if len(y) < 3 or np.all(w == w[0]):
         return 0.0, 0.0, 0.0, 0.0
-    grid = np.linspace(-EDGE, EDGE, 41)
-    phi, theta = np.meshgrid(grid, grid, indexing="ij")
-    phi, theta = phi.ravel(), theta.ravel()
-    obj, _, _ = _profile(w, phi, theta)
-    best = int(np.nanargmin(obj))
-    bp, bt = phi[best], theta[best]
-    step = grid[1] - grid[0]
-    for _ in range(8):
-        lo_p, hi_p = max(-EDGE, bp - 2 * step), min(EDGE, bp + 2 * step)
-        lo_t, hi_t = max(-EDGE, bt - 2 * step), min(EDGE, bt + 2 * step)
-        gp, gt = np.meshgrid(np.linspace(lo_p, hi_p, 17), np.linspace(lo_t, hi_t, 17), indexing="ij")
-        gp, gt = gp.ravel(), gt.ravel()
-        o, _, _ = _profile(w, gp, gt)
-        i = int(np.nanargmin(o))
-        bp, bt = gp[i], gt[i]
-        step = step / 4
+    # Three passes of a 41 x 41 grid, each ten times finer around the best
+    # point so far: steps of 0.05, 0.005 and 0.0005.
+    bp, bt, half = 0.0, 0.0, EDGE
+    for _ in range(3):
+        gp = np.clip(np.linspace(bp - half, bp + half, 41), -EDGE, EDGE)
+        gt = np.clip(np.linspace(bt - half, bt + half, 41), -EDGE, EDGE)
+        phi, theta = np.meshgrid(gp, gt, indexing="ij")
+        phi, theta = phi.ravel(), theta.ravel()
+        obj, _, _ = _profile(w, phi, theta)
+        i = int(np.nanargmin(obj))
+        bp, bt = phi[i], theta[i]
+        half = half / 10
     _, sigma2, p = _profile(w, np.array([bp]), np.array([bt]))
     return float(bp), float(bt), float(sigma2[0]), float(p[0])
 

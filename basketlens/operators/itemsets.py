@@ -92,18 +92,15 @@ def mine_counts(baskets: DataFrame, min_count_: int, items: str = "items") -> Da
             .agg(F.collect_list("item").alias("items"))
         )
     multi_input = reduced.filter(F.size("items") >= 2).persist()
-    m, long_baskets = multi_input.agg(
-        F.count(F.lit(1)), F.count_if(F.size("items") > MAX_ITEMSET_LEN)
-    ).first()
+    m = multi_input.count()
     if m < min_count_:
         multi_input.unpersist()
         return single_sets
-    if long_baskets >= min_count_:
+    if could_exceed_length(multi_input, min_count_):
         multi_input.unpersist()
         raise ValueError(
-            f"{long_baskets} baskets hold more than {MAX_ITEMSET_LEN} frequent items at a minimum "
-            f"count of {min_count_}: their itemsets could number 2^{MAX_ITEMSET_LEN + 1} or more; "
-            "raise min_support"
+            f"at a minimum count of {min_count_}, itemsets of more than {MAX_ITEMSET_LEN} items may be "
+            f"frequent, so their 2^{MAX_ITEMSET_LEN + 1} or more subsets would be too; raise min_support"
         )
     model = FPGrowth(
         itemsCol="items",
@@ -122,6 +119,39 @@ def mine_counts(baskets: DataFrame, min_count_: int, items: str = "items") -> Da
     return found
 
 
+def could_exceed_length(baskets: DataFrame, min_count_: int, rounds: int = 20) -> bool:
+    """Whether an itemset of more than ``MAX_ITEMSET_LEN`` items may reach ``min_count_``.
+
+    Such an itemset needs ``min_count_`` baskets of that many items, each of
+    its items held by ``min_count_`` of those baskets. Long baskets are cut
+    to such items and dropped once too short, until nothing changes; only
+    baskets longer than the limit take part, so each round is small. If any
+    remain the answer is "maybe", and mining is refused rather than run out
+    of memory.
+    """
+    long_ = baskets.filter(F.size("items") > MAX_ITEMSET_LEN).select("items")
+    size = long_.count()
+    for _ in range(rounds):
+        if size < min_count_:
+            return False
+        keep = (
+            long_.select(F.explode("items").alias("item"))
+            .groupBy("item")
+            .agg(F.count(F.lit(1)).alias("n"))
+            .filter(F.col("n") >= min_count_)
+            .agg(F.collect_list("item"))
+            .scalar()
+        )
+        long_ = long_.select(F.array_intersect("items", keep).alias("items")).filter(
+            F.size("items") > MAX_ITEMSET_LEN
+        ).persist()
+        new_size = long_.count()
+        if new_size == size:
+            return True
+        size = new_size
+    return True
+
+
 def _materialize(df: DataFrame) -> DataFrame:
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
@@ -130,10 +160,14 @@ def _materialize(df: DataFrame) -> DataFrame:
 def frequent_itemsets(baskets: DataFrame, min_support: float = 0.01, items: str = "items") -> tuple[DataFrame, int]:
     """Frequent itemsets and N: ``(items, freq, support)`` rows with ``support >= min_support``."""
     spark = baskets.sparkSession
+    # Mining reads the baskets several times; they are built once.
+    baskets = baskets.select(F.col(items).alias("items")).persist()
     n = baskets.count()
     if n == 0:
+        baskets.unpersist()
         return _empty(spark, ITEMSETS_SCHEMA), 0
-    found = mine_counts(baskets, min_count(n, min_support), items)
+    found = mine_counts(baskets, min_count(n, min_support))
+    baskets.unpersist()
     return found.withColumn("support", F.col("freq") / F.lit(float(n))), n
 
 
@@ -180,6 +214,7 @@ def grouped_itemsets(baskets: DataFrame, group: str, min_support: float = 0.01,
     that rules can be split from them without a group column in every join.
     """
     spark = baskets.sparkSession
+    baskets = baskets.select(group, items).persist()
     sizes = baskets.groupBy(group).agg(F.count(F.lit(1)).alias("n_baskets")).collect()
     if not sizes:
         schema = T.StructType(
@@ -209,9 +244,11 @@ def grouped_itemsets(baskets: DataFrame, group: str, min_support: float = 0.01,
         floor_count = min(r[2] for r in rows if r[3] == band)
         found = mine_counts(tagged.filter(F.col("band") == band).select("items"), floor_count)
         out = found if out is None else out.unionByName(found)
-    return (
+    found = _materialize(
         out.withColumn("tag", tag_of(F.col("items")))
         .join(groups, "tag")
         .filter(F.col("freq") >= F.col("min_count"))
         .select(group, "items", "freq", "n_baskets", (F.col("freq") / F.col("n_baskets")).alias("support"))
     )
+    baskets.unpersist()
+    return found

@@ -84,7 +84,7 @@ def kmeans_segments(scaled: DataFrame, k: int = 4, seed: int = 42, max_lloyd: in
         points.unpersist()
         return scaled.withColumn("segment", F.lit(None).cast("int"))
     vectors = VectorAssembler(inputCols=Z_FEATURES, outputCol="features").transform(points)
-    model = KMeans(k=k, seed=seed, maxIter=100, tol=1e-9, featuresCol="features").fit(vectors)
+    model = KMeans(k=k, seed=seed, maxIter=40, tol=1e-6, featuresCol="features").fit(vectors)
     centers = [list(map(float, c)) for c in model.clusterCenters()]
     # Lloyd steps to an exact fixed point: take the means of the current
     # assignment; stop once assigning to those means moves no point.

@@ -70,6 +70,7 @@ def test_zero_variance_flags_nothing(spark):
         ("NaT", None),
         ("", None),
         (" 01-01-2024 10:00", None),
+        ("01-01-2024 10:00\n", None),
         ("2024/13/45 10:00", None),
         (None, None),
     ],
