@@ -81,8 +81,10 @@ def mine_counts(baskets: DataFrame, min_count_: int, items: str = "items") -> Da
     if n_frequent < 2:
         return single_sets
     if n_frequent <= MAX_SHIPPED_ITEMS:
-        frequent = singles.agg(F.collect_list("item")).scalar()
-        reduced = sets.select(F.array_intersect("items", frequent).alias("items"))
+        # Few enough to ship as literals: Spark turns the membership test into
+        # a hash set built once per task (InSet), so each item costs O(1).
+        frequent = [r["item"] for r in singles.select("item").collect()]
+        reduced = sets.select(F.filter("items", lambda x: x.isin(frequent)).alias("items"))
     else:
         keyed = sets.withColumn("basket", F.monotonically_increasing_id())
         reduced = (
