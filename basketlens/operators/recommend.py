@@ -31,6 +31,19 @@ def rules_per_item(rules: DataFrame, k: int) -> DataFrame:
     return exploded.withColumn("item_rank", rank).filter(F.col("item_rank") <= k).drop("item_rank")
 
 
+def histories(lines: DataFrame, rules: DataFrame, key: str = "txn_id", max_broadcast_rows: int = 2_000_000) -> DataFrame:
+    """Per key: its distinct items that appear in some rule antecedent.
+
+    Other items can never make a rule relevant, so they are dropped before
+    grouping; each history is then bounded by the rule items, even for a
+    loyalty card with thousands of receipts.
+    """
+    rule_items = rules.select(F.explode("antecedent").alias("item")).distinct()
+    held = lines.filter(F.col(key).isNotNull()).select(key, "item")
+    held = held.join(broadcast_if_small(rule_items, max_broadcast_rows), "item", "left_semi")
+    return held.groupBy(key).agg(F.collect_set("item").alias("items"))
+
+
 def recommend(sets: DataFrame, rules: DataFrame, key: str = "txn_id", k: int = 5, max_broadcast_rows: int = 2_000_000) -> DataFrame:
     """Top ``k`` relevant rules per key of ``sets`` (``key, items`` with distinct items).
 

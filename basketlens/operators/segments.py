@@ -26,16 +26,21 @@ MICROS_PER_DAY = 86_400_000_000.0
 
 
 def purchase_features(timed: DataFrame, key: str = "txn_id") -> DataFrame:
-    """Per non-null key: lines with an item, distinct items, first and last ``ts``."""
-    return (
+    """Per non-null key: lines with an item, distinct items, first and last ``ts``.
+
+    Two partial aggregations - per key and item, then per key - so no key
+    ever collects its items, however many lines a hot loyalty card holds.
+    """
+    per_item = (
         timed.filter(F.col(key).isNotNull())
-        .groupBy(key)
-        .agg(
-            F.count("item").alias("total_items"),
-            F.size(F.collect_set("item")).cast("long").alias("unique_items"),
-            F.min("ts").alias("first_purchase"),
-            F.max("ts").alias("last_purchase"),
-        )
+        .groupBy(key, "item")
+        .agg(F.count("item").alias("n"), F.min("ts").alias("lo"), F.max("ts").alias("hi"))
+    )
+    return per_item.groupBy(key).agg(
+        F.sum("n").cast("long").alias("total_items"),
+        F.count("item").alias("unique_items"),
+        F.min("lo").alias("first_purchase"),
+        F.max("hi").alias("last_purchase"),
     )
 
 

@@ -82,7 +82,7 @@ def relevant_rules(spark: SparkSession, tables_dir: str, txn: int | None = None)
 
 
 def _recommendations(df: DataFrame, rules: DataFrame, key: str, k: int) -> DataFrame:
-    return R.recommend(B.basket_sets(df, key), rules, key, k)
+    return R.recommend(R.histories(df, rules, key), rules, key, k)
 
 
 def recommendations(spark: SparkSession, tables_dir: str, k: int = 5, out_dir: str | None = None) -> DataFrame:

@@ -75,7 +75,7 @@ def dashboard_refresh(spark: SparkSession, tables_dir: str, out_dir: str | None
         "rule_summary": M.rule_summary(rules),
         "segment_profile": S.segment_profile(segmented),
         "forecast": T.forecast(T.fit_models(D.daily_sales(timed), []), [], 30),
-        "recommendations": R.recommend(B.basket_sets(df), rules, "txn_id", 5).select(
+        "recommendations": R.recommend(R.histories(df, rules), rules, "txn_id", 5).select(
             "txn_id", "rank", "antecedent", "consequent", "confidence", "lift"
         ),
         "top_items": B.top_items(df, 20),
