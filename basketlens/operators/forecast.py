@@ -52,10 +52,11 @@ def fit_arima111(y: np.ndarray) -> tuple[float, float, float, float]:
     w = np.diff(np.asarray(y, dtype=float))
     if len(y) < 3 or np.all(w == w[0]):
         return 0.0, 0.0, 0.0, 0.0
-    # Three passes of a 41 x 41 grid, each ten times finer around the best
-    # point so far: steps of 0.05, 0.005 and 0.0005.
+    # Two passes of a 41 x 41 grid: steps of 0.05, then 0.0025 around the
+    # best point. Near the optimum the log-likelihood changes by about
+    # n * step^2 / 8, well under 0.01 for a few years of daily data.
     bp, bt, half = 0.0, 0.0, EDGE
-    for _ in range(3):
+    for _ in range(2):
         gp = np.clip(np.linspace(bp - half, bp + half, 41), -EDGE, EDGE)
         gt = np.clip(np.linspace(bt - half, bt + half, 41), -EDGE, EDGE)
         phi, theta = np.meshgrid(gp, gt, indexing="ij")
@@ -63,7 +64,7 @@ def fit_arima111(y: np.ndarray) -> tuple[float, float, float, float]:
         obj, _, _ = _profile(w, phi, theta)
         i = int(np.nanargmin(obj))
         bp, bt = phi[i], theta[i]
-        half = half / 10
+        half = 0.05
     _, sigma2, p = _profile(w, np.array([bp]), np.array([bt]))
     return float(bp), float(bt), float(sigma2[0]), float(p[0])
 
@@ -131,7 +132,11 @@ def fit_models(series: DataFrame, keys: list[str], value: str = "sales") -> Data
         )
         return pd.DataFrame([row], columns=schema.fieldNames())
 
-    fitted = to_fit.groupBy(*group_keys).applyInPandas(fit_group, schema)
+    # Fitting is CPU-heavy and the series table is small, so adaptive
+    # execution would coalesce it into one task; an explicit partition count
+    # by key keeps the fits spread over the cluster.
+    parts = int(series.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    fitted = to_fit.repartition(parts, *group_keys).groupBy(*group_keys).applyInPandas(fit_group, schema)
     return fitted if simple is None else fitted.unionByName(simple)
 
 
