@@ -76,14 +76,17 @@ def mine_counts(baskets: DataFrame, min_count_: int, items: str = "items") -> Da
         .filter(F.col("freq") >= min_count_)
         .persist()
     )
-    n_frequent = singles.count()
+    # The frequent items are bounded by (total distinct items per basket) / c;
+    # up to MAX_SHIPPED_ITEMS of them are collected in the job that counts them.
+    shipped = singles.select("item").limit(MAX_SHIPPED_ITEMS + 1).collect()
+    n_frequent = len(shipped)
     single_sets = singles.select(F.array("item").alias("items"), F.col("freq").cast("long"))
     if n_frequent < 2:
         return single_sets
     if n_frequent <= MAX_SHIPPED_ITEMS:
         # Few enough to ship as literals: Spark turns the membership test into
         # a hash set built once per task (InSet), so each item costs O(1).
-        frequent = [r["item"] for r in singles.select("item").collect()]
+        frequent = [r["item"] for r in shipped]
         reduced = sets.select(F.filter("items", lambda x: x.isin(frequent)).alias("items"))
     else:
         keyed = sets.withColumn("basket", F.monotonically_increasing_id())
@@ -94,11 +97,13 @@ def mine_counts(baskets: DataFrame, min_count_: int, items: str = "items") -> Da
             .agg(F.collect_list("item").alias("items"))
         )
     multi_input = reduced.filter(F.size("items") >= 2).persist()
-    m = multi_input.count()
+    m, long_baskets = multi_input.agg(
+        F.count(F.lit(1)), F.count_if(F.size("items") > MAX_ITEMSET_LEN)
+    ).first()
     if m < min_count_:
         multi_input.unpersist()
         return single_sets
-    if could_exceed_length(multi_input, min_count_):
+    if long_baskets >= min_count_ and could_exceed_length(multi_input, min_count_):
         multi_input.unpersist()
         raise ValueError(
             f"at a minimum count of {min_count_}, itemsets of more than {MAX_ITEMSET_LEN} items may be "
