@@ -66,3 +66,15 @@ def lines_of(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def catalog_of(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_catalog(spark, table_path(tables_dir, "catalog"))
+
+
+def read_lines_csv(spark: SparkSession, path: str, schema: T.StructType = LINES_SCHEMA) -> DataFrame:
+    """Scan headered CSV till files with a declared schema (no inference).
+
+    Quotes are doubled inside fields, spaces are kept, a quoted empty field is
+    an empty string and an unquoted empty field is null - the form written by
+    ``exports.write_csv``.
+    """
+    from basketlens.sources.exports import CSV_READ_OPTIONS
+
+    return spark.read.options(**CSV_READ_OPTIONS).schema(schema).csv(path)

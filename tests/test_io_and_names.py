@@ -32,6 +32,15 @@ def test_csv_round_trip_keeps_text_and_nulls(spark, tmp_tables):
     assert rows_of(read_csv(spark, path, LINES_SCHEMA)) == rows_of(lines)
 
 
+def test_read_lines_csv_reads_exported_files(spark, tmp_tables):
+    from basketlens.sources.tables import read_lines_csv
+
+    lines = lines_df(spark, AWKWARD)
+    path = os.path.join(tmp_tables, "landing")
+    write_csv(lines, path)
+    assert rows_of(read_lines_csv(spark, path)) == rows_of(lines)
+
+
 def test_json_round_trip_keeps_nulls_and_epoch_millis(spark, tmp_tables):
     lines = lines_df(spark, AWKWARD)
     path = os.path.join(tmp_tables, "json")
