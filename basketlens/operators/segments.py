@@ -17,7 +17,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketlens.functions.stats import population_stats, standardize
+from basketlens.functions.stats import standardize
 
 FEATURES = ["total_items", "unique_items", "purchase_frequency", "avg_basket_size"]
 Z_FEATURES = [f"z_{f}" for f in FEATURES]
@@ -25,16 +25,27 @@ Z_FEATURES = [f"z_{f}" for f in FEATURES]
 MICROS_PER_DAY = 86_400_000_000.0
 
 
-def purchase_features(timed: DataFrame, key: str = "txn_id") -> DataFrame:
+def purchase_features(timed: DataFrame, key: str = "txn_id", bounded: bool | None = None) -> DataFrame:
     """Per non-null key: lines with an item, distinct items, first and last ``ts``.
 
-    Two partial aggregations - per key and item, then per key - so no key
-    ever collects its items, however many lines a hot loyalty card holds.
+    A transaction is a bounded group (at most a catering order), so one
+    aggregation collects its distinct items. Other keys, such as a loyalty
+    card that may hold a large share of all lines, use two partial
+    aggregations - per key and item, then per key - so no key ever collects
+    its items and a hot key is combined map-side.
     """
-    per_item = (
-        timed.filter(F.col(key).isNotNull())
-        .groupBy(key, "item")
-        .agg(F.count("item").alias("n"), F.min("ts").alias("lo"), F.max("ts").alias("hi"))
+    if bounded is None:
+        bounded = key == "txn_id"
+    keyed = timed.filter(F.col(key).isNotNull())
+    if bounded:
+        return keyed.groupBy(key).agg(
+            F.count("item").alias("total_items"),
+            F.size(F.collect_set("item")).cast("long").alias("unique_items"),
+            F.min("ts").alias("first_purchase"),
+            F.max("ts").alias("last_purchase"),
+        )
+    per_item = keyed.groupBy(key, "item").agg(
+        F.count("item").alias("n"), F.min("ts").alias("lo"), F.max("ts").alias("hi")
     )
     return per_item.groupBy(key).agg(
         F.sum("n").cast("long").alias("total_items"),
@@ -55,8 +66,16 @@ def purchase_rates(features: DataFrame) -> DataFrame:
 
 def standardize_features(rates: DataFrame, key: str = "txn_id", keep: bool = False) -> DataFrame:
     """``z_<feature>`` for each feature over all rows; deviation 0 gives 0, null stays null."""
-    stats = {f: population_stats(rates, F.col(f).cast("double")) for f in FEATURES}
-    zs = [standardize(F.col(f).cast("double"), stats[f]).alias(f"z_{f}") for f in FEATURES]
+    # One scalar subquery holds the mean and deviation of every feature.
+    allstats = rates.agg(
+        F.struct(
+            *[
+                F.struct(F.avg(F.col(f).cast("double")).alias("mean"), F.stddev_pop(F.col(f).cast("double")).alias("sd")).alias(f)
+                for f in FEATURES
+            ]
+        )
+    ).scalar()
+    zs = [standardize(F.col(f).cast("double"), allstats.getField(f)).alias(f"z_{f}") for f in FEATURES]
     return rates.select("*", *zs) if keep else rates.select(key, *zs)
 
 

@@ -29,14 +29,11 @@ def standardize_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def segment(rates: DataFrame, key: str, k: int, out_dir: str) -> DataFrame:
     """Scale, cluster and store ``key``, the rate columns and ``segment``."""
-    # The features are read by the scaling statistics, the clustering and the
-    # final write; they are computed once.
-    rates = rates.persist()
+    # The scaled points are cached inside k-means for its iterations; the
+    # features themselves are cheaper to recompute than to cache.
     scaled = S.standardize_features(rates, key, keep=True)
     segmented = S.kmeans_segments(scaled, k)
-    stored = store(segmented.select(key, *RATE_COLUMNS, "segment"), out_dir)
-    rates.unpersist()
-    return stored
+    return store(segmented.select(key, *RATE_COLUMNS, "segment"), out_dir)
 
 
 def kmeans_segments(spark: SparkSession, tables_dir: str, k: int = 4, out_dir: str | None = None) -> DataFrame:
