@@ -45,6 +45,22 @@ def top_items(lines: DataFrame, n: int = 20) -> DataFrame:
     return top.select(rank.cast("int").alias("rank"), "item", "lines")
 
 
+def top_items_per(lines: DataFrame, key: str, n: int = 20) -> DataFrame:
+    """The ``n`` items on most lines within each value of ``key``; rank 1 first, ties by item.
+
+    Lines are counted per key and item with map-side combining first, so a
+    hot product or a big shop adds one partial count per task; the per-key
+    top-k then plans as a window group limit over those counts.
+    """
+    counts = (
+        lines.filter(F.col(key).isNotNull() & F.col("item").isNotNull())
+        .groupBy(key, "item")
+        .agg(F.count(F.lit(1)).alias("lines"))
+    )
+    rank = F.row_number().over(Window.partitionBy(key).orderBy(F.desc("lines"), F.asc("item")))
+    return counts.withColumn("rank", rank.cast("int")).filter(F.col("rank") <= n).select(key, "rank", "item", "lines")
+
+
 def basket_sizes(lines: DataFrame, key: str = "txn_id") -> DataFrame:
     """Rows per non-null key, repeats and null items counted."""
     return lines.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("size"))

@@ -61,3 +61,12 @@ def late_lines_after_report(dated: DataFrame, report_hour: int = 23) -> DataFram
             F.count_if(F.col("arrived_at") > cutoff).cast("long").alias("late_lines"),
         )
     )
+
+
+def weekday_lines(dated: DataFrame) -> DataFrame:
+    """Lines per weekday of the sale date (1 = Monday ... 7 = Sunday) over all history."""
+    return (
+        dated.filter(F.col("date").isNotNull())
+        .groupBy(((F.dayofweek("date") + 5) % 7 + 1).cast("int").alias("weekday"))
+        .agg(F.count(F.lit(1)).alias("lines"))
+    )

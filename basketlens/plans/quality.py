@@ -27,6 +27,11 @@ def top_items(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFrame:
     return B.top_items(lines(spark, tables_dir), n)
 
 
+def shop_top_items(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFrame:
+    """The twenty items on most lines in each shop."""
+    return B.top_items_per(lines(spark, tables_dir), "shop_id", n)
+
+
 def basket_size_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     return B.basket_size_distribution(lines(spark, tables_dir))
 

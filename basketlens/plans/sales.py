@@ -36,6 +36,11 @@ def category_daily_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.category_daily_lines(timed_lines(spark, tables_dir), catalog(spark, tables_dir))
 
 
+def weekday_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines per weekday, the weekly shape of trade."""
+    return D.weekday_lines(timed_lines(spark, tables_dir))
+
+
 def late_lines_after_daily_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return D.late_lines_after_report(timed_lines(spark, tables_dir))
 
