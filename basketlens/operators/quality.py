@@ -40,8 +40,8 @@ def missing_values(df: DataFrame) -> DataFrame:
     )
 
 
-def distinct_row_counts(df: DataFrame, keys: list[str] | None = None) -> DataFrame:
-    """Copies per distinct full row (nulls equal), with optional carried keys."""
+def distinct_row_counts(df: DataFrame) -> DataFrame:
+    """Copies per distinct full row (nulls equal); identical rows combine map-side."""
     return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies"))
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import os
 
 import pytest
@@ -45,8 +46,14 @@ def test_json_round_trip_keeps_nulls_and_epoch_millis(spark, tmp_tables):
     lines = lines_df(spark, AWKWARD)
     path = os.path.join(tmp_tables, "json")
     write_json(lines, path)
-    text = open([os.path.join(path, f) for f in os.listdir(path) if f.endswith(".json")][0], encoding="utf-8").read()
-    assert '"card_id":null' in text
+    records = []
+    for name in sorted(os.listdir(path)):
+        if name.endswith(".json"):
+            with open(os.path.join(path, name), encoding="utf-8") as handle:
+                records += [json.loads(line) for line in handle if line.strip()]
+    assert len(records) == 5
+    assert all(set(r) == {"txn_id", "item", "date_time", "shop_id", "card_id", "price", "arrived_at_ms"} for r in records)
+    assert sum(r["card_id"] is None for r in records) == 4
     back = spark.read.json(path).collect()
     want = int((dt.datetime(2024, 1, 1) - dt.datetime(1970, 1, 1)).total_seconds() * 1000)
     assert {r["arrived_at_ms"] for r in back} == {want}
