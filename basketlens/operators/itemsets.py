@@ -76,17 +76,16 @@ def mine_counts(baskets: DataFrame, min_count_: int, items: str = "items") -> Da
         .filter(F.col("freq") >= min_count_)
         .persist()
     )
-    # The frequent items are bounded by (total distinct items per basket) / c;
-    # up to MAX_SHIPPED_ITEMS of them are collected in the job that counts them.
-    shipped = singles.select("item").limit(MAX_SHIPPED_ITEMS + 1).collect()
-    n_frequent = len(shipped)
+    # Frequent items number at most (distinct items per basket, summed) / c;
+    # they are counted first and collected only up to MAX_SHIPPED_ITEMS.
+    n_frequent = singles.count()
     single_sets = singles.select(F.array("item").alias("items"), F.col("freq").cast("long"))
     if n_frequent < 2:
         return single_sets
     if n_frequent <= MAX_SHIPPED_ITEMS:
         # Few enough to ship as literals: Spark turns the membership test into
         # a hash set built once per task (InSet), so each item costs O(1).
-        frequent = [r["item"] for r in shipped]
+        frequent = [r["item"] for r in singles.select("item").collect()]
         reduced = sets.select(F.filter("items", lambda x: x.isin(frequent)).alias("items"))
     else:
         keyed = sets.withColumn("basket", F.monotonically_increasing_id())
