@@ -142,3 +142,13 @@ def test_analysis_report_sections(spark, sf0001):
     for r in rows:
         if r["section"] == "rules":
             assert " -> " in r["label"] and len(r["value"].split(" / ")) == 3
+
+
+def test_relevant_rules_for_the_smallest_transaction(spark, sf001):
+    con = _con(sf001)
+    txn = con.execute("SELECT min(txn_id) FROM basket_lines").fetchone()[0]
+    held = {i for (i,) in con.execute(f"SELECT DISTINCT item FROM basket_lines WHERE txn_id = {txn} AND item IS NOT NULL").fetchall()}
+    rules = mining.association_rules(spark, sf001).collect()
+    want = {(tuple(r["antecedent"]), tuple(r["consequent"])) for r in rules if held & set(r["antecedent"])}
+    got = {(tuple(r["antecedent"]), tuple(r["consequent"])) for r in mining.relevant_rules(spark, sf001).collect()}
+    assert got == want
