@@ -148,13 +148,18 @@ def could_exceed_length(baskets: DataFrame, min_count_: int, rounds: int = 20) -
             .agg(F.collect_list("item"))
             .scalar()
         )
-        long_ = long_.select(F.array_intersect("items", keep).alias("items")).filter(
+        shorter = long_.select(F.array_intersect("items", keep).alias("items")).filter(
             F.size("items") > MAX_ITEMSET_LEN
         ).persist()
-        new_size = long_.count()
+        new_size = shorter.count()
+        if long_.is_cached:
+            long_.unpersist()
+        long_ = shorter
         if new_size == size:
+            long_.unpersist()
             return True
         size = new_size
+    long_.unpersist()
     return True
 
 

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketlens.functions.stats import standardize
+from basketlens.sources.workspace import shared_dir
 
 FEATURES = ["total_items", "unique_items", "purchase_frequency", "avg_basket_size"]
 Z_FEATURES = [f"z_{f}" for f in FEATURES]
@@ -126,7 +127,12 @@ def kmeans_segments(scaled: DataFrame, k: int = 4, seed: int = 42, max_lloyd: in
     relabel = F.create_map(*[x for new, old in enumerate(order) for x in (F.lit(old), F.lit(new))])
     labelled = assigned.select(*scaled.columns, relabel[F.col("segment")].cast("int").alias("segment"))
     rest = scaled.filter(~complete).withColumn("segment", F.lit(None).cast("int"))
-    return labelled.unionByName(rest)
+    # Store the assignment once (a reliable checkpoint in the shared folder),
+    # then release the cached points.
+    shared_dir(scaled.sparkSession)
+    result = labelled.unionByName(rest).checkpoint(eager=True)
+    points.unpersist()
+    return result
 
 
 def segment_profile(segmented: DataFrame) -> DataFrame:
