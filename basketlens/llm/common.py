@@ -24,6 +24,13 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def unused_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores before it until no column of the table starts with it."""
+    while any(c.lower().startswith(name.lower()) for c in df.columns):
+        name = "_" + name
+    return name
+
+
 def fold_remainder(doc_id: Column, folds: int) -> Column:
     """crc32 of the id as text, modulo ``folds``: a split that no rerun changes."""
     return F.crc32(F.coalesce(doc_id.cast("string"), F.lit("")).cast("binary")) % folds
@@ -32,3 +39,17 @@ def fold_remainder(doc_id: Column, folds: int) -> Column:
 def ascii_lower(text: Column) -> Column:
     """Lower-case A to Z only."""
     return F.translate(text, UPPER_LETTERS, LOWER_LETTERS)
+
+
+def let(value: Column, body) -> Column:
+    """``body(value)`` with ``value`` computed once, however often the body names it."""
+    return F.get(F.transform(F.array(value), body), F.lit(0))
+
+
+#: Space, tab, line feed, vertical tab, form feed and carriage return end words.
+WHITE_SPACE = " \t\n\x0b\f\r"
+
+
+def split_words(text: Column) -> Column:
+    """The words of a text: runs of characters other than ASCII white space."""
+    return F.array_remove(F.split(F.translate(text, WHITE_SPACE[1:], " " * 5), " "), "")

@@ -5,8 +5,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from basketlens.llm import bpe, simhash
+from basketlens.llm import bpe, html_text, language_model, licenses, packing, quality_rules, sharding, simhash, toxicity, vafile
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -18,6 +19,21 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's probability of being toxic."""
+    return toxicity.score_documents(table(spark, tables_dir, "documents"), table(spark, tables_dir, "labels"))
+
+
+def similar_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten most similar vectors to every hundredth vector."""
+    return vafile.top_k(table(spark, tables_dir, "embeddings"), k=10, every=100, scale=1024)
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str, tokenizer: str | None = None) -> DataFrame:
+    """All documents, tokenised and packed into training sequences of 2048 tokens."""
+    return packing.pack_documents(table(spark, tables_dir, "documents"), tokenizer or tokenizer_file("word_bpe_49k.json"), 2048)
+
+
 def bpe_round_trip(spark: SparkSession, tables_dir: str, tokenizer: str | None = None) -> DataFrame:
     """Digests of every document's byte-pair ids and of the text they decode to."""
     return bpe.encode_digests(table(spark, tables_dir, "documents"), tokenizer or tokenizer_file("byte_bpe_50k.json"))
@@ -27,3 +43,32 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's fingerprint and the smallest id among its near copies."""
     found = simhash.near_duplicates(table(spark, tables_dir, "documents"), shingle=3, max_distance=3)
     return found.select("doc_id", "fingerprint", "component_id")
+
+
+def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents in eight shards of near equal bytes."""
+    placed = sharding.balanced_shards(table(spark, tables_dir, "documents"), shards=8)
+    return placed.select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    )
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return html_text.extract_text(table(spark, tables_dir, "pages"))
+
+
+def text_log_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's log-probability under word counts and under the log-bilinear model."""
+    return language_model.score_texts(table(spark, tables_dir, "documents"), folds=7, held_out_fold=2)
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Repetition counts and the keep verdict of every document."""
+    docs = table(spark, tables_dir, "documents").select("doc_id", "text", "lang")
+    return quality_rules.judge(docs).select("doc_id", "quality.*")
+
+
+def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """License phrases and notices in every document."""
+    return licenses.scan_licenses(table(spark, tables_dir, "documents"))
