@@ -29,9 +29,9 @@ def population_stats(df: DataFrame, value: Column | str) -> Column:
 
 
 def zscore(value: Column, stats: Column) -> Column:
-    """Signed z-score against ``population_stats``; null when the deviation is 0."""
+    """Signed z-score against ``population_stats``; null when the deviation is 0 or not finite."""
     sd = stats.getField("sd")
-    return F.when(sd > 0, (value - stats.getField("mean")) / sd)
+    return F.when((sd > 0) & (sd < float("inf")), (value - stats.getField("mean")) / sd)
 
 
 def standardize(value: Column, stats: Column) -> Column:

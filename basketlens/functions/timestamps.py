@@ -59,3 +59,11 @@ def is_bad_time(text: Column | str) -> Column:
     """True when the text is present but is no valid sale time."""
     t = F.col(text) if isinstance(text, str) else text
     return t.isNotNull() & parse_sale_time(t).isNull()
+
+
+def elapsed_micros(start: Column, end: Column) -> Column:
+    """Microseconds between two timestamps without time zone, whatever the session's zone is."""
+    gap = end - start
+    part = lambda name: F.extract(F.lit(name), gap)
+    whole = (part("DAY").cast("long") * 24 + part("HOUR")) * 60 + part("MINUTE")
+    return whole * F.lit(60_000_000).cast("long") + (part("SECOND") * 1_000_000).cast("long")

@@ -100,20 +100,3 @@ def basket_sets(lines: DataFrame, key: str = "txn_id", item: str = "item") -> Da
         .groupBy(key)
         .agg(F.array_sort(F.collect_set(F.col(item))).alias("items"))
     )
-
-
-def one_hot_baskets(lines: DataFrame, max_items: int = 20000) -> DataFrame:
-    """One row per transaction, one boolean column per distinct item (sorted by name).
-
-    The column list is the item vocabulary, collected to the driver; it is
-    refused beyond ``max_items`` columns rather than cut, because a wider
-    table is no longer a usable matrix. ``basket_item_pairs`` is the long,
-    unbounded form of the same data.
-    """
-    vocab_df = lines.filter(F.col("item").isNotNull()).select("item").distinct()
-    vocab = [r[0] for r in vocab_df.orderBy("item").limit(max_items + 1).collect()]
-    if len(vocab) > max_items:
-        raise ValueError(f"more than {max_items} distinct items; use basket_item_pairs")
-    sets = basket_sets(lines)
-    cols = [F.array_contains("items", F.lit(v)).alias(v) for v in vocab]
-    return sets.select("txn_id", *cols)

@@ -20,7 +20,7 @@ REASONS = ("missing_txn", "missing_item", "bad_time")
 
 
 def _blank(text: Column) -> Column:
-    return F.regexp_replace(text, r"^\s+|\s+$", "") == F.lit("")
+    return F.regexp_replace(text, r"(?U)^\s+|\s+$", "") == F.lit("")
 
 
 def with_reason(lines: DataFrame) -> DataFrame:

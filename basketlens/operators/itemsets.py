@@ -30,9 +30,8 @@ from basketlens.sources.workspace import shared_dir
 # most this many; beyond it the baskets are reduced by a join instead.
 MAX_SHIPPED_ITEMS = 50_000
 
-# Itemsets of more items than this are refused: their subsets (2^k) would
-# all be frequent too, so neither the itemsets nor the rules could be listed.
-MAX_ITEMSET_LEN = 24
+# A basket of more frequent items than this has over a billion subsets.
+LISTABLE_ITEMS = 30
 
 # Separates a group tag from an item text; tags are numbers or dates, so the
 # first occurrence always ends the tag whatever the item text holds.
@@ -96,17 +95,14 @@ def mine_counts(baskets: DataFrame, min_count_: int, items: str = "items") -> Da
             .agg(F.collect_list("item").alias("items"))
         )
     multi_input = reduced.filter(F.size("items") >= 2).persist()
-    m, long_baskets = multi_input.agg(
-        F.count(F.lit(1)), F.count_if(F.size("items") > MAX_ITEMSET_LEN)
-    ).first()
+    m = multi_input.count()
     if m < min_count_:
         multi_input.unpersist()
         return single_sets
-    if long_baskets >= min_count_ and could_exceed_length(multi_input, min_count_):
+    if (size := unlistable(multi_input, min_count_)) is not None:
         multi_input.unpersist()
         raise ValueError(
-            f"at a minimum count of {min_count_}, itemsets of more than {MAX_ITEMSET_LEN} items may be "
-            f"frequent, so their 2^{MAX_ITEMSET_LEN + 1} or more subsets would be too; raise min_support"
+            f"at a minimum count of {min_count_}, all 2^{size} subsets of one basket are frequent; raise min_support"
         )
     model = FPGrowth(
         itemsCol="items",
@@ -125,42 +121,14 @@ def mine_counts(baskets: DataFrame, min_count_: int, items: str = "items") -> Da
     return found
 
 
-def could_exceed_length(baskets: DataFrame, min_count_: int, rounds: int = 20) -> bool:
-    """Whether an itemset of more than ``MAX_ITEMSET_LEN`` items may reach ``min_count_``.
+def unlistable(baskets: DataFrame, min_count_: int) -> int | None:
+    """Items of a basket whose subsets are all frequent and too many to list, if there is one.
 
-    Such an itemset needs ``min_count_`` baskets of that many items, each of
-    its items held by ``min_count_`` of those baskets. Long baskets are cut
-    to such items and dropped once too short, until nothing changes; only
-    baskets longer than the limit take part, so each round is small. If any
-    remain the answer is "maybe", and mining is refused rather than run out
-    of memory.
+    That is proven where ``min_count_`` baskets hold exactly the same items, more than
+    ``LISTABLE_ITEMS`` of them; at a minimum count of 1, any such basket will do.
     """
-    long_ = baskets.filter(F.size("items") > MAX_ITEMSET_LEN).select("items")
-    size = long_.count()
-    for _ in range(rounds):
-        if size < min_count_:
-            return False
-        keep = (
-            long_.select(F.explode("items").alias("item"))
-            .groupBy("item")
-            .agg(F.count(F.lit(1)).alias("n"))
-            .filter(F.col("n") >= min_count_)
-            .agg(F.collect_list("item"))
-            .scalar()
-        )
-        shorter = long_.select(F.array_intersect("items", keep).alias("items")).filter(
-            F.size("items") > MAX_ITEMSET_LEN
-        ).persist()
-        new_size = shorter.count()
-        if long_.is_cached:
-            long_.unpersist()
-        long_ = shorter
-        if new_size == size:
-            long_.unpersist()
-            return True
-        size = new_size
-    long_.unpersist()
-    return True
+    same = baskets.filter(F.size("items") > LISTABLE_ITEMS).groupBy(F.array_sort("items").alias("items")).count()
+    return same.filter(F.col("count") >= min_count_).agg(F.max(F.size("items"))).first()[0]
 
 
 def _materialize(df: DataFrame) -> DataFrame:

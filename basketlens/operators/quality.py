@@ -113,7 +113,7 @@ def date_range(timed: DataFrame, ts: str = "ts") -> DataFrame:
     """First and last timestamp and the whole days elapsed between them."""
     return timed.agg(F.min(ts).alias("min_ts"), F.max(ts).alias("max_ts")).select(
         "min_ts", "max_ts",
-        F.expr("timestampdiff(DAY, min_ts, max_ts)").cast("long").alias("span_days"),
+        F.extract(F.lit("DAY"), F.col("max_ts") - F.col("min_ts")).cast("long").alias("span_days"),
     )
 
 

@@ -15,8 +15,6 @@ from pyspark.sql import types as T
 
 from basketlens.functions.text import fixed_decimals, join_items
 
-from basketlens.operators.itemsets import MAX_ITEMSET_LEN
-
 RULE_COLUMNS = ["antecedent", "consequent", "antecedent_support", "consequent_support", "support", "confidence", "lift"]
 
 RULES_SCHEMA = T.StructType(
@@ -51,9 +49,6 @@ def association_rules(
     """
     n_col = F.lit(int(n_baskets)).cast("long") if isinstance(n_baskets, int) else n_baskets
     base = itemsets.select(*keys, "items", "freq", n_col.alias("n_baskets"))
-    longest = base.agg(F.max(F.size("items"))).first()[0] or 0
-    if longest > MAX_ITEMSET_LEN:
-        raise ValueError(f"itemset of {longest} items is too long to split into rules; raise min_support")
     lookup = base.select(F.col("items").alias("side"), F.col("freq").alias("side_freq"))
     multi = base.filter(F.size("items") >= 2)
     masks = F.expr("sequence(1L, (1L << size(items)) - 2)")

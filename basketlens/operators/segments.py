@@ -5,8 +5,9 @@ distinct items, first and last sale time, the span in fractional days (0
 replaced by 1) and items per day of span. They are z-scaled with the
 population deviation and clustered by MLlib k-means (k-means|| start).
 MLlib stops on a tolerance, so its final centres may not be the means of
-its final assignment; a few exact Lloyd steps, each one distributed pass,
-continue until the assignment is a fixed point. Segments are then numbered
+its final assignment; exact Lloyd steps, each one distributed pass, continue
+until the assignment is a fixed point. An empty segment starts anew at the
+point farthest from its centre. Segments are then numbered
 by ascending centroid.
 """
 
@@ -18,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketlens.functions.stats import standardize
+from basketlens.functions.timestamps import elapsed_micros
 from basketlens.sources.workspace import shared_dir
 
 FEATURES = ["total_items", "unique_items", "purchase_frequency", "avg_basket_size"]
@@ -58,7 +60,7 @@ def purchase_features(timed: DataFrame, key: str = "txn_id", bounded: bool | Non
 
 def purchase_rates(features: DataFrame) -> DataFrame:
     """Adds the span in fractional days (0 made 1) and items per day of span."""
-    span = F.expr("timestampdiff(MICROSECOND, first_purchase, last_purchase)") / F.lit(MICROS_PER_DAY)
+    span = elapsed_micros(F.col("first_purchase"), F.col("last_purchase")) / F.lit(MICROS_PER_DAY)
     freq = F.when(span == 0, F.lit(1.0)).otherwise(span)
     return features.withColumn("purchase_frequency", freq).withColumn(
         "avg_basket_size", F.col("total_items") / F.col("purchase_frequency")
@@ -95,7 +97,14 @@ def _means(points: DataFrame, label: str) -> list[tuple[int, list[float]]]:
     return sorted((int(r[label]), [float(r[z]) for z in Z_FEATURES]) for r in rows)
 
 
-def kmeans_segments(scaled: DataFrame, k: int = 4, seed: int = 42, max_lloyd: int = 50) -> DataFrame:
+def _farthest(points: DataFrame, centers: list[list[float]]) -> list[float] | None:
+    """The point farthest from its nearest centre; None if every point lies on one."""
+    gap = F.least(*[_sq_dist(c) for c in centers]) if len(centers) > 1 else _sq_dist(centers[0])
+    row = points.select(*Z_FEATURES, gap.alias("gap")).orderBy(F.desc("gap"), *Z_FEATURES).first()
+    return [float(row[z]) for z in Z_FEATURES] if row["gap"] > 1e-18 else None
+
+
+def kmeans_segments(scaled: DataFrame, k: int = 4, seed: int = 42) -> DataFrame:
     """Adds ``segment`` (0..k-1, by ascending centroid) to rows with all four z-features.
 
     Rows with a null z-feature get a null segment. Only the k centroids
@@ -113,14 +122,18 @@ def kmeans_segments(scaled: DataFrame, k: int = 4, seed: int = 42, max_lloyd: in
     centers = [list(map(float, c)) for c in model.clusterCenters()]
     # Lloyd steps to an exact fixed point: take the means of the current
     # assignment; stop once assigning to those means moves no point.
-    for _ in range(max_lloyd):
+    # Rounding may make the last means alternate, so a repeated set ends it too.
+    seen: set[str] = set()
+    while repr(centers) not in seen:
+        seen.add(repr(centers))
         means = [c for _, c in _means(points.withColumn("segment", _nearest(centers)), "segment")]
-        if len(means) == len(centers):
-            moved = points.filter(_nearest(centers) != _nearest(means)).limit(1).count()
-        else:
-            moved = 1
+        reseeded = False
+        while len(means) < k and (far := _farthest(points, means)) is not None:
+            means, reseeded = [*means, far], True
+        settled = not reseeded and len(means) == len(centers)
+        settled = settled and not points.filter(_nearest(centers) != _nearest(means)).limit(1).count()
         centers = means
-        if moved == 0:
+        if settled:
             break
     assigned = points.withColumn("segment", _nearest(centers))
     order = sorted(range(len(centers)), key=lambda i: centers[i])

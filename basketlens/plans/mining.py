@@ -11,6 +11,7 @@ from basketlens.functions.text import fixed_decimals, join_items
 from basketlens.operators import baskets as B
 from basketlens.operators import graph as G
 from basketlens.operators import itemsets as I
+from basketlens.operators import pairs as P
 from basketlens.operators import recommend as R
 from basketlens.operators import rules as M
 from basketlens.operators.catalog_match import category_pairs
@@ -25,7 +26,13 @@ def baskets(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def one_hot_baskets(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return B.one_hot_baskets(lines(spark, tables_dir))
+    """The true cells of the basket matrix: ``txn_id, item, held``; every other cell is false."""
+    return basket_item_pairs(spark, tables_dir).withColumn("held", F.lit(True))
+
+
+def basket_item_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per transaction and distinct item it holds."""
+    return B.basket_item_pairs(lines(spark, tables_dir))
 
 
 def frequent_itemsets(spark: SparkSession, tables_dir: str, min_support: float = 0.01) -> DataFrame:
@@ -67,17 +74,21 @@ def format_rules(spark: SparkSession, tables_dir: str, min_support: float = 0.01
     return M.format_rules(rules_of(lines(spark, tables_dir), min_support, min_confidence))
 
 
-def top_rules(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
-    top = M.top_rules(rules_of(lines(spark, tables_dir)), n)
+def top_rules(
+    spark: SparkSession, tables_dir: str, n: int = 10, min_support: float = 0.01, min_confidence: float = 0.2
+) -> DataFrame:
+    top = M.top_rules(rules_of(lines(spark, tables_dir), min_support, min_confidence), n)
     return top.select("rank", "antecedent", "consequent", "support", "confidence", "lift")
 
 
-def relevant_rules(spark: SparkSession, tables_dir: str, txn: int | None = None) -> DataFrame:
+def relevant_rules(
+    spark: SparkSession, tables_dir: str, txn: int | None = None, min_support: float = 0.01, min_confidence: float = 0.2
+) -> DataFrame:
     """Rules whose antecedent shares an item with one transaction (default: the smallest id)."""
     df = lines(spark, tables_dir)
     chosen = B.smallest_txn(df) if txn is None else F.lit(txn)
     history = df.filter(F.col("txn_id") == chosen).agg(F.collect_set("item")).scalar()
-    rules = rules_of(df)
+    rules = rules_of(df, min_support, min_confidence)
     return R.relevant_rules(rules, history).select("antecedent", "consequent", "support", "confidence", "lift")
 
 
@@ -85,25 +96,31 @@ def _recommendations(df: DataFrame, rules: DataFrame, key: str, k: int) -> DataF
     return R.recommend(R.histories(df, rules, key), rules, key, k)
 
 
-def recommendations(spark: SparkSession, tables_dir: str, k: int = 5, out_dir: str | None = None) -> DataFrame:
+def recommendations(
+    spark: SparkSession, tables_dir: str, k: int = 5, out_dir: str | None = None, min_support: float = 0.01, min_confidence: float = 0.2
+) -> DataFrame:
     """Top ``k`` relevant rules for every transaction, stored as a table."""
     df = lines(spark, tables_dir)
-    recs = _recommendations(df, rules_of(df), "txn_id", k)
+    recs = _recommendations(df, rules_of(df, min_support, min_confidence), "txn_id", k)
     cols = ["txn_id", "rank", "antecedent", "consequent", "confidence", "lift"]
     return store(recs.select(*cols), out_dir or new_run_dir(spark, "recommendations"))
 
 
-def card_recommendations(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+def card_recommendations(
+    spark: SparkSession, tables_dir: str, k: int = 5, min_support: float = 0.01, min_confidence: float = 0.2
+) -> DataFrame:
     """Top ``k`` relevant rules per loyalty card, from everything the card bought."""
     df = lines(spark, tables_dir)
-    recs = _recommendations(df, rules_of(df), "card_id", k)
+    recs = _recommendations(df, rules_of(df, min_support, min_confidence), "card_id", k)
     return recs.select("card_id", "rank", "antecedent", "consequent", "confidence", "lift")
 
 
-def recommendation_text(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+def recommendation_text(
+    spark: SparkSession, tables_dir: str, k: int = 5, min_support: float = 0.01, min_confidence: float = 0.2
+) -> DataFrame:
     """One sentence per recommendation; the confidence text is made once per rule."""
     df = lines(spark, tables_dir)
-    rules = rules_of(df).withColumn("confidence_text", fixed_decimals("confidence", 2))
+    rules = rules_of(df, min_support, min_confidence).withColumn("confidence_text", fixed_decimals("confidence", 2))
     recs = _recommendations(df, rules, "txn_id", k)
     text = F.concat(
         F.lit("If you bought "), join_items("antecedent"), F.lit(", you might like "),
@@ -112,18 +129,24 @@ def recommendation_text(spark: SparkSession, tables_dir: str, k: int = 5) -> Dat
     return recs.select("txn_id", "rank", text.alias("text"))
 
 
-def rule_graph_edges(spark: SparkSession, tables_dir: str, top_n: int = 20) -> DataFrame:
-    edges, _ = G.top_rule_graph(rules_of(lines(spark, tables_dir)), top_n)
+def rule_graph_edges(
+    spark: SparkSession, tables_dir: str, top_n: int = 20, min_support: float = 0.01, min_confidence: float = 0.2
+) -> DataFrame:
+    edges, _ = G.top_rule_graph(rules_of(lines(spark, tables_dir), min_support, min_confidence), top_n)
     return edges
 
 
-def rule_graph_nodes(spark: SparkSession, tables_dir: str, top_n: int = 20) -> DataFrame:
-    _, nodes = G.top_rule_graph(rules_of(lines(spark, tables_dir)), top_n)
+def rule_graph_nodes(
+    spark: SparkSession, tables_dir: str, top_n: int = 20, min_support: float = 0.01, min_confidence: float = 0.2
+) -> DataFrame:
+    _, nodes = G.top_rule_graph(rules_of(lines(spark, tables_dir), min_support, min_confidence), top_n)
     return nodes
 
 
-def rule_graph_all_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
-    edges, _ = G.top_rule_graph(rules_of(lines(spark, tables_dir)), None)
+def rule_graph_all_edges(
+    spark: SparkSession, tables_dir: str, min_support: float = 0.01, min_confidence: float = 0.2
+) -> DataFrame:
+    edges, _ = G.top_rule_graph(rules_of(lines(spark, tables_dir), min_support, min_confidence), None)
     return edges
 
 
@@ -157,13 +180,14 @@ def shop_association_rules(spark: SparkSession, tables_dir: str, min_support: fl
     return grouped_rules(sets.select("shop_id", "items"), "shop_id", min_support, min_confidence)
 
 
-def monthly_association_rules(spark: SparkSession, tables_dir: str, min_support: float = 0.01, min_confidence: float = 0.2) -> DataFrame:
-    """Rules mined within each calendar month; a basket belongs to the month of its first sale time."""
-    df = timed_lines(spark, tables_dir).filter(F.col("txn_id").isNotNull())
-    sets = df.groupBy("txn_id").agg(
-        F.array_sort(F.collect_set("item")).alias("items"), F.min("ts").alias("first_ts")
-    )
-    monthly = sets.filter(F.col("first_ts").isNotNull()).select(
-        F.trunc("first_ts", "month").alias("month"), "items"
-    )
-    return grouped_rules(monthly, "month", min_support, min_confidence)
+def monthly_pair_rules(
+    spark: SparkSession, tables_dir: str, min_support: float = 0.01, min_confidence: float = 0.2
+) -> DataFrame:
+    """Rules between two single items within each calendar month, to follow seasonal buying.
+
+    A basket belongs to the month of its first sale time. Unlike itemsets of any size,
+    pairs stay few even in a month with one large catering order.
+    """
+    sold = timed_lines(spark, tables_dir).filter(F.col("txn_id").isNotNull())
+    months = sold.groupBy("txn_id").agg(F.trunc(F.min("ts"), "month").alias("month")).filter(F.col("month").isNotNull())
+    return P.pair_rules(months, B.basket_item_pairs(sold), "month", min_support, min_confidence)

@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from basketlens.functions.timestamps import elapsed_micros
+
 FORMATS = ("csv", "json", "parquet")
 
 CSV_OPTIONS = {
@@ -30,9 +32,10 @@ CSV_OPTIONS = {
 
 
 def _timestamp_text(c) -> F.Column:
-    whole = F.date_format(c, "yyyy-MM-dd HH:mm:ss")
-    frac = F.date_format(c, "SSSSSS")
-    return F.when(frac == "000000", whole).otherwise(F.concat(whole, F.lit("."), frac))
+    # A cast prints the value itself; date_format would shift it at a clock change.
+    text = c.cast("string")
+    fraction = F.rpad(F.substring_index(text, ".", -1), 6, "0")
+    return F.when(F.instr(text, ".") > 0, F.concat(F.substring_index(text, ".", 1), F.lit("."), fraction)).otherwise(text)
 
 
 def csv_ready(df: DataFrame) -> DataFrame:
@@ -64,7 +67,8 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
 
 def epoch_millis(c) -> F.Column:
     """Whole milliseconds since 1970-01-01 00:00, rounded toward negative infinity."""
-    return F.expr(f"div(timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', {c}) - pmod(timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', {c}), 1000), 1000)")
+    micros = elapsed_micros(F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'"), F.col(c))
+    return F.floor(micros / 1000).cast("long")
 
 
 def json_ready(df: DataFrame) -> DataFrame:
@@ -85,8 +89,10 @@ def write_json(df: DataFrame, path: str) -> None:
 def write_table(df: DataFrame, path: str, fmt: str) -> None:
     if fmt == "csv":
         write_csv(df, path)
-    elif fmt == "json":
-        write_json(df, path)
+    elif fmt == "json":  # columns keep their names; timestamps are text with all their digits
+        times = [f.name for f in df.schema.fields if isinstance(f.dataType, (T.TimestampNTZType, T.TimestampType))]
+        df = df.withColumns({n: _timestamp_text(F.col(n)) for n in times}) if times else df
+        df.write.mode("overwrite").option("ignoreNullFields", "false").json(path)
     elif fmt == "parquet":
         df.write.mode("overwrite").parquet(path)
     else:

@@ -164,16 +164,3 @@ def test_pruned_recommendations_equal_brute_force(spark, sf0001):
         for r in mining.recommendations(spark, sf0001).collect()
     }
     assert got == want
-
-
-def test_one_hot_baskets_golden(golden):
-    from basketlens.operators.baskets import one_hot_baskets
-
-    encoded = one_hot_baskets(golden)
-    assert encoded.columns == ["txn_id", "Bread", "Cake", "Coffee", "Tea"]
-    rows = {r["txn_id"]: tuple(r[1:]) for r in encoded.collect()}
-    assert rows[2] == (True, False, True, False)
-    assert rows[3] == (False, False, False, True)
-    assert len(rows) == 5
-    with pytest.raises(ValueError):
-        one_hot_baskets(golden, max_items=3)
