@@ -17,7 +17,7 @@ from basketlens.llm.common import LOWER_ASCII, fold_remainder, stored
 
 #: The model predicts one of so many frequent words, one of the word-ending classes that
 #: all other words fall into, or the end of the text.
-FREQUENT, CLASSES = 512, 256
+FREQUENT, CLASSES = 192, 96
 END = FREQUENT + CLASSES
 SYMBOLS = END + 1
 
@@ -25,8 +25,9 @@ SYMBOLS = END + 1
 SHARED_COUNTS = 131_072
 #: Words that a task remembers before it starts afresh.
 MEMORY = 400_000
-#: Vector length, words of context, noise samples per batch, tokens per batch.
-WIDTH, CONTEXT, NOISE, BATCH = 16, 24, 64, 8192
+#: Vector length, words of context, noise samples per batch, tokens per training batch
+#: and per batch of scores, which fits into a processor's cache.
+WIDTH, CONTEXT, NOISE, BATCH, SCORED = 16, 24, 64, 8192, 512
 #: Documents of the warm start that all tasks continue from.
 WARM_DOCUMENTS = 2000
 
@@ -164,22 +165,23 @@ class LogBilinear:
         ``starts`` holds the place of each symbol's text. The scores of all symbols are
         normalised, in batches of matrix products.
         """
-        result = np.zeros(len(symbols))
         vectors = self.context[symbols]
         sums = np.concatenate((np.zeros((1, WIDTH)), np.cumsum(vectors, 0, dtype=np.float64)))
-        for low in range(0, len(symbols), BATCH):
-            at = np.arange(low, min(low + BATCH, len(symbols)))
-            since = np.maximum(at - CONTEXT, starts[at])
-            mean = (sums[at] - sums[since]) / np.maximum(at - since, 1)[:, None]
-            last = np.where((at > starts[at])[:, None], vectors[at - 1], 0)
-            scores = (mean * self.far + last * self.near).astype(np.float32) @ self.output.T
-            scores += self.bias
-            own = scores[np.arange(len(at)), symbols[at]]
-            top = scores.max(1)
-            scores -= top[:, None]
+        at = np.arange(len(symbols))
+        since = np.maximum(at - CONTEXT, starts)
+        hidden = (sums[at] - sums[since]) / np.maximum(at - since, 1)[:, None] * self.far
+        hidden[1:] += np.where((at > starts)[1:, None], vectors[:-1] * self.near, 0)
+        # two more columns add the bias, and lower scores that exp() could not hold
+        most = np.linalg.norm(hidden, axis=1) * np.linalg.norm(self.output, axis=1).max() + self.bias.max()
+        hidden = np.column_stack((hidden, np.ones(len(at)), -np.maximum(most - 60, 0))).astype(np.float32)
+        output = np.column_stack((self.output, self.bias, np.ones(SYMBOLS))).astype(np.float32)
+        own, every, ones = (hidden * output[symbols]).sum(1), np.ascontiguousarray(output.T), np.ones(SYMBOLS, np.float32)
+        totals = np.empty(len(at), np.float32)
+        for low in range(0, len(at), SCORED):
+            scores = hidden[low : low + SCORED] @ every
             np.exp(scores, out=scores)
-            result[at] = own - top - np.log(scores.sum(1))
-        return result
+            totals[low : low + SCORED] = scores @ ones
+        return own - np.log(totals)
 
 
 def scatter(places: np.ndarray, rows: np.ndarray) -> np.ndarray:

@@ -251,7 +251,7 @@ def test_language_model_beats_word_counts(spark, nothing):
 
 def test_normalised_probabilities_sum_to_one():
     noise = np.full(language_model.SYMBOLS, 1 / language_model.SYMBOLS)
-    model, past = language_model.LogBilinear(noise), [5, 600, 7]
+    model, past = language_model.LogBilinear(noise), [5, 200, 7]
     chances = [
         model.log_probabilities(np.array([*past, s], np.int32), np.zeros(4, np.int64))[-1] for s in range(language_model.SYMBOLS)
     ]
