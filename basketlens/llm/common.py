@@ -46,10 +46,6 @@ def let(value: Column, body) -> Column:
     return F.get(F.transform(F.array(value), body), F.lit(0))
 
 
-#: Space, tab, line feed, vertical tab, form feed and carriage return end words.
-WHITE_SPACE = " \t\n\x0b\f\r"
-
-
 def split_words(text: Column) -> Column:
     """The words of a text: runs of characters other than ASCII white space."""
-    return F.array_remove(F.split(F.translate(text, WHITE_SPACE[1:], " " * 5), " "), "")
+    return F.array_remove(F.split(text, r"[\x20\x09-\x0D]+"), "")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketlens.llm.common import ascii_lower, let, split_words, unused_name
+from basketlens.llm.common import let, split_words, unused_name
 
 #: Frequent function words by language.
 COMMON_WORDS = {
@@ -16,10 +16,23 @@ COMMON_WORDS = {
 }
 WORDS = tuple(sorted({w for words in COMMON_WORDS.values() for w in words}))
 
-#: Character classes of the histogram; every other character of a word is in a class of its own.
-CLASSES = (r"\p{Lu}", r"\p{Nd}", r"[#*$%&|<>]", r"[\p{P}&&[^#*%&]]")
-SYMBOLS = r"[#*$%&|<>]"
-HISTOGRAMS = {"characters": len(CLASSES) + 1, "words": len(WORDS)}
+#: Character classes of the histogram, each as the runs of characters outside it: capitals,
+#: digits, the symbols ``#*$%&|<>`` and other punctuation. The rest has a class of its own.
+OUTSIDE_CLASSES = (r"\P{Lu}++", r"\P{Nd}++", r"[^#*$%&|<>]++", r"[\P{P}#*%&]++")
+HISTOGRAMS = {"characters": len(OUTSIDE_CLASSES) + 1, "words": len(WORDS)}
+
+
+def window_hashes(words: Column, window: int) -> Column:
+    """A hash of every run of ``window`` words, each made from the hashes of two shorter runs."""
+
+    def joined(hashes: Column, step: int) -> Column:
+        return let(hashes, lambda h: F.transform(h, lambda x, i: F.xxhash64(x, F.get(h, i + step))))
+
+    hashes, width = F.transform(words, lambda w: F.xxhash64(w)), 1
+    while width < window:
+        step = min(width, window - width)
+        hashes, width = joined(hashes, step), width + step
+    return F.slice(hashes, 1, F.greatest(F.size(words) - window + 1, F.lit(0)))
 
 
 def repeated_words(words: Column, window: int = 8) -> Column:
@@ -40,13 +53,12 @@ def repeated_words(words: Column, window: int = 8) -> Column:
         )
         return F.when(F.size(F.array_distinct(hashes)) == F.size(hashes), 0).otherwise(spans["n"])
 
-    hashed = F.transform(words, lambda w: F.xxhash64(w))
-    windows = let(hashed, lambda h: F.transform(F.sequence(F.lit(1), F.size(h) - window + 1), lambda i: F.xxhash64(F.slice(h, i, window))))
-    return F.when(F.size(words) < window, 0).otherwise(let(windows, covered)).cast("long")
+    return F.when(F.size(words) < window, 0).otherwise(let(window_hashes(words, window), covered)).cast("long")
 
 
-def occurrences(words: Column, word: str) -> Column:
-    return F.size(F.filter(words, lambda w: w == word))
+def occurrences(listed: Column, word: str) -> Column:
+    """How often a word stands in a list written as one string, each word between two spaces of its own."""
+    return ((F.length(listed) - F.length(F.replace(listed, F.lit(f" {word} ")))) / (len(word) + 2)).cast("int")
 
 
 def measured(docs: DataFrame, text_col: str, prefix: str, counts: bool = True) -> DataFrame:
@@ -55,12 +67,12 @@ def measured(docs: DataFrame, text_col: str, prefix: str, counts: bool = True) -
     name = lambda n: f"{prefix}{n}"
     staged = docs.withColumn(name("list"), split_words(text))
     words = F.col(name("list"))
-    letters = F.char_length(text) - F.regexp_count(text, F.lit(r"[\x20\x09-\x0D]"))
-    classes = F.array(*(F.regexp_count(text, F.lit(c)) for c in CLASSES))
-    common = F.filter(F.transform(words, ascii_lower), lambda w: w.isin(*WORDS))
+    classes = F.array(*(F.char_length(F.regexp_replace(text, c, "")) for c in OUTSIDE_CLASSES))
+    common = F.filter(F.transform(words, F.lower), lambda w: w.isin(*WORDS))
+    listed = F.concat(F.lit(" "), F.array_join(common, "  "), F.lit(" "))
     columns = {
-        "n_words": F.size(words).cast("long"), "word_chars": letters.cast("long"), "classes": classes,
-        "words": let(common, lambda c: F.array(*(occurrences(c, word) for word in WORDS))),
+        "n_words": F.size(words).cast("long"), "word_chars": F.char_length(F.array_join(words, "")).cast("long"), "classes": classes,
+        "words": let(listed, lambda c: F.array(*(occurrences(c, word) for word in WORDS))),
     }
     if counts:
         lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
