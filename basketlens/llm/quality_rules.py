@@ -145,4 +145,5 @@ def judge(
     odd = odd | (common >= min_common_words) & (at("words_distance") > max_word_distance)
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "characters_distance", "words_distance")
     verdict = F.struct(*(at(c).alias(c) for c in counts), failed.alias("base_failed"), (~failed & ~odd).alias("kept"))
-    return rows.select(*(F.col(f"`{c}`") for c in docs.columns), verdict.alias(verdict_col))
+    # A filter on a generated column stays above it; on a plain one, it would measure every text anew for each limit.
+    return rows.select(*(F.col(f"`{c}`") for c in docs.columns), F.explode(F.array(verdict)).alias(verdict_col))
