@@ -28,6 +28,17 @@ def population_stats(df: DataFrame, value: Column | str) -> Column:
     ).scalar()
 
 
+def population_stats_of(df: DataFrame, values: dict[str, Column]) -> dict[str, Column]:
+    """``population_stats`` of several columns, all from one aggregation."""
+    found = df.agg(
+        F.struct(*[
+            F.struct(F.avg(v).alias("mean"), F.stddev_pop(v).alias("sd")).alias(f"c{i}")
+            for i, v in enumerate(values.values())
+        ])
+    ).scalar()
+    return {name: found.getField(f"c{i}") for i, name in enumerate(values)}
+
+
 def zscore(value: Column, stats: Column) -> Column:
     """Signed z-score against ``population_stats``; null when the deviation is 0 or not finite."""
     sd = stats.getField("sd")

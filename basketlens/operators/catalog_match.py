@@ -14,11 +14,6 @@ from pyspark.sql import functions as F
 from basketlens.functions.names import name_key
 from basketlens.operators.joins import broadcast_if_small
 
-# The catalog holds one row per product; it is broadcast when it has at most this many.
-MAX_BROADCAST_CATALOG = 1_000_000
-# Distinct till texts (catalog names, variants and free-text orders) broadcast up to this many.
-MAX_BROADCAST_TEXTS = 2_000_000
-
 
 def catalog_keys(catalog: DataFrame) -> DataFrame:
     """``item_key, catalog_item, category``: the smallest catalog name per key."""
@@ -40,14 +35,14 @@ def text_counts(lines: DataFrame) -> DataFrame:
 def item_name_variants(lines: DataFrame, catalog: DataFrame) -> DataFrame:
     """Each exact till text with its key, its catalog product (or null) and its lines."""
     texts = text_counts(lines).withColumn("item_key", name_key("item"))
-    keys = broadcast_if_small(catalog_keys(catalog), MAX_BROADCAST_CATALOG)
+    keys = broadcast_if_small(catalog_keys(catalog))
     return texts.join(keys, "item_key", "left").select("item", "item_key", "catalog_item", "lines")
 
 
 def uncatalogued_items(lines: DataFrame, catalog: DataFrame) -> DataFrame:
     """Keys of sold texts that match no catalog product, with lines, variants and first arrival."""
     texts = text_counts(lines).withColumn("item_key", name_key("item"))
-    keys = broadcast_if_small(catalog_keys(catalog), MAX_BROADCAST_CATALOG)
+    keys = broadcast_if_small(catalog_keys(catalog))
     return (
         texts.join(keys, "item_key", "left_anti")
         .groupBy("item_key")
@@ -62,7 +57,7 @@ def uncatalogued_items(lines: DataFrame, catalog: DataFrame) -> DataFrame:
 def text_categories(lines: DataFrame, catalog: DataFrame) -> DataFrame:
     """``item, category`` for every distinct non-null item text (category null when unmatched)."""
     texts = lines.filter(F.col("item").isNotNull()).select("item").distinct().withColumn("item_key", name_key("item"))
-    keys = broadcast_if_small(catalog_keys(catalog), MAX_BROADCAST_CATALOG)
+    keys = broadcast_if_small(catalog_keys(catalog))
     return texts.join(keys, "item_key", "left").select("item", "category")
 
 
@@ -73,7 +68,7 @@ def category_daily_lines(dated: DataFrame, catalog: DataFrame) -> DataFrame:
         .groupBy("item", "date")
         .agg(F.count(F.lit(1)).alias("lines"))
     )
-    cats = broadcast_if_small(text_categories(dated, catalog), MAX_BROADCAST_TEXTS)
+    cats = broadcast_if_small(text_categories(dated, catalog))
     return (
         per_text.join(cats, per_text.item.eqNullSafe(cats.item), "left")
         .groupBy("category", "date")
@@ -88,5 +83,5 @@ def category_pairs(lines: DataFrame, catalog: DataFrame, key: str = "txn_id") ->
     is broadcast when its size allows, so a hot product causes no skew.
     """
     pairs = lines.filter(F.col(key).isNotNull()).select(key, "item").distinct()
-    cats = broadcast_if_small(text_categories(lines, catalog), MAX_BROADCAST_TEXTS)
+    cats = broadcast_if_small(text_categories(lines, catalog))
     return pairs.join(cats, "item", "left").select(key, F.col("category").alias("item"))

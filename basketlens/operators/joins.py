@@ -6,6 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
-    """Hint a broadcast only after counting the side; larger sides stay a shuffle join."""
-    return F.broadcast(df) if df.count() <= max_rows else df
+#: Largest side, in bytes of its rows as JSON text, that is sent to every executor.
+MAX_BROADCAST_BYTES = 256 << 20
+
+
+def broadcast_if_small(df: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Hint a broadcast only after measuring the side in bytes; larger sides stay a shuffle join."""
+    size = df.agg(F.sum(F.octet_length(F.to_json(F.struct(*df.columns))))).first()[0] or 0
+    return F.broadcast(df) if size <= max_bytes else df

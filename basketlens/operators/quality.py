@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from basketlens.functions.stats import finite, population_stats, zscore
+from basketlens.functions.stats import finite, population_stats_of, zscore
 from basketlens.functions.text import fixed_decimals
 from basketlens.functions.timestamps import is_bad_time
 
@@ -88,7 +88,7 @@ def numeric_outliers(df: DataFrame, z: float = 3.0, columns: list[str] | None =
     """
     names = columns or numeric_columns(df)
     vals = {n: finite(df, n).cast("double") for n in names}
-    stats = {n: population_stats(df, vals[n]) for n in names}
+    stats = population_stats_of(df, vals)
     counted = df.agg(
         *[
             F.count_if(F.abs(zscore(vals[n], stats[n])) > F.lit(z)).alias(f"o{i}")

@@ -31,7 +31,7 @@ def rules_per_item(rules: DataFrame, k: int) -> DataFrame:
     return exploded.withColumn("item_rank", rank).filter(F.col("item_rank") <= k).drop("item_rank")
 
 
-def histories(lines: DataFrame, rules: DataFrame, key: str = "txn_id", max_broadcast_rows: int = 2_000_000) -> DataFrame:
+def histories(lines: DataFrame, rules: DataFrame, key: str = "txn_id") -> DataFrame:
     """Per key: its distinct items that appear in some rule antecedent.
 
     Other items can never make a rule relevant, so they are dropped before
@@ -40,17 +40,17 @@ def histories(lines: DataFrame, rules: DataFrame, key: str = "txn_id", max_broad
     """
     rule_items = rules.select(F.explode("antecedent").alias("item")).distinct()
     held = lines.filter(F.col(key).isNotNull()).select(key, "item")
-    held = held.join(broadcast_if_small(rule_items, max_broadcast_rows), "item", "left_semi")
+    held = held.join(broadcast_if_small(rule_items), "item", "left_semi")
     return held.groupBy(key).agg(F.collect_set("item").alias("items"))
 
 
-def recommend(sets: DataFrame, rules: DataFrame, key: str = "txn_id", k: int = 5, max_broadcast_rows: int = 2_000_000) -> DataFrame:
+def recommend(sets: DataFrame, rules: DataFrame, key: str = "txn_id", k: int = 5) -> DataFrame:
     """Top ``k`` relevant rules per key of ``sets`` (``key, items`` with distinct items).
 
     Returns ``key, rank`` and every rule column. Consequents may repeat and
     may hold items the basket already has.
     """
-    candidates = broadcast_if_small(rules_per_item(rules, k), max_broadcast_rows)
+    candidates = broadcast_if_small(rules_per_item(rules, k))
     held = sets.select(key, F.explode("items").alias("item"))
     matched = held.join(candidates, "item").drop("item")
     # A rule reached through two held items appears twice; keep it once.

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -25,7 +25,17 @@ from basketlens.sources.tables import LINE_COLUMNS, LINES_SCHEMA
 from basketlens.streaming.tables import replace_snapshot, upsert_snapshot, version_path
 
 
-def line_stream(spark: SparkSession, landing_dir: str, max_files: int = 1) -> DataFrame:
+#: Till files read per micro-batch: they are small, and every batch writes its own output.
+MAX_FILES = 1000
+
+
+def line_key() -> list[Column]:
+    """128 bits that stand for a full line in the state, with nulls marked by column."""
+    cells = [*LINE_COLUMNS, *(F.col(c).isNull() for c in LINE_COLUMNS)]
+    return [F.xxhash64(*cells).alias("h1"), F.xxhash64(F.lit(1), *cells).alias("h2")]
+
+
+def line_stream(spark: SparkSession, landing_dir: str, max_files: int = MAX_FILES) -> DataFrame:
     """The till files of a landing folder as a stream of lines."""
     return (
         spark.readStream.schema(LINES_SCHEMA)
@@ -42,7 +52,7 @@ def _start(frame: DataFrame, mode: str, sink, checkpoint_dir: str, once: bool) -
 
 
 def daily_stats_stream(
-    spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str, once: bool = True, max_files: int = 1
+    spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str, once: bool = True, max_files: int = MAX_FILES
 ) -> StreamingQuery:
     """Daily line statistics kept current; changed dates are upserted into ``out_dir``."""
     stats = (
@@ -55,7 +65,7 @@ def daily_stats_stream(
 
 
 def shop_daily_sales_stream(
-    spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str, once: bool = True, max_files: int = 1
+    spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str, once: bool = True, max_files: int = MAX_FILES
 ) -> StreamingQuery:
     """Per shop and sale date, lines with a transaction id; late lines included."""
     sales = (
@@ -69,7 +79,7 @@ def shop_daily_sales_stream(
 
 
 def item_counts_stream(
-    spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str, once: bool = True, max_files: int = 1
+    spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str, once: bool = True, max_files: int = MAX_FILES
 ) -> StreamingQuery:
     """Lines per exact item text kept current."""
     counts = (
@@ -82,19 +92,19 @@ def item_counts_stream(
 
 
 def quality_metrics_stream(
-    spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str, once: bool = True, max_files: int = 1
+    spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str, once: bool = True, max_files: int = MAX_FILES
 ) -> StreamingQuery:
     """Lines, null cells, duplicate lines and transactions kept current.
 
     Three branches of one stream meet in one aggregate: every line (with its
-    null cells), the first copy of each distinct full line, and the first
+    null cells), the first copy of each distinct full line (known by its hash), and the first
     line of each transaction id (null counting as one id). Duplicates are
     lines minus distinct lines.
     """
     stream = line_stream(spark, landing_dir, max_files)
     every = stream.select(F.lit("line").alias("kind"), null_cells(stream, LINE_COLUMNS).alias("nulls"))
-    distinct = stream.dropDuplicates(LINE_COLUMNS).select(F.lit("distinct").alias("kind"), F.lit(0).cast("long").alias("nulls"))
-    txns = stream.dropDuplicates(["txn_id"]).select(F.lit("txn").alias("kind"), F.lit(0).cast("long").alias("nulls"))
+    distinct = stream.select(*line_key()).dropDuplicates().select(F.lit("distinct").alias("kind"), F.lit(0).cast("long").alias("nulls"))
+    txns = stream.select("txn_id").dropDuplicates().select(F.lit("txn").alias("kind"), F.lit(0).cast("long").alias("nulls"))
     counts = every.unionByName(distinct).unionByName(txns).groupBy("kind").agg(
         F.count(F.lit(1)).alias("n"), F.sum("nulls").alias("nulls")
     )
@@ -115,7 +125,7 @@ def quality_metrics_stream(
 
 
 def ingest_stream(
-    spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str, once: bool = True, max_files: int = 1
+    spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str, once: bool = True, max_files: int = MAX_FILES
 ) -> StreamingQuery:
     """Validate lines as they land: clean lines to ``out_dir/lines``, rejects to ``out_dir/quarantine``.
 
