@@ -66,7 +66,7 @@ def text_log_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Repetition counts and the keep verdict of every document."""
     docs = table(spark, tables_dir, "documents").select("doc_id", "text", "lang")
-    return quality_rules.judge(docs).select("doc_id", "quality.*")
+    return quality_rules.judge(docs, keep_text=False).select("doc_id", "quality.*")
 
 
 def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketlens.llm.common import let, split_words, unused_name
+from basketlens.llm.common import let, split_words, stored, unused_name
 
 #: Frequent function words by language.
 COMMON_WORDS = {
@@ -61,8 +61,8 @@ def occurrences(listed: Column, word: str) -> Column:
     return ((F.length(listed) - F.length(F.replace(listed, F.lit(f" {word} ")))) / (len(word) + 2)).cast("int")
 
 
-def measured(docs: DataFrame, text_col: str, prefix: str, counts: bool = True) -> DataFrame:
-    """The input with its text's histograms, and the repetition counts if asked for."""
+def measured(docs: DataFrame, text_col: str, prefix: str) -> DataFrame:
+    """The input with its text's repetition counts and histograms."""
     text = F.coalesce(F.col(text_col), F.lit(""))
     name = lambda n: f"{prefix}{n}"
     staged = docs.withColumn(name("list"), split_words(text))
@@ -70,16 +70,13 @@ def measured(docs: DataFrame, text_col: str, prefix: str, counts: bool = True) -
     classes = F.array(*(F.char_length(F.regexp_replace(text, c, "")) for c in OUTSIDE_CLASSES))
     common = F.filter(F.transform(words, F.lower), lambda w: w.isin(*WORDS))
     listed = F.concat(F.lit(" "), F.array_join(common, "  "), F.lit(" "))
+    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
     columns = {
         "n_words": F.size(words).cast("long"), "word_chars": F.char_length(F.array_join(words, "")).cast("long"), "classes": classes,
         "words": let(listed, lambda c: F.array(*(occurrences(c, word) for word in WORDS))),
+        "n_dup_lines": let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long"),
+        "n_repeat_words": repeated_words(words),
     }
-    if counts:
-        lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
-        columns |= {
-            "n_dup_lines": let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long"),
-            "n_repeat_words": repeated_words(words),
-        }
     staged = staged.withColumns({name(k): v for k, v in columns.items()}).drop(name("list"))
     rest = F.greatest(F.col(name("word_chars")) - F.aggregate(name("classes"), F.lit(0), lambda a, b: a + b), F.lit(0))
     histogram = F.concat(F.array(rest), F.col(name("classes")).cast("array<bigint>"))
@@ -98,15 +95,14 @@ def divergence(p: Column, q: list[float]) -> Column:
     return F.sqrt(F.greatest(F.aggregate(parts, F.lit(0.0), lambda a, b: a + b) / 2, F.lit(0.0)))
 
 
-def language_references(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", min_words: int = 20) -> list[dict]:
-    """The typical histograms of each language with a list of common words.
+def language_references(measures: DataFrame, lang_col: str, prefix: str, min_words: int = 20) -> list[dict]:
+    """The typical histograms of each language with a list of common words, from measured documents.
 
     They hold the median share of each bin over all documents of the language, scaled to
     a sum of one, so junk shifts them little.
     """
-    known = docs.where(F.col(lang_col).isin(*COMMON_WORDS)).select(F.col(lang_col).alias("language"), F.col(text_col).alias("text"))
-    rows = measured(known, "text", "_", counts=False).where(F.col("_n_words") >= min_words)
-    rows = rows.select("language", *(shares(F.col(f"_{h}")).alias(h) for h in HISTOGRAMS))
+    known = measures.where(F.col(lang_col).isin(*COMMON_WORDS) & (F.col(f"{prefix}n_words") >= min_words))
+    rows = known.select(F.col(lang_col).alias("language"), *(shares(F.col(f"{prefix}{h}")).alias(h) for h in HISTOGRAMS))
     medians = [F.percentile_approx(F.get(h, F.lit(i)), 0.5, 1000).alias(f"{h}{i}") for h, n in HISTOGRAMS.items() for i in range(n)]
     references = []
     for row in rows.groupBy("language").agg(*medians).collect():  # one row per listed language
@@ -118,6 +114,7 @@ def language_references(docs: DataFrame, text_col: str = "text", lang_col: str =
 def judge(
     docs: DataFrame, text_col: str = "text", lang_col: str = "lang", verdict_col: str = "quality",
     max_character_distance: float = 0.2, max_word_distance: float = 0.75, min_characters: int = 250, min_common_words: int = 30,
+    keep_text: bool = True,
 ) -> DataFrame:
     """The input and a struct column ``verdict_col``: counts, distances and verdict of each row.
 
@@ -131,10 +128,16 @@ def judge(
     ``min_common_words`` common words on. kept: not base_failed, and no judged distance
     over its limit. Null texts count as empty and fail; without any reference, no distance
     is judged. Every row is judged by itself, repeated or not. ``verdict_col`` must be new.
+
+    Each text is measured once: the measures are stored with the input's columns, and both
+    the references and the verdicts start from them. Without ``keep_text`` the text is
+    neither stored nor returned.
     """
-    references = language_references(docs, text_col, lang_col)
     prefix = unused_name(docs, "quality_")
+    columns = [c for c in docs.columns if keep_text or c != text_col]
     rows = measured(docs, text_col, prefix)
+    rows = stored(rows if keep_text else rows.drop(text_col), "text_measures")
+    references = language_references(rows, lang_col, prefix)
     rows = rows.withColumns({f"{prefix}{h}_shares": shares(F.col(f"{prefix}{h}")) for h in HISTOGRAMS})
     closest = {h: F.least(F.lit(1.0), F.lit(1.0), *(divergence(F.col(f"{prefix}{h}_shares"), r[h]) for r in references)) if references else F.lit(0.0) for h in HISTOGRAMS}
     rows = rows.withColumns({f"{prefix}{h}_distance": d for h, d in closest.items()})
@@ -145,5 +148,5 @@ def judge(
     odd = odd | (common >= min_common_words) & (at("words_distance") > max_word_distance)
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "characters_distance", "words_distance")
     verdict = F.struct(*(at(c).alias(c) for c in counts), failed.alias("base_failed"), (~failed & ~odd).alias("kept"))
-    # A filter on a generated column stays above it; on a plain one, it would measure every text anew for each limit.
-    return rows.select(*(F.col(f"`{c}`") for c in docs.columns), F.explode(F.array(verdict)).alias(verdict_col))
+    # A filter on a generated column stays above it; on a plain one, it would compute the distances anew for each limit.
+    return rows.select(*(F.col(f"`{c}`") for c in columns), F.explode(F.array(verdict)).alias(verdict_col))
