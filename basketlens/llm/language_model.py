@@ -27,7 +27,7 @@ SHARED_COUNTS = 131_072
 MEMORY = 400_000
 #: Vector length, words of context, noise samples per batch, tokens per training batch
 #: and per batch of scores, which fits into a processor's cache.
-WIDTH, CONTEXT, NOISE, BATCH, SCORED = 16, 24, 64, 8192, 512
+WIDTH, CONTEXT, NOISE, BATCH, SCORED = 16, 24, 64, 8192, 2048
 #: Documents of the warm start that all tasks continue from.
 WARM_DOCUMENTS = 2000
 
@@ -132,16 +132,16 @@ class LogBilinear:
         """One AdaGrad step on the tokens after the first ``CONTEXT`` ones: true against noise symbols."""
         past, target = symbols[:-1], symbols[CONTEXT:]
         n = len(target)
-        vectors = self.context[past]
+        vectors, wanted = self.context.take(past, 0), self.output.take(target, 0)
         sums = np.concatenate((np.zeros((1, WIDTH), np.float32), np.cumsum(vectors, 0, dtype=np.float64).astype(np.float32)))
         mean, last = (sums[CONTEXT:] - sums[:-CONTEXT]) / CONTEXT, vectors[CONTEXT - 1 :]
         hidden = mean * self.far + last * self.near
         false = draw.choice(SYMBOLS, NOISE, p=noise)
         log_noise = np.log(NOISE * noise).astype(np.float32)
-        sigmoid = lambda x: 1 / (1 + np.exp(-np.clip(x, -30, 30)))
-        on_true = sigmoid((hidden * self.output[target]).sum(1) + self.bias[target] - log_noise[target]) - 1
+        sigmoid = lambda x: 0.5 * np.tanh(0.5 * x) + 0.5
+        on_true = sigmoid(np.einsum("ij,ij->i", hidden, wanted) + self.bias[target] - log_noise[target]) - 1
         on_false = sigmoid(hidden @ self.output[false].T + self.bias[false] - log_noise[false])
-        to_hidden = on_true[:, None] * self.output[target] + on_false @ self.output[false]
+        to_hidden = on_true[:, None] * wanted + on_false @ self.output[false]
         slopes = {
             "output": scatter(target, on_true[:, None] * hidden), "bias": np.bincount(target, on_true, SYMBOLS),
             "near": (to_hidden * last).sum(0), "far": (to_hidden * mean).sum(0),
@@ -151,7 +151,7 @@ class LogBilinear:
         # a vector is in the mean of the next CONTEXT targets
         spread = np.concatenate((np.zeros((1, WIDTH)), np.cumsum(to_hidden * (self.far / CONTEXT), 0, dtype=np.float64)))
         place = np.arange(len(past))
-        to_vectors = spread[np.minimum(place + 1, n)] - spread[np.maximum(place + 1 - CONTEXT, 0)]
+        to_vectors = spread.take(np.minimum(place + 1, n), 0) - spread.take(np.maximum(place + 1 - CONTEXT, 0), 0)
         to_vectors[CONTEXT - 1 :] += to_hidden * self.near
         slopes["context"] = scatter(past, to_vectors)
         for name, slope in slopes.items():
@@ -165,23 +165,27 @@ class LogBilinear:
         ``starts`` holds the place of each symbol's text. The scores of all symbols are
         normalised, in batches of matrix products.
         """
-        vectors = self.context[symbols]
-        sums = np.concatenate((np.zeros((1, WIDTH)), np.cumsum(vectors, 0, dtype=np.float64)))
-        at = np.arange(len(symbols))
-        since = np.maximum(at - CONTEXT, starts)
-        hidden = (sums[at] - sums[since]) / np.maximum(at - since, 1)[:, None] * self.far
-        hidden[1:] += np.where((at > starts)[1:, None], vectors[:-1] * self.near, 0)
-        # two more columns add the bias, and lower scores that exp() could not hold
-        most = np.linalg.norm(hidden, axis=1) * np.linalg.norm(self.output, axis=1).max() + self.bias.max()
-        hidden = np.column_stack((hidden, np.ones(len(at)), -np.maximum(most - 60, 0))).astype(np.float32)
         output = np.column_stack((self.output, self.bias, np.ones(SYMBOLS))).astype(np.float32)
-        own, every, ones = (hidden * output[symbols]).sum(1), np.ascontiguousarray(output.T), np.ones(SYMBOLS, np.float32)
-        totals = np.empty(len(at), np.float32)
-        for low in range(0, len(at), SCORED):
-            scores = hidden[low : low + SCORED] @ every
+        every, ones = np.ascontiguousarray(output.T), np.ones(SYMBOLS, np.float32)
+        longest, highest = np.linalg.norm(self.output, axis=1).max(), self.bias.max()
+        result = np.empty(len(symbols), np.float32)
+        for low in range(0, len(symbols), SCORED):
+            lead = max(low - CONTEXT, 0)  # the batch starts with the context of its first symbol
+            part, start = symbols[lead : low + SCORED], starts[low : low + SCORED] - lead
+            vectors = self.context.take(part, 0)
+            sums = np.concatenate((np.zeros((1, WIDTH)), np.cumsum(vectors, 0, dtype=np.float64)))
+            at = np.arange(low - lead, len(part))
+            since = np.maximum(at - CONTEXT, start)
+            hidden = (sums.take(at, 0) - sums.take(since, 0)) / np.maximum(at - since, 1)[:, None] * self.far
+            hidden += np.where((at > start)[:, None], vectors.take(at - 1, 0) * self.near, 0)
+            # two more columns add the bias, and lower scores that exp() could not hold
+            most = np.linalg.norm(hidden, axis=1) * longest + highest
+            hidden = np.column_stack((hidden, np.ones(len(at)), -np.maximum(most - 60, 0))).astype(np.float32)
+            scores = hidden @ every
+            own = scores[np.arange(len(at)), part[low - lead :]]
             np.exp(scores, out=scores)
-            totals[low : low + SCORED] = scores @ ones
-        return own - np.log(totals)
+            result[low : low + SCORED] = own - np.log(scores @ ones)
+        return result
 
 
 def scatter(places: np.ndarray, rows: np.ndarray) -> np.ndarray:
