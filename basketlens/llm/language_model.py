@@ -15,19 +15,23 @@ from xxhash import xxh64_intdigest
 
 from basketlens.llm.common import LOWER_ASCII, fold_remainder, stored
 
-#: The model predicts one of so many frequent words, one of the word-ending classes that
-#: all other words fall into, or the end of the text.
-FREQUENT, CLASSES = 192, 96
-END = FREQUENT + CLASSES
-SYMBOLS = END + 1
-
+#: The model first predicts a symbol: one of so many frequent words, the end of the text, or
+#: one of the word-ending classes that all other words fall into.
+FREQUENT, CLASSES = 512, 256
+END = FREQUENT
+SYMBOLS = END + 1 + CLASSES
+
+#: Within its class, it then predicts each word with so many training tokens by itself.
+LEARNED = 5
 #: Words whose counts every task knows, at most; all others are looked up with a join.
 SHARED_COUNTS = 131_072
 #: Words that a task remembers before it starts afresh.
 MEMORY = 400_000
-#: Vector length, words of context, noise samples per batch, tokens per training batch
-#: and per batch of scores, which fits into a processor's cache.
-WIDTH, CONTEXT, NOISE, BATCH, SCORED = 16, 24, 64, 8192, 2048
+#: Vector length, words of context, noise samples per batch and per word within its class,
+#: tokens per training batch, and scores per batch, which fit into a processor's cache.
+WIDTH, CONTEXT, NOISE, RIVALS, BATCH, SCORES = 16, 24, 64, 4, 8192, 600_000
+#: Parameters per row when the tasks' models are averaged.
+PART = 4096
 #: Documents of the warm start that all tasks continue from.
 WARM_DOCUMENTS = 2000
 
@@ -44,8 +48,8 @@ def word_hash(word: bytes) -> int:
 
 
 def ending_class(word: bytes) -> int:
-    """Class of a word by its last two bytes, which tell languages apart well."""
-    return (word[-1] * 31 + (word[-2] if len(word) > 1 else 0)) % CLASSES
+    """Class of a word by its last three bytes, which tell languages apart and give classes of similar size."""
+    return (int.from_bytes(word[-3:]) * 0x9E3779B1 >> 16) % CLASSES
 
 
 def count_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -68,13 +72,19 @@ def count_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 @dataclass
 class Vocabulary:
-    """What tasks know of the training counts: shared words, and totals of each ending class."""
+    """What tasks know of the training counts: shared words, and totals of each ending class.
+
+    Outputs are numbered: frequent words, the end, then class by class its rare words as
+    one output and each of its learned words.
+    """
 
     hashes: np.ndarray  # sorted
     counts: np.ndarray
-    symbols: np.ndarray  # of the shared words: a frequent word's own, else -1
-    class_sizes: np.ndarray  # tokens plus distinct words plus one, without frequent words
+    outputs: np.ndarray  # of the shared words: a frequent or learned word's own, else -1
+    class_sizes: np.ndarray  # tokens plus distinct words plus one, of rare words only
     noise: np.ndarray  # share of each symbol among training tokens
+    blocks: np.ndarray  # first output of each class, and the number of outputs
+    within: np.ndarray  # share of each output after the end among its class's tokens
     index: dict[bytes, int] = field(default_factory=dict)
     columns: list[np.ndarray] = field(default_factory=list)
 
@@ -82,7 +92,7 @@ class Vocabulary:
         return self.__dict__ | {"index": {}, "columns": []}
 
     def look_up(self, texts: list[list[bytes]]) -> list[np.ndarray]:
-        """Places of each text's words in ``columns``: hash, symbol, count (-1: not shared) and class size."""
+        """Places of each text's words in ``columns``: hash, output, count (-1: not shared) and class size (1: not rare)."""
         if len(self.index) > MEMORY or not self.columns:
             self.index.clear()
             self.columns = [np.zeros(0, t) for t in (np.int64, np.int32, np.int64, np.float64)]
@@ -91,33 +101,40 @@ class Vocabulary:
             self.index.update(zip(new, range(len(self.index), len(self.index) + len(new))))
             hashes = np.array([*map(word_hash, new)], np.int64)
             endings = np.array([*map(ending_class, new)], np.int64)
-            symbols, counts = np.full(len(new), -1), np.full(len(new), -1, np.int64)
+            outputs, counts = np.full(len(new), -1), np.full(len(new), -1, np.int64)
             if len(self.hashes):
                 at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
                 known = self.hashes[at] == hashes
-                symbols, counts = np.where(known, self.symbols[at], -1), np.where(known, self.counts[at], -1)
-            sizes = np.where(symbols >= 0, 1.0, self.class_sizes[endings])
-            added = hashes, np.where(symbols >= 0, symbols, FREQUENT + endings).astype(np.int32), counts, sizes
+                outputs, counts = np.where(known, self.outputs[at], -1), np.where(known, self.counts[at], -1)
+            sizes = np.where(outputs >= 0, 1.0, self.class_sizes[endings])
+            added = hashes, np.where(outputs >= 0, outputs, self.blocks[endings]).astype(np.int32), counts, sizes
             self.columns = [np.concatenate(pair) for pair in zip(self.columns, added)]
         return [np.fromiter(map(self.index.__getitem__, words), np.int64, len(words)) for words in texts]
 
 
 class LogBilinear:
-    """Scores of the next symbol: output vectors times a linear mix of the context's vectors.
+    """Scores of the next word: output vectors times a linear mix of the context's vectors.
 
     The context is the last symbol and the mean of the last ``CONTEXT`` symbols, each with
-    its own weight per dimension.
+    its own weight per dimension. A word's probability is that of its symbol, times its
+    own within its class.
     """
 
-    NAMES = ("context", "output", "bias", "near", "far")
+    NAMES = ("context", "output", "bias", "near", "far", "inner", "inner_bias")
 
-    def __init__(self, noise: np.ndarray, seed: int = 7):
+    def __init__(self, noise: np.ndarray, blocks: np.ndarray | None = None, within: np.ndarray | None = None, seed: int = 7):
         draw = np.random.default_rng(seed)
+        self.blocks = np.arange(END + 1, SYMBOLS + 1) if blocks is None else blocks
+        self.within = np.ones(CLASSES) if within is None else within
+        self.classes = np.repeat(np.arange(CLASSES), np.diff(self.blocks))
+        self.symbols = np.concatenate((np.arange(END + 1), END + 1 + self.classes)).astype(np.int32)
+        self.reached = np.cumsum(self.within)  # grows by one with each class
         self.context = draw.normal(0, 0.3, (SYMBOLS, WIDTH)).astype(np.float32)
         self.output = draw.normal(0, 0.1, (SYMBOLS, WIDTH)).astype(np.float32)
         self.bias = np.log(noise).astype(np.float32)
         self.near, self.far = np.full(WIDTH, 0.1, np.float32), np.ones(WIDTH, np.float32)
-        self.squares = {n: np.full_like(getattr(self, n), 1e-6) for n in self.NAMES}
+        self.inner, self.inner_bias = np.zeros((len(self.within), WIDTH), np.float32), np.log(self.within).astype(np.float32)
+        self.squares = {n: np.full_like(getattr(self, n), 1.0 if n.startswith("inner") else 1e-6) for n in self.NAMES}
 
     def flat(self) -> np.ndarray:
         return np.concatenate([getattr(self, n).ravel() for n in self.NAMES])
@@ -128,8 +145,9 @@ class LogBilinear:
             part, flat = flat[: old.size], flat[old.size :]
             setattr(self, n, part.reshape(old.shape).astype(np.float32))
 
-    def step(self, symbols: np.ndarray, noise: np.ndarray, draw: np.random.Generator, rate: float = 0.05) -> None:
+    def step(self, outputs: np.ndarray, noise: np.ndarray, draw: np.random.Generator, rate: float = 0.05) -> None:
         """One AdaGrad step on the tokens after the first ``CONTEXT`` ones: true against noise symbols."""
+        symbols = self.symbols.take(outputs)
         past, target = symbols[:-1], symbols[CONTEXT:]
         n = len(target)
         vectors, wanted = self.context.take(past, 0), self.output.take(target, 0)
@@ -138,10 +156,10 @@ class LogBilinear:
         hidden = mean * self.far + last * self.near
         false = draw.choice(SYMBOLS, NOISE, p=noise)
         log_noise = np.log(NOISE * noise).astype(np.float32)
-        sigmoid = lambda x: 0.5 * np.tanh(0.5 * x) + 0.5
         on_true = sigmoid(np.einsum("ij,ij->i", hidden, wanted) + self.bias[target] - log_noise[target]) - 1
         on_false = sigmoid(hidden @ self.output[false].T + self.bias[false] - log_noise[false])
         to_hidden = on_true[:, None] * wanted + on_false @ self.output[false]
+        self.step_within(outputs[CONTEXT:], hidden, to_hidden, draw, rate)
         slopes = {
             "output": scatter(target, on_true[:, None] * hidden), "bias": np.bincount(target, on_true, SYMBOLS),
             "near": (to_hidden * last).sum(0), "far": (to_hidden * mean).sum(0),
@@ -159,53 +177,99 @@ class LogBilinear:
             self.squares[name] += slope**2
             setattr(self, name, (getattr(self, name) - rate * slope / np.sqrt(self.squares[name])).astype(np.float32))
 
-    def log_probabilities(self, symbols: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        """Natural log-probability of each symbol given those before it in its text.
+    def step_within(self, target: np.ndarray, hidden: np.ndarray, to_hidden: np.ndarray, draw: np.random.Generator, rate: float) -> None:
+        """The same for words within their classes, against noise words of the same class; adds to ``to_hidden``."""
+        at = np.flatnonzero(target > END)
+        true = target[at] - END - 1
+        classes = self.classes[true][:, None]
+        false = np.searchsorted(self.reached, classes + draw.random((len(at), RIVALS)), "right")
+        false = np.clip(false, self.blocks[classes] - END - 1, self.blocks[classes + 1] - END - 2)
+        words = np.column_stack((true, false))
+        vectors, near = self.inner.take(words, 0), hidden[at]
+        error = sigmoid(np.einsum("ij,ikj->ik", near, vectors) + self.inner_bias[words] - np.log(RIVALS * self.within[words])).astype(np.float32)
+        error[:, 0] -= 1
+        to_hidden[at] += np.einsum("ik,ikj->ij", error, vectors)
+        rows, places = np.unique(words, return_inverse=True)
+        places = places.ravel()
+        slopes = {
+            "inner": scatter(places, (error[:, :, None] * near[:, None]).reshape(-1, WIDTH), len(rows)),
+            "inner_bias": np.bincount(places, error.ravel(), len(rows)),
+        }
+        for name, slope in slopes.items():  # only the words of this batch change
+            self.squares[name][rows] += slope**2
+            getattr(self, name)[rows] -= rate * slope / np.sqrt(self.squares[name][rows])
+
+    def log_probabilities(self, outputs: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """Natural log-probability of each output given those before it in its text.
 
-        ``starts`` holds the place of each symbol's text. The scores of all symbols are
-        normalised, in batches of matrix products.
+        ``starts`` holds the place of each output's text. The scores of all symbols are
+        normalised, and those of all words within a class, in batches of matrix products.
         """
-        output = np.column_stack((self.output, self.bias, np.ones(SYMBOLS))).astype(np.float32)
-        every, ones = np.ascontiguousarray(output.T), np.ones(SYMBOLS, np.float32)
-        longest, highest = np.linalg.norm(self.output, axis=1).max(), self.bias.max()
-        result = np.empty(len(symbols), np.float32)
-        for low in range(0, len(symbols), SCORED):
+        symbols, size = self.symbols.take(outputs), SCORES // SYMBOLS
+        result, mixed = np.empty(len(symbols), np.float32), np.empty((len(symbols), WIDTH), np.float32)
+        scores = Scores(self.output, self.bias)
+        for low in range(0, len(symbols), size):
             lead = max(low - CONTEXT, 0)  # the batch starts with the context of its first symbol
-            part, start = symbols[lead : low + SCORED], starts[low : low + SCORED] - lead
+            part, start = symbols[lead : low + size], starts[low : low + size] - lead
             vectors = self.context.take(part, 0)
             sums = np.concatenate((np.zeros((1, WIDTH)), np.cumsum(vectors, 0, dtype=np.float64)))
             at = np.arange(low - lead, len(part))
             since = np.maximum(at - CONTEXT, start)
             hidden = (sums.take(at, 0) - sums.take(since, 0)) / np.maximum(at - since, 1)[:, None] * self.far
             hidden += np.where((at > start)[:, None], vectors.take(at - 1, 0) * self.near, 0)
-            # two more columns add the bias, and lower scores that exp() could not hold
-            most = np.linalg.norm(hidden, axis=1) * longest + highest
-            hidden = np.column_stack((hidden, np.ones(len(at)), -np.maximum(most - 60, 0))).astype(np.float32)
-            scores = hidden @ every
-            own = scores[np.arange(len(at)), part[low - lead :]]
-            np.exp(scores, out=scores)
-            result[low : low + SCORED] = own - np.log(scores @ ones)
+            mixed[low : low + size] = hidden
+            result[low : low + size] = scores.normalised(mixed[low : low + size], part[low - lead :])
+        order = np.argsort(symbols, kind="stable")
+        ends = np.searchsorted(symbols[order], np.arange(END + 1, SYMBOLS + 1))
+        for k in np.flatnonzero((np.diff(ends) > 0) & (np.diff(self.blocks) > 1)):
+            first, last = self.blocks[k : k + 2] - END - 1
+            scores, size = Scores(self.inner[first:last], self.inner_bias[first:last]), max(SCORES // (last - first), 1)
+            for low in range(ends[k], ends[k + 1], size):
+                at = order[low : min(low + size, ends[k + 1])]
+                result[at] += scores.normalised(mixed[at], outputs[at] - END - 1 - first)
         return result
 
 
-def scatter(places: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """Sum of the rows that go to each symbol."""
-    return np.stack([np.bincount(places, rows[:, d], SYMBOLS) for d in range(rows.shape[1])], 1)
+class Scores:
+    """Output vectors and biases whose scores are normalised together."""
+
+    def __init__(self, output: np.ndarray, bias: np.ndarray):
+        self.longest, self.highest = np.linalg.norm(output, axis=1).max(), bias.max()
+        self.ones = np.ones(len(bias), np.float32)
+        self.every = np.ascontiguousarray(np.column_stack((output, bias, self.ones)).T, np.float32)
+
+    def normalised(self, hidden: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+        """Log-probability of each row's chosen output."""
+        # two more columns add the bias, and lower scores that exp() could not hold
+        most = np.linalg.norm(hidden, axis=1) * self.longest + self.highest
+        scores = np.column_stack((hidden, np.ones(len(hidden)), -np.maximum(most - 60, 0))).astype(np.float32) @ self.every
+        own = scores[np.arange(len(hidden)), chosen]
+        np.exp(scores, out=scores)
+        return own - np.log(scores @ self.ones)
+
+
+def sigmoid(x: np.ndarray) -> np.ndarray:
+    return 0.5 * np.tanh(0.5 * x) + 0.5
+
+
+def scatter(places: np.ndarray, rows: np.ndarray, size: int = SYMBOLS) -> np.ndarray:
+    """Sum of the rows that go to each of ``size`` places."""
+    return np.stack([np.bincount(places, rows[:, d], size) for d in range(rows.shape[1])], 1)
 
 
 def trainer(vocabulary: Vocabulary, start: np.ndarray | None):
-    """Train on all texts of a task, from ``start`` on; gives the weighted parameters and their weight."""
+    """Train on all texts of a task, from ``start`` on; gives the parameters in parts, and their weight."""
 
     def train(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        model, draw = LogBilinear(vocabulary.noise), np.random.default_rng(11)
+        model, draw = LogBilinear(vocabulary.noise, vocabulary.blocks, vocabulary.within), np.random.default_rng(11)
         if start is not None:
             model.load(start)
         rest, seen = np.zeros(0, np.int32), 0
         for batch in batches:
             for low in range(0, len(batch), 1000):
                 places = vocabulary.look_up([words_of(t) for t in batch["text"].iloc[low : low + 1000]])
-                symbols = vocabulary.columns[1]
-                stream = np.concatenate([rest, *(x for p in places for x in (symbols[p], [END]))]).astype(np.int32)
+                outputs = vocabulary.columns[1]
+                stream = np.concatenate([rest, *(x for p in places for x in (outputs[p], [END]))]).astype(np.int32)
                 while len(stream) > BATCH:
                     model.step(stream[:BATCH], vocabulary.noise, draw)
                     stream, seen = stream[BATCH - CONTEXT :], seen + BATCH - CONTEXT
@@ -214,26 +278,40 @@ def trainer(vocabulary: Vocabulary, start: np.ndarray | None):
             model.step(rest, vocabulary.noise, draw)
             seen += len(rest)
         if seen:
-            yield pd.DataFrame({"part": [0], "weight": [float(seen)], "flat": [(model.flat() * float(seen)).tolist()]})
+            flat = model.flat()
+            parts = [flat[low : low + PART].tobytes() for low in range(0, len(flat), PART)]
+            yield pd.DataFrame({"part": range(len(parts)), "weight": float(seen), "flat": parts})
 
     return train
 
 
+def average(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The weighted mean of each part over all models."""
+    sums: dict[int, np.ndarray] = {}
+    weights: Counter[int] = Counter()
+    for batch in batches:
+        for part, weight, flat in zip(batch["part"], batch["weight"], batch["flat"]):
+            sums[part] = sums.get(part, 0) + weight * np.frombuffer(flat, np.float32).astype(float)
+            weights[part] += weight
+    if sums:
+        means = [(x / weights[part]).astype(np.float32).tobytes() for part, x in sums.items()]
+        yield pd.DataFrame({"part": [*sums], "weight": [weights[part] for part in sums], "flat": means})
+
+
 def fit(training: DataFrame, vocabulary: Vocabulary) -> np.ndarray | None:
     """Parameters averaged over all tasks' models; each task trains on all of its texts.
 
     The tasks continue from one warm start on ``WARM_DOCUMENTS`` texts, so that their
     models stay close enough to be averaged.
     """
-    schema = "part int, weight double, flat array<double>"
+    schema = "part int, weight double, flat binary"
     start = None
     for texts in (training.limit(WARM_DOCUMENTS).coalesce(1), training):
         trained = texts.mapInPandas(trainer(vocabulary, start), schema)
-        parts = trained.select("weight", F.posexplode("flat").alias("place", "x"))
-        means = parts.groupBy("place").agg((F.sum("x") / F.sum("weight")).alias("x")).toPandas()
+        means = trained.repartition("part").mapInPandas(average, schema).toPandas()
         if not len(means):
             return start
-        start = means.sort_values("place")["x"].to_numpy(np.float32)
+        start = np.frombuffer(b"".join(means.sort_values("part")["flat"]), np.float32)
     return start
 
 
@@ -245,8 +323,9 @@ def score_texts(
     Tokens are the words, with A to Z lower-cased, and one end. Counts and the model come
     from all documents outside the held-out fold. base_score is the add-one unigram log10
     probability of the text. score is the model's: the normalised probability of each
-    frequent word, ending class or end in its context, times a word's add-one share of its
-    class. A null or empty text is one end. Repeated rows are counted and scored one by one.
+    frequent word, ending class or end in its context, times that of the word within its
+    class. Words with under ``LEARNED`` training tokens, or beyond the ``SHARED_COUNTS`` most
+    frequent, are one output of their class, times a word's add-one share of it. A null or empty text is one end. Repeated rows are counted and scored one by one.
     """
     held_out = fold_remainder(F.col(id_col), folds) == held_out_fold
     rows = docs.select(F.col(id_col).alias("id"), held_out.alias("held_out"), F.col(text_col).alias("text"))
@@ -266,40 +345,52 @@ def score_texts(
             break
         kept += words
     shared = counts.where(F.col("n") >= least).toPandas().sort_values(["n", "word"], ascending=[False, True])
-    shared["symbol"] = np.where(np.arange(len(shared)) < FREQUENT, np.arange(len(shared)), -1)
-    sizes, tokens = np.ones(CLASSES), np.ones(SYMBOLS)
+    top, learned = shared.iloc[:FREQUENT], shared.iloc[FREQUENT:]
+    learned = learned[learned["n"] >= LEARNED].sort_values("ending", kind="stable")
+    own = pd.concat([top, learned])
+    shared["output"] = -1
+    shared.loc[top.index, "output"] = np.arange(len(top))
+    shared.loc[learned.index, "output"] = END + 2 + learned["ending"] + np.arange(len(learned))
+    blocks = END + 1 + np.arange(CLASSES + 1) + np.searchsorted(learned["ending"], np.arange(CLASSES + 1))
+
+    sizes, tokens, rare = np.ones(CLASSES), np.ones(SYMBOLS), np.ones(CLASSES)
     np.add.at(sizes, classes["ending"], classes["n"] + classes["words"])
-    np.add.at(tokens, FREQUENT + classes["ending"], classes["n"])
-    top = shared[shared["symbol"] >= 0]
-    np.subtract.at(sizes, top["ending"], top["n"] + 1)
-    np.subtract.at(tokens, FREQUENT + top["ending"], top["n"])
-    tokens[top["symbol"]] += top["n"]
+    np.subtract.at(sizes, own["ending"], own["n"] + 1)
+    np.add.at(rare, classes["ending"], classes["n"])
+    np.subtract.at(rare, own["ending"], own["n"])
+    within = np.zeros(blocks[-1] - END - 1)
+    within[blocks[:-1] - END - 1] = rare
+    within[shared.loc[learned.index, "output"] - END - 1] = learned["n"]
+    totals = np.add.reduceat(within, blocks[:-1] - END - 1)
+    tokens[: len(top)] += top["n"]
     tokens[END] += ends
+    tokens[END + 1 :] = totals
     shared = shared.sort_values("word")
     vocabulary = Vocabulary(
-        shared["word"].to_numpy(np.int64), shared["n"].to_numpy(np.int64), shared["symbol"].to_numpy(np.int32), sizes, tokens / tokens.sum()
+        shared["word"].to_numpy(np.int64), shared["n"].to_numpy(np.int64), shared["output"].to_numpy(np.int32), sizes,
+        tokens / tokens.sum(), blocks, within / np.repeat(totals, np.diff(blocks)),
     )
     parameters = fit(training, vocabulary)
     end_count, smoothing = log10(ends + 1), log10(total + distinct + 1)
 
     @F.pandas_udf("n_tokens long, known long, counts double, model double, others array<long>")
     def score(texts: pd.Series) -> pd.DataFrame:
-        model, result = LogBilinear(vocabulary.noise), []
+        model, result = LogBilinear(vocabulary.noise, vocabulary.blocks, vocabulary.within), []
         if parameters is not None:
             model.load(parameters)
         for low in range(0, len(texts), 500):
             places = vocabulary.look_up([words_of(t) for t in texts.iloc[low : low + 500]])
-            hashes, symbols, known, class_sizes = vocabulary.columns
+            hashes, outputs, known, class_sizes = vocabulary.columns
             lengths = np.array([len(p) + 1 for p in places])
             first = np.cumsum(lengths) - lengths
-            stream = np.concatenate([x for p in places for x in (symbols[p], [END])]).astype(np.int32)
+            stream = np.concatenate([x for p in places for x in (outputs[p], [END])]).astype(np.int32)
             chances = np.add.reduceat(model.log_probabilities(stream, np.repeat(first, lengths)), first) / LN10
             for p, length, chance in zip(places, lengths, chances):
-                n, own = known[p], symbols[p] >= FREQUENT
+                n, rare = known[p], class_sizes[p] > 1
                 logs = np.log10(np.maximum(n, 0) + 1.0)
                 result.append((
                     length, int((n > 0).sum()) + (ends > 0), logs.sum() + end_count,
-                    chance + logs[own].sum() - np.log10(class_sizes[p]).sum(), hashes[p[n < 0]],
+                    chance + logs[rare].sum() - np.log10(class_sizes[p]).sum(), hashes[p[n < 0]],
                 ))
         return pd.DataFrame(result, columns=["n_tokens", "known", "counts", "model", "others"])
 

@@ -256,3 +256,28 @@ def test_normalised_probabilities_sum_to_one():
         model.log_probabilities(np.array([*past, s], np.int32), np.zeros(4, np.int64))[-1] for s in range(language_model.SYMBOLS)
     ]
     assert np.exp(chances).sum() == pytest.approx(1, abs=1e-4)
+
+
+def test_learned_words_share_their_class():
+    blocks = language_model.END + 1 + np.arange(language_model.CLASSES + 1) * 3  # two learned words a class
+    within = np.tile([0.5, 0.3, 0.2], language_model.CLASSES)
+    noise = np.full(language_model.SYMBOLS, 1 / language_model.SYMBOLS)
+    model, draw = language_model.LogBilinear(noise, blocks, within), np.random.default_rng(1)
+    for _ in range(3):
+        model.step(draw.integers(0, blocks[-1], 500).astype(np.int32), noise, draw)
+    chances = [model.log_probabilities(np.array([5, 900, s], np.int32), np.zeros(3, np.int64))[-1] for s in range(blocks[-1])]
+    assert np.exp(chances).sum() == pytest.approx(1, abs=1e-4)
+
+
+def test_context_tells_less_frequent_words_apart(spark):
+    draw = random.Random(6)
+    tongues = [["".join(draw.choices(letters, k=5)) for _ in range(350)] for letters in ("aeioulnr", "bcdfghjk")]
+    lamps = ["redlamp", "tealamp"]  # equally frequent, with the same ending
+    text = lambda i: " ".join(draw.choices(tongues[i % 2], k=30) + [lamps[i % 2]] * (i % 20 < 2) + draw.choices(tongues[i % 2], k=30))
+    trained = [i for i in range(4000) if zlib.crc32(str(i).encode()) % 7 != 2]
+    rows = [(i, text(k)) for k, i in enumerate(trained[:3000])]
+    probe = " ".join(draw.choices(tongues[0], k=30))
+    held = [i for i in range(9000, 9100) if zlib.crc32(str(i).encode()) % 7 == 2][:2]
+    rows += [(i, f"{probe} {lamp}") for i, lamp in zip(held, lamps)]
+    scores = {r["doc_id"]: r["score"] for r in language_model.score_texts(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert scores[held[0]] > scores[held[1]] + 0.01
