@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from math import log
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,7 +21,12 @@ WORDS = tuple(sorted({w for words in COMMON_WORDS.values() for w in words}))
 #: Character classes of the histogram, each as the runs of characters outside it: capitals,
 #: digits, the symbols ``#*$%&|<>`` and other punctuation. The rest has a class of its own.
 OUTSIDE_CLASSES = (r"\P{Lu}++", r"\P{Nd}++", r"[^#*$%&|<>]++", r"[\P{P}#*%&]++")
-HISTOGRAMS = {"characters": len(OUTSIDE_CLASSES) + 1, "words": len(WORDS)}
+#: The histogram of words starts with all words that are not listed.
+HISTOGRAMS = {"characters": len(OUTSIDE_CLASSES) + 1, "words": len(WORDS) + 1}
+
+#: By so much over the number of words, the squared distance of a short text from its own
+#: language's reference is larger on average, as it holds each common word by chance.
+CHANCE = len(COMMON_WORDS["en"]) / (8 * log(2))
 
 
 def window_hashes(words: Column, window: int) -> Column:
@@ -80,6 +87,8 @@ def measured(docs: DataFrame, text_col: str, prefix: str) -> DataFrame:
     staged = staged.withColumns({name(k): v for k, v in columns.items()}).drop(name("list"))
     rest = F.greatest(F.col(name("word_chars")) - F.aggregate(name("classes"), F.lit(0), lambda a, b: a + b), F.lit(0))
     histogram = F.concat(F.array(rest), F.col(name("classes")).cast("array<bigint>"))
+    others = F.col(name("n_words")) - F.aggregate(name("words"), F.lit(0), lambda a, b: a + b)
+    staged = staged.withColumn(name("words"), F.concat(F.array(others), F.col(name("words")).cast("array<bigint>")))
     return staged.withColumn(name("characters"), histogram).withColumn(name("n_symbols"), F.get(name("classes"), F.lit(2)).cast("long")).drop(name("classes"))
 
 
@@ -113,7 +122,7 @@ def language_references(measures: DataFrame, lang_col: str, prefix: str, min_wor
 
 def judge(
     docs: DataFrame, text_col: str = "text", lang_col: str = "lang", verdict_col: str = "quality",
-    max_character_distance: float = 0.2, max_word_distance: float = 0.75, min_characters: int = 250, min_common_words: int = 30,
+    max_character_distance: float = 0.2, max_word_distance: float = 0.2, min_characters: int = 250,
     keep_text: bool = True,
 ) -> DataFrame:
     """The input and a struct column ``verdict_col``: counts, distances and verdict of each row.
@@ -122,12 +131,13 @@ def judge(
     with a word that equal an earlier line) and n_repeat_words (words in 8-word windows
     found twice or more). base_failed: under 20 words, or over 30 % repeated words.
 
-    The shares of character classes and of common words are compared with every language's
-    reference, taken from all documents of that language; the smallest Jensen-Shannon
-    distance counts. A distance is only judged from ``min_characters`` characters or
-    ``min_common_words`` common words on. kept: not base_failed, and no judged distance
-    over its limit. Null texts count as empty and fail; without any reference, no distance
-    is judged. Every row is judged by itself, repeated or not. ``verdict_col`` must be new.
+    The shares of character classes, and of common and all other words, are compared with
+    every language's reference, taken from all documents of that language; the smallest
+    Jensen-Shannon distance counts. That of characters is only judged from
+    ``min_characters`` characters on. That of words has a limit which is higher for short
+    texts, by what chance adds; a longer text without any common word is over it. kept: not
+    base_failed, and no judged distance over its limit. Null texts count as empty and fail;
+    without any reference, no distance is judged. Every row is judged by itself, repeated or not. ``verdict_col`` must be new.
 
     Each text is measured once: the measures are stored with the input's columns, and both
     the references and the verdicts start from them. Without ``keep_text`` the text is
@@ -143,9 +153,8 @@ def judge(
     rows = rows.withColumns({f"{prefix}{h}_distance": d for h, d in closest.items()})
     at = lambda n: F.col(prefix + n)
     failed = (at("n_words") < 20) | (100 * at("n_repeat_words") > 30 * at("n_words"))
-    common = F.aggregate(at("words"), F.lit(0), lambda a, b: a + b)
     odd = (at("word_chars") >= min_characters) & (at("characters_distance") > max_character_distance)
-    odd = odd | (common >= min_common_words) & (at("words_distance") > max_word_distance)
+    odd = odd | (at("words_distance") ** 2 > max_word_distance**2 + CHANCE / F.greatest(at("n_words"), F.lit(1)))
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "characters_distance", "words_distance")
     verdict = F.struct(*(at(c).alias(c) for c in counts), failed.alias("base_failed"), (~failed & ~odd).alias("kept"))
     # A filter on a generated column stays above it; on a plain one, it would compute the distances anew for each limit.

@@ -191,6 +191,18 @@ def test_quality_counts_and_verdicts(spark, docs, nothing):
     assert quality_rules.judge(nothing).count() == 0
 
 
+def test_texts_without_common_words_diverge(spark):
+    draw = random.Random(8)
+    common, rare = quality_rules.COMMON_WORDS["en"], ["".join(draw.choices("aeioulnrst", k=6)) for _ in range(3000)]
+    prose = lambda n: " ".join(draw.choice(common) if draw.random() < 0.2 else draw.choice(rare) for _ in range(n))
+    made_up = [(i, prose(draw.choice([50, 200, 300])), "en") for i in range(300)]
+    made_up += [(1000 + n, " ".join(draw.choices(rare, k=n)), "en") for n in (40, 60, 500)]  # 40 words have under 250 characters
+    rows = quality_rules.judge(spark.createDataFrame(made_up, "doc_id long, text string, lang string")).collect()
+    kept = {r["doc_id"]: r["quality"]["kept"] for r in rows}
+    assert not any(kept[1000 + n] for n in (40, 60, 500))
+    assert sum(kept[i] for i in range(300)) >= 297  # texts without a fault stay, short ones too
+
+
 def test_license_places_and_labels(spark, nothing):
     made_up = [
         (1, "Released under the MIT License. mit license"), (2, "GNU General Public License, version 3"), (3, None), (4, "mit"),
