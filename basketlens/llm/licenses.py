@@ -82,6 +82,18 @@ def templates(docs: DataFrame) -> DataFrame:
     return voting.join(sizes, "template").select("pair", "at", "template", "label", "phrase", "pairs").union(present)
 
 
+def in_order(hits: Column) -> Column:
+    """The most hits (place in the document, minus place in the template) that follow each other in both."""
+    longest = F.aggregate(  # for each template place, the longest chain that ends there or before
+        F.sort_array(hits), F.array_repeat(F.lit(0), F.array_max(F.transform(hits, lambda h: -h["back"])) + 1),
+        lambda chains, h: let(
+            F.when(h["back"] == 0, 1).otherwise(F.get(chains, -h["back"] - 1) + 1),
+            lambda n: F.transform(chains, lambda x, i: F.when(i >= -h["back"], F.greatest(x, n)).otherwise(x)),
+        ),
+    )
+    return F.array_max(longest)
+
+
 def scan_licenses(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_coverage: float = 0.8, max_shift: int = 3
 ) -> DataFrame:
@@ -89,9 +101,10 @@ def scan_licenses(
 
     Every pair of neighbouring words is joined with its places in the templates. Matches
     vote for their diagonal, the place in the document minus the place in the template.
-    Diagonals at most ``max_shift`` apart are one span, so that a word more or less doesn't
-    break it; a span counts if it holds at least ``min_coverage`` of the template's pairs,
-    all of them for a phrase or a notice of under ``WHOLE`` pairs. score is the best share over all templates, 0 if none counts.
+    A phrase or a notice of under ``WHOLE`` pairs counts if one diagonal holds all its pairs.
+    For longer notices, diagonals at most ``max_shift`` apart are one span, so that a word
+    more or less doesn't break it; a span counts if at least ``min_coverage`` of the
+    template's pairs stand in it in the template's order, each counted once. score is the best share over all templates, 0 if none counts.
     Columns: n_words, n_base (places of phrases), first_word and last_word (their smallest
     and largest start, else null), base_labels and labels (sorted, joined by commas).
     Null texts count as empty; repeated rows are scanned one by one.
@@ -102,18 +115,22 @@ def scan_licenses(
     # the templates are fixed texts, so their table never grows
     matches = pairs.select("row", "id", "n_words", "p.*").join(F.broadcast(templates(docs)), "pair")
     key = ["row", "id", "n_words", "template", "label", "phrase", "pairs"]
-    diagonals = matches.groupBy(*key, (F.col("place") - F.col("at")).alias("diagonal")).agg(F.count("*").alias("votes"))
+    matches = matches.withColumn("diagonal", F.col("place") - F.col("at"))
 
-    # a phrase stands wherever one diagonal holds all its pairs; a notice's diagonals may shift
+    # a phrase or short notice stands wherever one diagonal holds all its pairs; a longer notice's diagonals may shift
     order = Window.partitionBy("row", "template").orderBy("diagonal")
-    apart = F.col("phrase") | (F.coalesce(F.col("diagonal") - F.lag("diagonal").over(order), F.lit(max_shift + 1)) > max_shift)
-    spans = diagonals.withColumn("span", F.sum(apart.cast("int")).over(order)).groupBy(*key, "span").agg(
-        F.sum("votes").alias("votes"), F.min("diagonal").alias("start")
-    )
-    share = F.least(F.col("votes") / F.col("pairs"), F.lit(1.0))
-    found = (F.col("template") >= 0) & F.when(F.col("phrase"), F.col("votes") == F.col("pairs")).otherwise(
-        share >= F.when(F.col("pairs") < WHOLE, 1.0).otherwise(min_coverage)
+    whole = F.col("phrase") | (F.col("pairs") < WHOLE)
+    step = F.coalesce(F.col("diagonal") - F.lag("diagonal").over(order), F.lit(max_shift + 1))
+    apart = step > F.when(whole, 0).otherwise(max_shift)
+    hit = F.struct("place", (-F.col("at")).alias("back"))
+    spans = matches.withColumn("span", F.sum(apart.cast("int")).over(order)).groupBy(*key, "span").agg(
+        F.count("*").alias("votes"), F.min("diagonal").alias("start"), F.collect_list(F.when(~whole, hit)).alias("hits")
     )
+    # repeated pairs vote more than once, so the words of a shifted span are compared in their order
+    enough = F.col("votes") >= min_coverage * F.col("pairs")
+    spans = spans.withColumn("votes", F.when(whole, F.col("votes")).when(enough, in_order(F.col("hits"))).otherwise(0))
+    share = F.col("votes") / F.col("pairs")
+    found = (F.col("template") >= 0) & (share >= F.when(whole, 1.0).otherwise(min_coverage))
     base = found & F.col("phrase")
     joined = lambda which: F.array_join(F.sort_array(F.collect_set(F.when(which, F.col("label")))), ",")
     return spans.groupBy("row", "id", "n_words").agg(

@@ -210,6 +210,8 @@ def test_license_places_and_labels(spark, nothing):
             "documentation files (the Software), to deal in the Software without restriction, including without limitation "
             "the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and "
             "to permit persons to whom the Software is furnished to do so"),
+        (6, "General Public License General Public License"),
+        (7, "source and binary forms with or without modification are permitted " * 2),
     ]
     found = licenses.scan_licenses(spark.createDataFrame(made_up, "doc_id long, text string"))
     got = {r["doc_id"]: (r["n_words"], r["n_base"], r["first_word"], r["last_word"], r["base_labels"], r["labels"]) for r in found.collect()}
@@ -217,6 +219,7 @@ def test_license_places_and_labels(spark, nothing):
     assert got[2] == (6, 1, 1, 1, "gpl", "gpl,gpl-3.0")
     assert got[3] == (0, 0, None, None, "", "") and got[4] == (1, 0, None, None, "", "")
     assert got[5][1:] == (0, None, None, "", "mit")
+    assert got[6] == (6, 2, 0, 3, "gpl", "gpl") and got[7][-1] == ""  # repeated words count once
     assert licenses.scan_licenses(nothing).count() == 0
 
 
