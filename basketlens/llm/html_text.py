@@ -34,7 +34,7 @@ CLOSES = {
 PARAGRAPH_LIMITS = frozenset("table td th button object caption html".split())
 #: Elements that never hold the article's own text.
 ASIDE = frozenset(
-    "head nav footer aside form script style title textarea noscript iframe noembed noframes xmp template object svg math "
+    "head nav footer aside script style title textarea noscript iframe noembed noframes xmp template object svg math "
     "canvas audio video button select input label fieldset dialog menu".split()
 )
 #: Words of class, id and role attributes that name page furniture.
@@ -45,7 +45,11 @@ FURNITURE = re.compile(
     r"pagination|pager|complementary|contentinfo|dialog)(?:$|[\s_-]|\d)",
     re.I,
 )
+#: Of these, the words that name readers' replies and notices.
+REPLIES = re.compile(r"(?:^|[\s_-])(?:cookies?|consent|gdpr|comments?|disqus|respond|replies)(?:$|[\s_-]|\d)", re.I)
 MAIN = ("article", "main")
+#: What may hold an article after all: forms and named elements, then replies and notices. The rest never does.
+NAMED, REPLY, NEVER = 1, 2, 3
 
 
 def density(chars: int, tags: int, link_chars: int, link_tags: int, link_share: float) -> float:
@@ -57,10 +61,65 @@ def density(chars: int, tags: int, link_chars: int, link_tags: int, link_share:
     return chars / max(tags, 1) * log(max(weight, 1.0)) / max(log(base), 0.1)
 
 
+def inherited(parents: list[int], own: list[bool]) -> list[bool]:
+    """Whether an element or one around it is marked."""
+    marked = []
+    for up, mark in zip(parents, own):
+        marked.append(mark or up >= 0 and marked[up])
+    return marked
+
+
+def densities(tags: list[str], parents: list[int], dropped: list[bool], *counts: list[int]) -> tuple[list[int], list[float], list[float]]:
+    """Characters and density of each element that isn't dropped, and the sum of its children's densities."""
+    chars, elements, link_chars, link_tags = map(list, counts)
+    for node in range(len(tags) - 1, -1, -1):
+        if dropped[node]:
+            chars[node] = 0
+        elif node:
+            up = parents[node]
+            chars[up] += chars[node]
+            elements[up] += elements[node] + 1
+            link_chars[up] += link_chars[node]
+            link_tags[up] += link_tags[node] + (tags[node] == "a")
+    share = link_chars[0] / max(chars[0], 1)
+    dense = [0.0 if d else density(*x, share) for d, *x in zip(dropped, chars, elements, link_chars, link_tags)]
+    sums = [0.0] * len(tags)
+    for node in range(1, len(tags)):
+        sums[parents[node]] += dense[node]
+    return chars, dense, sums
+
+
+def without_furniture(tags: list[str], parents: list[int], kinds: list[int], *counts: list[int]) -> list[bool]:
+    """Which elements are dropped: all furniture but what holds the article.
+
+    The article is sought in article and main elements outside furniture, else in those
+    inside, else everywhere: it is the densest subtree, or what holds most of its characters.
+    """
+    for level in (NAMED, REPLY):
+        chars, dense, sums = densities(tags, parents, inherited(parents, [k > level for k in kinds]), *counts)
+        if chars[0]:
+            break
+    furniture, filled = inherited(parents, [k > 0 for k in kinds]), [n for n in range(len(tags)) if chars[n]]
+    tops = {n for n in filled if tags[n] in MAIN}
+    tops = {n for n in tops if not furniture[n]} or tops
+    inside = inherited(parents, [n in tops for n in range(len(tags))])
+    best = max((n for n in filled if inside[n] or not tops), key=lambda n: (sums[n], dense[n]), default=0)
+    heaviest: dict[int, int] = {}
+    for node in filled[1:]:
+        if 2 * chars[node] > chars[parents[node]]:
+            heaviest[parents[node]] = node
+    while best in heaviest:
+        best = heaviest[best]
+    kinds = [*kinds]
+    while best >= 0:
+        kinds[best], best = 0, parents[best]
+    return inherited(parents, [k > 0 for k in kinds])
+
+
 def main_text(page: str | None) -> str:
     """The article's blocks in page order, one per line; empty if the page has no text."""
     page = page or ""
-    tags, parents, dropped, linked = ["html"], [-1], [False], [False]
+    tags, parents, kinds, never, linked = ["html"], [-1], [0], [False], [False]
     chars, elements, link_chars, link_tags = [0], [0], [0], [0]
     stack = [0]
     runs: list[tuple[int, str] | None] = []  # text with its element; None ends a block
@@ -69,7 +128,7 @@ def main_text(page: str | None) -> str:
     def text(raw: str) -> None:
         if raw:
             node = stack[-1]
-            if not dropped[node]:
+            if not never[node]:
                 raw = html.unescape(raw) if "&" in raw else raw
                 runs.append((node, raw))
                 n = len("".join(raw.split()))
@@ -115,13 +174,17 @@ def main_text(page: str | None) -> str:
         if name in ("html", "br", "wbr"):
             elements[parent] += name == "br"
             continue
-        furniture = name in ASIDE or name == "header" and not any(tags[s] in MAIN for s in stack)
-        if not furniture and attributes and name not in ("body", *MAIN):
-            furniture = any(FURNITURE.search(a or b or c) for a, b, c in NAMES.findall(attributes))
+        kind = NEVER if name in ASIDE or name == "header" and not any(tags[s] in MAIN for s in stack) else 0
+        kind = NAMED if name == "form" else kind
+        if kind < NEVER and attributes and name not in ("body", *MAIN):
+            names = [a or b or c for a, b, c in NAMES.findall(attributes)]
+            if any(map(FURNITURE.search, names)):
+                kind = REPLY if any(map(REPLIES.search, names)) else NAMED
         node = len(tags)
         tags.append(name)
         parents.append(parent)
-        dropped.append(dropped[parent] or furniture)
+        kinds.append(kind)
+        never.append(never[parent] or kind == NEVER)
         linked.append(linked[parent] or name == "a")
         chars.append(0)
         elements.append(0)
@@ -134,18 +197,10 @@ def main_text(page: str | None) -> str:
             stack.append(node)
     text(page[at:])
 
-    for node in range(len(tags) - 1, 0, -1):
-        if not dropped[node]:
-            up = parents[node]
-            chars[up] += chars[node]
-            elements[up] += elements[node] + 1
-            link_chars[up] += link_chars[node]
-            link_tags[up] += link_tags[node] + (tags[node] == "a")
-    share = link_chars[0] / max(chars[0], 1)
-    dense = [0.0 if d else density(*x, share) for d, *x in zip(dropped, chars, elements, link_chars, link_tags)]
-    sums = [0.0] * len(tags)
-    for node in range(1, len(tags)):
-        sums[parents[node]] += dense[node]
+    counts = chars, elements, link_chars, link_tags
+    named = any(0 < k < NEVER for k in kinds)
+    dropped = without_furniture(tags, parents, kinds, *counts) if named else never
+    _, dense, sums = densities(tags, parents, dropped, *counts)
     best = max(range(len(tags)), key=lambda n: (sums[n], dense[n]))
 
     path = [best]
@@ -178,7 +233,8 @@ def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url"
     Every element's density is its characters per tag, adjusted for links. The subtree
     whose children's densities have the largest sum is the article; elements beside the
     path from it to the body stay if they are at least as dense as the least dense
-    element of that path. Menus, forms, adverts and other page furniture never count.
+    element of that path. Menus, adverts and other page furniture never count; a form, or an
+    element only named like furniture, does if it holds the article.
     """
 
     @F.pandas_udf("string")

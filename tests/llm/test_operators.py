@@ -172,6 +172,17 @@ def test_page_text():
     assert html_text.main_text("<div>" * 3000 + "deep") == "deep"
 
 
+@pytest.mark.parametrize("wrapper", ["form id=aspnetForm", 'div class="content-sidebar-wrap"'])
+@pytest.mark.parametrize("inner", ["div", "article", "main"])
+def test_article_inside_form_or_named_wrapper(wrapper, inner):
+    lines = [f"Paragraph {i} tells how the baker kneads, proofs and bakes the bread." for i in range(5)]
+    body = f"<{inner}>{''.join(f'<p>{x}</p>' for x in lines)}</{inner}>"
+    side = '<div class="sidebar"><a href=a>Other pages</a></div><div id="comments"><p>Nice, thank you!</p></div>'
+    end = wrapper.split()[0]
+    assert html_text.main_text(f"<body><nav>Home</nav><{wrapper}>{body}{side}</{end}></body>") == "\n".join(lines)
+    assert html_text.main_text(f"<{wrapper}>only words</{end}>") == "only words"
+
+
 def test_quality_counts_and_verdicts(spark, docs, nothing):
     good = "the cat and the dog sat in the garden for a while and it was warm "
     made_up = [
