@@ -49,3 +49,8 @@ def let(value: Column, body) -> Column:
 def split_words(text: Column) -> Column:
     """The words of a text: runs of characters other than ASCII white space."""
     return F.array_remove(F.split(text, r"[\x20\x09-\x0D]+"), "")
+
+
+def is_whole(vector: str) -> Column:
+    """True for a vector without null, infinite or NaN components; null for a null one."""
+    return F.forall(vector, lambda x: x.isNotNull() & (F.abs(x) < float("inf")) & ~F.isnan(x))

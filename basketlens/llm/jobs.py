@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketlens.llm import bpe, html_text, language_model, licenses, packing, quality_rules, sharding, simhash, toxicity, vafile
+from basketlens.llm import (
+    bpe, hard_negatives, html_text, language_model, licenses, ngram_join, packing, quality_rules, sharding, simhash, toxicity, vafile, whitening,
+)
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -72,3 +74,24 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """License phrases and notices in every document."""
     return licenses.scan_licenses(table(spark, tables_dir, "documents"))
+
+
+def similar_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's number of word 4-grams and the smallest id among the texts that share most of them."""
+    return ngram_join.similar_documents(table(spark, tables_dir, "documents"), size=4, percent=85)
+
+
+def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The sixteen strongest components of every vector, scaled to unit variance; one row per component."""
+    found = whitening.whiten(table(spark, tables_dir, "embeddings"), components=16, scale=64, shift=1_000_000)
+    fixed = ["vec_id", "n", "deviation", "explained", "identity_error"]
+    return found.select(*fixed, F.posexplode("whitened").alias("pos", "whitened")).select(
+        "vec_id", (F.col("pos") + 1).alias("component"), "n", F.col("deviation").try_cast("long").alias("deviation"),
+        "whitened", F.get("explained", "pos").alias("explained"), "identity_error",
+    )
+
+
+def hard_negative_triples(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Training triples for every fiftieth vector; the label of every seventh moves on by one of ten."""
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives.mine(table(spark, tables_dir, "embeddings"), every=50, positives=5, negatives=3, low=50, high=95, scale=256, label=label)
