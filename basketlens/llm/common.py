@@ -13,14 +13,14 @@ LOWER_ASCII = bytes.maketrans(bytes(range(65, 91)), bytes(range(97, 123)))
 UPPER_LETTERS, LOWER_LETTERS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
-def stored(df: DataFrame, job: str) -> DataFrame:
+def stored(df: DataFrame, job: str, **options: str) -> DataFrame:
     """Write a table once to the cluster's shared folder and read it back.
 
     Later steps then start from files that outlive any executor, and nothing
     above the table is computed twice.
     """
     path = new_run_dir(df.sparkSession, job)
-    df.write.parquet(path)
+    df.write.options(**options).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -39,11 +39,18 @@ FREQUENT = 1 << 20
 #: of 64 random bits unset: some 130 documents.
 UNSET_BITS = 8
 
+#: Bytes of row numbers, as text, that may be sent to every task; more of them are joined by a shuffle.
+MAX_SENT = 64 << 20
+
 SKETCHES = [f"s{i}" for i in range(SKETCH)]
 
+#: Bits of an n-gram's hash. Sorted sets of such numbers pack into six bytes an n-gram, and two
+#: n-grams of the same pair of documents still never meet in practice.
+HASH_BITS = 52
+
 
 def ngram_hashes(text: bytes | None, size: int) -> np.ndarray:
-    """Sorted distinct 64-bit hashes of the word n-grams of a text; fewer words count as one n-gram."""
+    """Sorted distinct hashes of the word n-grams of a text; fewer words count as one n-gram."""
     words = (text or b"").translate(LOWER_ASCII).split()
     if not words:
         return np.zeros(0, np.int64)
@@ -51,7 +58,7 @@ def ngram_hashes(text: bytes | None, size: int) -> np.ndarray:
     if len(words) < size:
         starts, size = [0, len(line) + 1], 1
     hashes = np.fromiter((xxh64_intdigest(line[a : b - 1]) for a, b in zip(starts, starts[size:])), np.uint64, len(starts) - size)
-    return np.unique(hashes.view(np.int64))
+    return np.unique((hashes >> np.uint64(64 - HASH_BITS)).view(np.int64))
 
 
 def _lists(arrays: list[np.ndarray]) -> pa.Array:
@@ -105,46 +112,48 @@ class Order:
         return np.concatenate((first[:length], last[: max(length - len(first), 0)]))
 
 
-def _heads(order: Order, percent: int, before: Order | None = None):
-    """(gram, node, n, pos) for the head of every set, or for all of each set with another head than ``before``."""
+def _counts(order: Order, percent: int, before: Order | None):
+    """(gram, bits, count): how many heads of one batch hold an n-gram, and random bits of their sets.
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    With ``before``, only sets are read whose head has changed since. Their heads held frequent
+    n-grams, and the rest of such a passage is likely frequent too: beside the new heads, all of
+    their n-grams count that the batch holds repeatedly.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, heads = [], [np.zeros(0, np.int64)]
-            for i, grams in enumerate(batch.column("grams")):
-                grams = grams.values.to_numpy()
-                head = order.head(grams, percent)
+            grams, bits, leading = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, bool)]
+            for name, one in zip(batch.column("node").to_pylist(), batch.column("grams")):
+                one = one.values.to_numpy()
+                head = order.head(one, percent)
+                size = len(head)
                 if before is not None:
-                    if np.array_equal(head, before.head(grams, percent)):
+                    if np.array_equal(head, before.head(one, percent)):
                         continue
-                    head = order.split(grams)[0]
-                rows.append(i)
-                heads.append(head)
-            sizes = [len(h) for h in heads[1:]]
-            which = pa.array(np.repeat(np.array(rows, np.int64), sizes))
-            pos = np.concatenate([np.zeros(0, np.int64), *(np.arange(s) for s in sizes)])
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate(heads)), batch.column("node").take(which), batch.column("n").take(which), pa.array(pos)],
-                ["gram", "node", "n", "pos"],
-            )
-
-    return read
-
-
-HEADS = "gram long, node binary, n long, pos long"
+                    head = np.concatenate((head, order.split(one)[0][size:]))
+                grams.append(head)
+                bits.append(np.full(len(head), np.uint64(1 << (name[0] & 63)).view(np.int64)))
+                leading.append(np.arange(len(head)) < size)
+            flat = np.concatenate(grams)
+            if len(flat):
+                at = np.argsort(flat)
+                flat = flat[at]
+                first = np.flatnonzero(np.concatenate(([True], flat[1:] != flat[:-1])))
+                number = np.diff(np.append(first, len(flat)))
+                kept = (number > 1) | np.logical_or.reduceat(np.concatenate(leading)[at], first)
+                held = np.bitwise_or.reduceat(np.concatenate(bits)[at], first)
+                yield pa.RecordBatch.from_pydict({"gram": flat[first][kept], "bits": held[kept], "count": number[kept]})
+
+    return count
 
 
 def global_order(sets: DataFrame, percent: int) -> Order:
-    """Finds the n-grams that stand in the heads of many sets, until moving them back brings up no more.
-
-    Where a head held one, the rest of its passage is likely frequent too, so all of that set is counted.
-    """
+    """Finds the n-grams that stand in the heads of many sets, until moving them back brings up no more."""
     counts: dict[int, int] = {}
     order, before = Order({}), None
     while len(counts) < FREQUENT:
-        heads = sets.mapInArrow(_heads(order, percent, before), HEADS)
-        bit = F.expr("shiftleft(1L, cast(xxhash64(node) & 63 as int))")
-        found = heads.groupBy("gram").agg(F.bit_or(bit).alias("bits"), F.count("*").alias("count"))
+        found = sets.mapInArrow(_counts(order, percent, before), "gram long, bits long, count long").groupBy("gram")
+        found = found.agg(F.bit_or("bits").alias("bits"), F.sum("count").alias("count"))
         many = found.where(F.bit_count("bits") > 64 - UNSET_BITS).orderBy(F.desc("count"), "gram").limit(FREQUENT - len(counts))
         new = {r["gram"]: r["count"] for r in many.select("gram", "count").collect() if r["gram"] not in counts}
         if not new:
@@ -154,19 +163,34 @@ def global_order(sets: DataFrame, percent: int) -> Order:
     return order
 
 
+def _heads(order: Order, percent: int):
+    """(gram, row, pos) for every n-gram in the head of every set."""
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            heads = [order.head(one.values.to_numpy(), percent) for one in batch.column("grams")]
+            if heads:
+                rows = np.repeat(batch.column("row").to_numpy(), [len(h) for h in heads])
+                pos = np.concatenate([np.arange(len(h), dtype=np.int32) for h in heads])
+                yield pa.RecordBatch.from_pydict({"gram": np.concatenate(heads), "row": rows, "pos": pos})
+
+    return read
+
+
 def _fragments(order: Order):
     """(node, part, grams): every set cut at the same places of the global order."""
+    ends = np.arange(1, FRAGMENTS) << (HASH_BITS - FRAGMENTS.bit_length() + 1)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shift = 64 - FRAGMENTS.bit_length() + 1
         for batch in batches:
             rows, parts, grams = [], [], []
             for i, one in enumerate(batch.column("grams")):
                 first, last = order.split(one.values.to_numpy())
-                ends = np.searchsorted(first >> shift, np.arange(-FRAGMENTS // 2, FRAGMENTS // 2 + 1))
-                for part, some in enumerate([*(first[a:b] for a, b in zip(ends, ends[1:])), last]):
+                for part, some in enumerate([*np.split(first, np.searchsorted(first, ends)), last]):
                     if len(some):
-                        rows.append(i), parts.append(part), grams.append(some)
+                        rows.append(i)
+                        parts.append(part)
+                        grams.append(some)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("node").take(pa.array(rows, pa.int64())), pa.array(parts, pa.int32()), _lists(grams)], ["node", "part", "grams"]
             )
@@ -190,13 +214,19 @@ def _may_link(percent: int) -> Column:
     )
 
 
-def _similar(pairs: DataFrame, fragments: DataFrame, percent: int) -> DataFrame:
+def _similar(pairs: DataFrame, sets: DataFrame, order: Order, percent: int) -> DataFrame:
     """The pairs (a, b, na, nb) whose overlaps, counted per fragment and summed, reach the limit."""
+    pairs = stored(pairs, "ngram_pairs")
+    compared = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    chosen = compared.join(sets.groupBy("node").agg(F.min("row").alias("row")), "node").select("row")
+    some = sets.select("row", "node", "grams").join(broadcast_if_small(chosen, MAX_SENT), "row", "left_semi").select("node", "grams")
+    fragments = stored(some.mapInArrow(_fragments(order), "node binary, part int, grams array<long>"), "ngram_fragments")
     left = fragments.select(F.col("node").alias("a"), "part", F.col("grams").alias("ga"))
     right = fragments.select(F.col("node").alias("b"), "part", F.col("grams").alias("gb"))
     partial = pairs.join(left, "a").join(right, ["b", "part"]).select("a", "b", "na", "nb", F.size(F.array_intersect("ga", "gb")).alias("shared"))
     whole = partial.groupBy("a", "b", "na", "nb").agg(F.sum("shared").alias("shared"))
-    return whole.where(F.col("shared") * 100 >= (F.col("na") + F.col("nb") - F.col("shared")) * percent).select("a", "b")
+    linked = whole.where(F.col("shared") * 100 >= (F.col("na") + F.col("nb") - F.col("shared")) * percent)
+    return stored(linked.select("a", "b"), "similar_sets")
 
 
 def similar_documents(
@@ -221,40 +251,35 @@ def similar_documents(
     kind = docs.schema[id_col].dataType.simpleString()
     sketches = ", ".join(f"{s} long" for s in SKETCHES)
     texts = docs.select(row, F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"))
-    sets = stored(
-        texts.mapInArrow(_sets(size), f"row long, id {kind}, node binary, n long, grams array<long>, {sketches}"), "ngram_sets"
-    )
+    columns = f"row long, id {kind}, node binary, n long, grams array<long>, {sketches}"
+    sets = stored(texts.mapInArrow(_sets(size), columns), "ngram_sets", **{"parquet.writer.version": "v2"})
     some = sets.where("n > 0")
-    order = global_order(some.select("node", "n", "grams"), percent)
+    order = global_order(some.select("node", "grams"), percent)
 
-    # Heads that share an n-gram with another set's head.
-    heads = some.select("node", "n", "grams").mapInArrow(_heads(order, percent), HEADS).repartition("gram").dropDuplicates(["gram", "node"])
-    shared = stored(
-        heads.select("*", F.expr("count(*) OVER (PARTITION BY gram)").alias("sets")).where("sets > 1").drop("sets"), "shared_ngrams"
-    )
-    nodes = shared.select("node").distinct().join(some.groupBy("node").agg(F.min("row").alias("row")), "node").select("row")
-    chosen = stored(some.join(broadcast_if_small(nodes, 64 << 20), "row", "left_semi").select("node", "grams", *SKETCHES), "compared_sets")
-    fragments = stored(chosen.select("node", "grams").mapInArrow(_fragments(order), "node binary, part int, grams array<long>"), "ngram_fragments")
-    met = stored(shared.join(chosen.select("node", *SKETCHES), "node"), "shared_ngrams")
+    # Heads that share an n-gram with the head of another set.
+    several = lambda heads: heads.select("*", F.expr("count(*) OVER (PARTITION BY gram)").alias("sets")).where("sets > 1").drop("sets")
+    heads = several(some.select("row", "grams").mapInArrow(_heads(order, percent), "gram long, row long, pos int"))
+    named = heads.join(some.select("row", "node", "n", *SKETCHES), "row").drop("row")
+    shared = stored(several(named.dropDuplicates(["gram", "node"])), "shared_ngrams")
+
+    same, other = F.col("a.gram") == F.col("b.gram"), F.col("a.node") != F.col("b.node")
+    ends = [F.struct(F.col(f"{t}.node").alias("node"), F.col(f"{t}.n").alias("n")) for t in "ab"]
+    near = lambda a, b, on: a.alias("a").join(b.alias("b"), on & _may_link(percent)).select(
+        F.least(*ends).alias("x"), F.greatest(*ends).alias("y")
+    ).select(F.col("x.node").alias("a"), F.col("y.node").alias("b"), F.col("x.n").alias("na"), F.col("y.n").alias("nb")).distinct()
 
     # One centre per n-gram, drawn at random, so that a set meets many others.
-    centre = met.groupBy("gram").agg(F.min_by(F.struct("node", "n", "pos", *SKETCHES), F.xxhash64("gram", "node")).alias("c")).select("gram", "c.*")
-    pair = F.least("a.node", "b.node").alias("a"), F.greatest("a.node", "b.node").alias("b")
-    sizes = F.when(F.col("a.node") < F.col("b.node"), F.struct(F.col("a.n").alias("na"), F.col("b.n").alias("nb"))).otherwise(
-        F.struct(F.col("b.n").alias("na"), F.col("a.n").alias("nb"))
-    )
-    near = lambda a, b, on: a.alias("a").join(b.alias("b"), on & _may_link(percent)).select(*pair, sizes.alias("n")).distinct().select("a", "b", "n.*")
-    same = F.col("a.gram") == F.col("b.gram")
-    stars = stored(_similar(near(met, centre, same & (F.col("a.node") != F.col("b.node"))), fragments, percent), "similar_sets")
+    centre = shared.groupBy("gram").agg(F.min_by(F.struct("node", "n", "pos", *SKETCHES), F.xxhash64("gram", "node")).alias("c")).select("gram", "c.*")
+    stars = _similar(near(shared, centre, same & other), some, order, percent)
     joined = connected_components(stars)
 
-    # Sets of different components: at least one of the two lies outside the n-gram's first component.
-    grouped = met.join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    first = grouped.groupBy("gram").agg(F.mode("component").alias("main"), F.min("component").alias("lo"), F.max("component").alias("hi"))
-    open_lists = stored(grouped.join(first.where("lo != hi").drop("lo", "hi"), "gram"), "open_ngrams")
-    outside = open_lists.where("component != main")
+    # Sets of different components: at least one of the two lies outside the n-gram's main component.
+    grouped = shared.join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    main = grouped.groupBy("gram").agg(F.mode("component").alias("main"), F.min("component").alias("lo"), F.max("component").alias("hi"))
+    mixed = stored(grouped.join(main.where("lo != hi").select("gram", "main"), "gram"), "mixed_ngrams")
+    outside = mixed.where("component != main")
     apart = (F.col("a.component") != F.col("b.component")) & ((F.col("a.component") == F.col("a.main")) | (F.col("a.node") < F.col("b.node")))
-    rest = stored(_similar(near(open_lists, outside, same & apart), fragments, percent), "similar_sets")
+    rest = _similar(near(mixed, outside, same & apart), some, order, percent)
     if not rest.isEmpty():
         joined = connected_components(stars.union(rest))
 
