@@ -17,7 +17,7 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest, xxh64_intdigest
 
@@ -29,7 +29,7 @@ from basketlens.operators.joins import broadcast_if_small
 FRAGMENTS = 4
 
 #: Longs of a set's parity sketch: bit i tells whether an odd number of its hashes end in i.
-SKETCH = 8
+SKETCH = 4
 
 #: Frequent n-grams that every task holds, the most frequent ones. The order decides what a
 #: join costs, never what it finds.
@@ -117,7 +117,7 @@ def _counts(order: Order, percent: int, before: Order | None):
 
     With ``before``, only sets are read whose head has changed since. Their heads held frequent
     n-grams, and the rest of such a passage is likely frequent too: beside the new heads, all of
-    their n-grams count that the batch holds repeatedly.
+    their n-grams count that the batch holds more than four times.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -140,7 +140,7 @@ def _counts(order: Order, percent: int, before: Order | None):
                 flat = flat[at]
                 first = np.flatnonzero(np.concatenate(([True], flat[1:] != flat[:-1])))
                 number = np.diff(np.append(first, len(flat)))
-                kept = (number > 1) | np.logical_or.reduceat(np.concatenate(leading)[at], first)
+                kept = (number > 4) | np.logical_or.reduceat(np.concatenate(leading)[at], first)
                 held = np.bitwise_or.reduceat(np.concatenate(bits)[at], first)
                 yield pa.RecordBatch.from_pydict({"gram": flat[first][kept], "bits": held[kept], "count": number[kept]})
 
@@ -164,21 +164,22 @@ def global_order(sets: DataFrame, percent: int) -> Order:
 
 
 def _heads(order: Order, percent: int):
-    """(gram, row, pos) for every n-gram in the head of every set."""
+    """(gram, row, n, pos) for every n-gram in the head of every set."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             heads = [order.head(one.values.to_numpy(), percent) for one in batch.column("grams")]
             if heads:
-                rows = np.repeat(batch.column("row").to_numpy(), [len(h) for h in heads])
+                sizes = [len(h) for h in heads]
+                rows, n = (np.repeat(batch.column(c).to_numpy(), sizes) for c in ("row", "n"))
                 pos = np.concatenate([np.arange(len(h), dtype=np.int32) for h in heads])
-                yield pa.RecordBatch.from_pydict({"gram": np.concatenate(heads), "row": rows, "pos": pos})
+                yield pa.RecordBatch.from_pydict({"gram": np.concatenate(heads), "row": rows, "n": n, "pos": pos})
 
     return read
 
 
 def _fragments(order: Order):
-    """(node, part, grams): every set cut at the same places of the global order."""
+    """(row, part, grams): every set cut at the same places of the global order."""
     ends = np.arange(1, FRAGMENTS) << (HASH_BITS - FRAGMENTS.bit_length() + 1)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -192,37 +193,47 @@ def _fragments(order: Order):
                         parts.append(part)
                         grams.append(some)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("node").take(pa.array(rows, pa.int64())), pa.array(parts, pa.int32()), _lists(grams)], ["node", "part", "grams"]
+                [batch.column("row").take(pa.array(rows, pa.int64())), pa.array(parts, pa.int32()), _lists(grams)], ["row", "part", "grams"]
             )
 
     return cut
 
 
-def _may_link(percent: int) -> Column:
-    """Whether sets a and b, met at one n-gram of both heads, can still be similar enough.
-
-    Sizes, the n-grams left after this one, and the odd bits in which the sketches differ
-    all bound the overlap.
-    """
-    na, nb, least = F.col("a.n"), F.col("b.n"), F.lit(percent)
+def _sizes_fit(percent: int) -> Column:
+    """Whether the sizes of sets a and b, and the n-grams left after one that both heads hold, allow a link."""
+    na, nb = F.col("a.n"), F.col("b.n")
     left = F.least(na - F.col("a.pos"), nb - F.col("b.pos"))
+    return (F.least(na, nb) * 100 >= F.greatest(na, nb) * percent) & (left * (100 + percent) >= (na + nb) * percent)
+
+
+def _sketches_fit(na: Column, nb: Column, percent: int) -> Column:
+    """Whether sets a and b can be near enough: they differ in as many n-grams as their sketches in bits, at least."""
     differ = sum((F.bit_count(F.col(f"a.{s}").bitwiseXOR(F.col(f"b.{s}"))) for s in SKETCHES), F.lit(0))
-    return (
-        (F.least(na, nb) * 100 >= F.greatest(na, nb) * least)
-        & (left * (100 + least) >= (na + nb) * least)
-        & (differ * (100 + least) <= (na + nb) * (100 - least))
-    )
+    return differ * (100 + percent) <= (na + nb) * (100 - percent)
+
+
+def _pairs(met: DataFrame) -> DataFrame:
+    """Each met pair (a, b, na, nb) once, the smaller row first."""
+    ends = [F.struct(F.col(f"{t}.row").alias("row"), F.col(f"{t}.n").alias("n")) for t in "ab"]
+    both = met.select(F.least(*ends).alias("x"), F.greatest(*ends).alias("y"))
+    return both.select(F.col("x.row").alias("a"), F.col("y.row").alias("b"), F.col("x.n").alias("na"), F.col("y.n").alias("nb")).distinct()
+
+
+def _paired(heads: DataFrame, percent: int) -> DataFrame:
+    """Rows of an n-gram's list in which another set is near enough in size."""
+    by_size = Window.partitionBy("gram").orderBy("n", "row")
+    fits = (F.lag("n").over(by_size) * 100 >= F.col("n") * percent) | (F.col("n") * 100 >= F.lead("n").over(by_size) * percent)
+    return heads.select("*", F.coalesce(fits, F.lit(False)).alias("fits")).where("fits").drop("fits")
 
 
 def _similar(pairs: DataFrame, sets: DataFrame, order: Order, percent: int) -> DataFrame:
     """The pairs (a, b, na, nb) whose overlaps, counted per fragment and summed, reach the limit."""
     pairs = stored(pairs, "ngram_pairs")
-    compared = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    chosen = compared.join(sets.groupBy("node").agg(F.min("row").alias("row")), "node").select("row")
-    some = sets.select("row", "node", "grams").join(broadcast_if_small(chosen, MAX_SENT), "row", "left_semi").select("node", "grams")
-    fragments = stored(some.mapInArrow(_fragments(order), "node binary, part int, grams array<long>"), "ngram_fragments")
-    left = fragments.select(F.col("node").alias("a"), "part", F.col("grams").alias("ga"))
-    right = fragments.select(F.col("node").alias("b"), "part", F.col("grams").alias("gb"))
+    compared = broadcast_if_small(pairs.select(F.explode(F.array("a", "b")).alias("row")).distinct(), MAX_SENT)
+    cut = sets.select("row", "grams").join(compared, "row", "left_semi").mapInArrow(_fragments(order), "row long, part int, grams array<long>")
+    fragments = stored(cut, "ngram_fragments")
+    left = fragments.select(F.col("row").alias("a"), "part", F.col("grams").alias("ga"))
+    right = fragments.select(F.col("row").alias("b"), "part", F.col("grams").alias("gb"))
     partial = pairs.join(left, "a").join(right, ["b", "part"]).select("a", "b", "na", "nb", F.size(F.array_intersect("ga", "gb")).alias("shared"))
     whole = partial.groupBy("a", "b", "na", "nb").agg(F.sum("shared").alias("shared"))
     linked = whole.where(F.col("shared") * 100 >= (F.col("na") + F.col("nb") - F.col("shared")) * percent)
@@ -256,35 +267,38 @@ def similar_documents(
     some = sets.where("n > 0")
     order = global_order(some.select("node", "grams"), percent)
 
-    # Heads that share an n-gram with the head of another set.
-    several = lambda heads: heads.select("*", F.expr("count(*) OVER (PARTITION BY gram)").alias("sets")).where("sets > 1").drop("sets")
-    heads = several(some.select("row", "grams").mapInArrow(_heads(order, percent), "gram long, row long, pos int"))
-    named = heads.join(some.select("row", "node", "n", *SKETCHES), "row").drop("row")
-    shared = stored(several(named.dropDuplicates(["gram", "node"])), "shared_ngrams")
-
-    same, other = F.col("a.gram") == F.col("b.gram"), F.col("a.node") != F.col("b.node")
-    ends = [F.struct(F.col(f"{t}.node").alias("node"), F.col(f"{t}.n").alias("n")) for t in "ab"]
-    near = lambda a, b, on: a.alias("a").join(b.alias("b"), on & _may_link(percent)).select(
-        F.least(*ends).alias("x"), F.greatest(*ends).alias("y")
-    ).select(F.col("x.node").alias("a"), F.col("y.node").alias("b"), F.col("x.n").alias("na"), F.col("y.n").alias("nb")).distinct()
+    # Equal sets are told by one row each. Of their heads, only n-grams count that another set shares.
+    light = some.groupBy("node").agg(F.min_by(F.struct("row", *SKETCHES), "row").alias("r"), F.min("id").alias("first_id"))
+    single = stored(light.select("node", "r.*", "first_id"), "distinct_sets")
+    sketch = single.select("row", *SKETCHES)
+    heads = _paired(some.select("row", "n", "grams").mapInArrow(_heads(order, percent), "gram long, row long, n long, pos int"), percent)
+    heads = _paired(heads.join(single.select("row"), "row", "left_semi"), percent)
+    centre = F.min_by(F.struct("row", "n", "pos"), F.xxhash64("gram", "row")).over(Window.partitionBy("gram"))
+    shared = stored(heads.withColumn("centre", centre), "shared_ngrams")
 
     # One centre per n-gram, drawn at random, so that a set meets many others.
-    centre = shared.groupBy("gram").agg(F.min_by(F.struct("node", "n", "pos", *SKETCHES), F.xxhash64("gram", "node")).alias("c")).select("gram", "c.*")
-    stars = _similar(near(shared, centre, same & other), some, order, percent)
-    joined = connected_components(stars)
-
-    # Sets of different components: at least one of the two lies outside the n-gram's main component.
-    grouped = shared.join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    main = grouped.groupBy("gram").agg(F.mode("component").alias("main"), F.min("component").alias("lo"), F.max("component").alias("hi"))
-    mixed = stored(grouped.join(main.where("lo != hi").select("gram", "main"), "gram"), "mixed_ngrams")
-    outside = mixed.where("component != main")
-    apart = (F.col("a.component") != F.col("b.component")) & ((F.col("a.component") == F.col("a.main")) | (F.col("a.node") < F.col("b.node")))
-    rest = _similar(near(mixed, outside, same & apart), some, order, percent)
+    met = shared.where("row != centre.row").select(F.struct("row", "n", "pos").alias("a"), F.col("centre").alias("b"))
+    near = _pairs(met.where(_sizes_fit(percent))).alias("p")
+    near = near.join(sketch.alias("a"), F.col("p.a") == F.col("a.row")).join(sketch.alias("b"), F.col("p.b") == F.col("b.row"))
+    stars = _similar(near.where(_sketches_fit(F.col("na"), F.col("nb"), percent)).select("p.*"), some, order, percent)
+    joined = stored(connected_components(stars), "ngram_components")
+
+    # Sets of different components: at least one of the two lies outside the centre's component.
+    main = joined.select(F.col("node").alias("middle"), F.col("component").alias("main"))
+    lists = shared.withColumn("middle", F.col("centre.row")).drop("centre").join(main, "middle", "left")
+    lists = lists.join(joined.withColumnRenamed("node", "row"), "row", "left").join(sketch, "row").withColumns(
+        {"component": F.coalesce("component", "row"), "main": F.coalesce("main", "middle")}
+    ).drop("middle")
+    apart = (F.col("a.component") != F.col("b.component")) & ((F.col("a.component") == F.col("a.main")) | (F.col("a.row") < F.col("b.row")))
+    fits = apart & _sizes_fit(percent) & _sketches_fit(F.col("a.n"), F.col("b.n"), percent)
+    met = lists.alias("a").join(lists.where("component != main").alias("b"), (F.col("a.gram") == F.col("b.gram")) & fits)
+    rest = _similar(_pairs(met), some, order, percent)
     if not rest.isEmpty():
-        joined = connected_components(stars.union(rest))
+        joined = stored(connected_components(stars.union(rest)), "ngram_components")
 
-    own = F.coalesce("component", "node").alias("component")
-    classes = some.groupBy("node").agg(F.min("id").alias("first_id")).join(joined, "node", "left").select("node", "first_id", own)
+    classes = single.join(joined.withColumnRenamed("node", "row"), "row", "left").select(
+        "node", "first_id", F.coalesce("component", "row").alias("component")
+    )
     smallest = classes.groupBy("component").agg(F.min("first_id").alias("component_id"))
     found = classes.join(smallest, "component").select("node", "component_id")
     return sets.select("id", "n", "node").join(found, "node", "left").select(
