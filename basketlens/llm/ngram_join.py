@@ -35,10 +35,13 @@ SKETCH = 4
 #: join costs, never what it finds.
 FREQUENT = 1 << 20
 
-#: An n-gram is frequent if the documents holding it in their heads leave fewer than so many
-#: of 64 random bits unset: some 130 documents.
+#: An n-gram is frequent if the documents holding it leave fewer than so many of 64 random
+#: bits unset: some 130 documents.
 UNSET_BITS = 8
 
+#: Sets that may share an n-gram of their heads; where more do, it moves back and heads are read again.
+LONGEST_LIST = 2000
+
 #: Bytes of row numbers, as text, that may be sent to every task; more of them are joined by a shuffle.
 MAX_SENT = 64 << 20
 
@@ -112,55 +115,28 @@ class Order:
         return np.concatenate((first[:length], last[: max(length - len(first), 0)]))
 
 
-def _counts(order: Order, percent: int, before: Order | None):
-    """(gram, bits, count): how many heads of one batch hold an n-gram, and random bits of their sets.
+def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(gram, bits, count) for each n-gram that over four sets of a batch hold, with random bits of these sets."""
+    for batch in batches:
+        flat = batch.column("grams").flatten().to_numpy()
+        if len(flat):
+            bits = np.array([1 << (name[0] & 63) for name in batch.column("node").to_pylist()], np.uint64).view(np.int64)
+            at = np.argsort(flat)
+            flat, bits = flat[at], np.repeat(bits, batch.column("n").to_numpy())[at]
+            first = np.flatnonzero(np.concatenate(([True], flat[1:] != flat[:-1])))
+            count = np.diff(np.append(first, len(flat)))
+            often = count > 4
+            yield pa.RecordBatch.from_pydict(
+                {"gram": flat[first][often], "bits": np.bitwise_or.reduceat(bits, first)[often], "count": count[often]}
+            )
 
-    With ``before``, only sets are read whose head has changed since. Their heads held frequent
-    n-grams, and the rest of such a passage is likely frequent too: beside the new heads, all of
-    their n-grams count that the batch holds more than four times.
-    """
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            grams, bits, leading = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, bool)]
-            for name, one in zip(batch.column("node").to_pylist(), batch.column("grams")):
-                one = one.values.to_numpy()
-                head = order.head(one, percent)
-                size = len(head)
-                if before is not None:
-                    if np.array_equal(head, before.head(one, percent)):
-                        continue
-                    head = np.concatenate((head, order.split(one)[0][size:]))
-                grams.append(head)
-                bits.append(np.full(len(head), np.uint64(1 << (name[0] & 63)).view(np.int64)))
-                leading.append(np.arange(len(head)) < size)
-            flat = np.concatenate(grams)
-            if len(flat):
-                at = np.argsort(flat)
-                flat = flat[at]
-                first = np.flatnonzero(np.concatenate(([True], flat[1:] != flat[:-1])))
-                number = np.diff(np.append(first, len(flat)))
-                kept = (number > 4) | np.logical_or.reduceat(np.concatenate(leading)[at], first)
-                held = np.bitwise_or.reduceat(np.concatenate(bits)[at], first)
-                yield pa.RecordBatch.from_pydict({"gram": flat[first][kept], "bits": held[kept], "count": number[kept]})
-
-    return count
-
-
-def global_order(sets: DataFrame, percent: int) -> Order:
-    """Finds the n-grams that stand in the heads of many sets, until moving them back brings up no more."""
-    counts: dict[int, int] = {}
-    order, before = Order({}), None
-    while len(counts) < FREQUENT:
-        found = sets.mapInArrow(_counts(order, percent, before), "gram long, bits long, count long").groupBy("gram")
-        found = found.agg(F.bit_or("bits").alias("bits"), F.sum("count").alias("count"))
-        many = found.where(F.bit_count("bits") > 64 - UNSET_BITS).orderBy(F.desc("count"), "gram").limit(FREQUENT - len(counts))
-        new = {r["gram"]: r["count"] for r in many.select("gram", "count").collect() if r["gram"] not in counts}
-        if not new:
-            break
-        counts |= new
-        order, before = Order(counts), order
-    return order
+def global_order(sets: DataFrame) -> Order:
+    """The order with the most frequent n-grams last, told from repeats within each batch of all sets."""
+    found = sets.mapInArrow(_repeats, "gram long, bits long, count long").groupBy("gram")
+    found = found.agg(F.bit_or("bits").alias("bits"), F.sum("count").alias("count"))
+    many = found.where(F.bit_count("bits") > 64 - UNSET_BITS).orderBy(F.desc("count"), "gram").limit(FREQUENT)
+    return Order({r["gram"]: r["count"] for r in many.select("gram", "count").collect()})
 
 
 def _heads(order: Order, percent: int):
@@ -180,7 +156,7 @@ def _heads(order: Order, percent: int):
 
 def _fragments(order: Order):
     """(row, part, grams): every set cut at the same places of the global order."""
-    ends = np.arange(1, FRAGMENTS) << (HASH_BITS - FRAGMENTS.bit_length() + 1)
+    ends = np.arange(1, FRAGMENTS, dtype=np.int64) << (HASH_BITS - FRAGMENTS.bit_length() + 1)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -227,17 +203,31 @@ def _paired(heads: DataFrame, percent: int) -> DataFrame:
 
 
 def _similar(pairs: DataFrame, sets: DataFrame, order: Order, percent: int) -> DataFrame:
-    """The pairs (a, b, na, nb) whose overlaps, counted per fragment and summed, reach the limit."""
-    pairs = stored(pairs, "ngram_pairs")
-    compared = broadcast_if_small(pairs.select(F.explode(F.array("a", "b")).alias("row")).distinct(), MAX_SENT)
-    cut = sets.select("row", "grams").join(compared, "row", "left_semi").mapInArrow(_fragments(order), "row long, part int, grams array<long>")
-    fragments = stored(cut, "ngram_fragments")
-    left = fragments.select(F.col("row").alias("a"), "part", F.col("grams").alias("ga"))
-    right = fragments.select(F.col("row").alias("b"), "part", F.col("grams").alias("gb"))
-    partial = pairs.join(left, "a").join(right, ["b", "part"]).select("a", "b", "na", "nb", F.size(F.array_intersect("ga", "gb")).alias("shared"))
-    whole = partial.groupBy("a", "b", "na", "nb").agg(F.sum("shared").alias("shared"))
-    linked = whole.where(F.col("shared") * 100 >= (F.col("na") + F.col("nb") - F.col("shared")) * percent)
-    return stored(linked.select("a", "b"), "similar_sets")
+    """The pairs (a, b, na, nb) whose overlaps, counted per fragment and summed, reach the limit.
+
+    After the first fragment, pairs leave if the rest of their sets can't make up for what it lacks.
+    """
+    enough = (F.col("shared") + F.col("left")) * (100 + percent) >= (F.col("na") + F.col("nb")) * percent
+    pairs = stored(pairs.withColumn("shared", F.lit(0).cast("long")), "ngram_pairs")
+    for parts in ("part = 0", "part > 0"):
+        compared = broadcast_if_small(pairs.select(F.explode(F.array("a", "b")).alias("row")).distinct(), MAX_SENT)
+        cut = sets.select("row", "grams").join(compared, "row", "left_semi").mapInArrow(_fragments(order), "row long, part int, grams array<long>")
+        fragments = stored(cut.where(parts), "ngram_fragments")
+        left = fragments.select(F.col("row").alias("a"), "part", F.col("grams").alias("ga"))
+        right = fragments.select(F.col("row").alias("b"), "part", F.col("grams").alias("gb"))
+        both = pairs.select("a", "b").join(left, "a").join(right, ["b", "part"])
+        more = both.groupBy("a", "b").agg(F.sum(F.size(F.array_intersect("ga", "gb"))).alias("more"))
+        pairs = pairs.join(more, ["a", "b"], "left").withColumn("shared", F.col("shared") + F.coalesce("more", F.lit(0))).drop("more")
+        if parts == "part = 0":
+            sizes = fragments.select("row", F.size("grams").alias("size"))
+            for end in "ab":
+                pairs = pairs.join(sizes.select(F.col("row").alias(end), F.col("size").alias(f"s{end}")), end, "left")
+            rest = F.least(*(F.col(f"n{e}") - F.coalesce(f"s{e}", F.lit(0)) for e in "ab"))
+            pairs = pairs.withColumn("left", rest).where(enough).select("a", "b", "na", "nb", "shared")
+        else:
+            pairs = pairs.withColumn("left", F.lit(0)).where(enough).select("a", "b")
+        pairs = stored(pairs, "ngram_pairs")
+    return pairs
 
 
 def similar_documents(
@@ -265,16 +255,23 @@ def similar_documents(
     columns = f"row long, id {kind}, node binary, n long, grams array<long>, {sketches}"
     sets = stored(texts.mapInArrow(_sets(size), columns), "ngram_sets", **{"parquet.writer.version": "v2"})
     some = sets.where("n > 0")
-    order = global_order(some.select("node", "grams"), percent)
+    order = global_order(some.select("node", "n", "grams"))
 
     # Equal sets are told by one row each. Of their heads, only n-grams count that another set shares.
     light = some.groupBy("node").agg(F.min_by(F.struct("row", *SKETCHES), "row").alias("r"), F.min("id").alias("first_id"))
     single = stored(light.select("node", "r.*", "first_id"), "distinct_sets")
     sketch = single.select("row", *SKETCHES)
-    heads = _paired(some.select("row", "n", "grams").mapInArrow(_heads(order, percent), "gram long, row long, n long, pos int"), percent)
-    heads = _paired(heads.join(single.select("row"), "row", "left_semi"), percent)
     centre = F.min_by(F.struct("row", "n", "pos"), F.xxhash64("gram", "row")).over(Window.partitionBy("gram"))
-    shared = stored(heads.withColumn("centre", centre), "shared_ngrams")
+    while True:
+        heads = some.select("row", "n", "grams").mapInArrow(_heads(order, percent), "gram long, row long, n long, pos int")
+        heads = _paired(_paired(heads, percent).join(single.select("row"), "row", "left_semi"), percent)
+        shared = stored(heads.withColumn("centre", centre), "shared_ngrams")
+        long = shared.groupBy("gram").count().where(F.col("count") > LONGEST_LIST).orderBy(F.desc("count"), "gram")
+        known = dict(zip(order.frequent.tolist(), order.counts.tolist()))
+        new = {r["gram"]: r["count"] for r in long.limit(max(FREQUENT - len(known), 0)).collect() if r["gram"] not in known}
+        if not new:
+            break
+        order = Order(known | new)
 
     # One centre per n-gram, drawn at random, so that a set meets many others.
     met = shared.where("row != centre.row").select(F.struct("row", "n", "pos").alias("a"), F.col("centre").alias("b"))
