@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from basketlens.operators.joins import broadcast_if_small
+
 
 def transaction_history(lines: DataFrame, txn) -> DataFrame:
     """Every line of one transaction, repeats and null items kept."""
@@ -100,3 +102,26 @@ def basket_sets(lines: DataFrame, key: str = "txn_id", item: str = "item") -> Da
         .groupBy(key)
         .agg(F.array_sort(F.collect_set(F.col(item))).alias("items"))
     )
+
+
+def item_index(lines: DataFrame, path: str) -> DataFrame:
+    """``position, item``: the distinct items of all baskets, numbered from 0 in binary string order.
+
+    Items are sorted in ranges and written at ``path`` with their place in the range. The sizes
+    of the ranges before it then give each range its offset, so no task sees all items.
+    """
+    items = lines.where("txn_id IS NOT NULL AND item IS NOT NULL").select("item").distinct().orderBy("item")
+    items.select("item", F.monotonically_increasing_id().alias("id")).write.parquet(path)
+    placed = lines.sparkSession.read.schema("item string, id long").parquet(path)
+    part = F.shiftright("id", 33).alias("part")
+    sizes = placed.groupBy(part).agg(F.count("*").alias("size"))
+    before = F.sum("size").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1))  # one row per range
+    offsets = sizes.select("part", F.coalesce(before, F.lit(0)).alias("offset"))
+    place = F.col("offset") + F.col("id").bitwiseAND(F.lit((1 << 33) - 1))
+    return placed.withColumn("part", part).join(offsets, "part").select(place.cast("int").alias("position"), "item")
+
+
+def basket_matrix(lines: DataFrame, index: DataFrame) -> DataFrame:
+    """``txn_id, positions``: per transaction the ascending index positions of its distinct items."""
+    held = lines.where("txn_id IS NOT NULL").select("txn_id", "item").distinct()
+    return held.join(broadcast_if_small(index), "item", "left").groupBy("txn_id").agg(F.array_sort(F.collect_list("position")).alias("positions"))

@@ -30,7 +30,7 @@ RULES_SCHEMA = T.StructType(
 )
 
 
-def _product(a: Column, b: Column) -> Column:
+def exact_product(a: Column, b: Column) -> Column:
     # Exact integer product, then one rounding to double.
     return (a.cast("decimal(20,0)") * b.cast("decimal(20,0)")).cast("double")
 
@@ -73,7 +73,7 @@ def association_rules(
         (F.col("freq_c") / n).alias("consequent_support"),
         (F.col("freq") / n).alias("support"),
         (F.col("freq") / F.col("freq_a")).alias("confidence"),
-        (_product(F.col("freq"), F.col("n_baskets")) / _product(F.col("freq_a"), F.col("freq_c"))).alias("lift"),
+        (exact_product(F.col("freq"), F.col("n_baskets")) / exact_product(F.col("freq_a"), F.col("freq_c"))).alias("lift"),
     )
 
 

@@ -7,7 +7,7 @@ only ever sends one partial count per task and date.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -70,3 +70,23 @@ def weekday_lines(dated: DataFrame) -> DataFrame:
         .groupBy(((F.dayofweek("date") + 5) % 7 + 1).cast("int").alias("weekday"))
         .agg(F.count(F.lit(1)).alias("lines"))
     )
+
+
+def weekly_sales(dated: DataFrame, shops: DataFrame) -> DataFrame:
+    """Receipts and sales per shop and week (from Monday), and the change from the week before.
+
+    Every shop has a row for each week from its first one to the latest week of any shop.
+    """
+    week = F.trunc("date", "week").alias("week_start")
+    counted = dated.where("date IS NOT NULL").groupBy("shop_id", week).agg(
+        F.count_distinct("txn_id").alias("transactions"), F.count("txn_id").alias("sales")
+    )
+    last = counted.agg(F.max("week_start")).scalar()
+    none = F.lit(0).cast("long")
+    weeks = counted.groupBy("shop_id").agg(F.min("week_start").alias("first")).select(
+        "shop_id", F.explode(F.sequence("first", last, F.expr("INTERVAL 7 DAY"))).alias("week_start"), none.alias("transactions"), none.alias("sales")
+    )
+    whole = counted.unionByName(weeks).groupBy("shop_id", "week_start").agg(F.sum("transactions").alias("transactions"), F.sum("sales").alias("sales"))
+    before = F.lag("sales").over(Window.partitionBy("shop_id").orderBy("week_start"))
+    named = whole.withColumn("sales_change", F.col("sales") - before).join(shops.select("shop_id", "shop_name", "region"), "shop_id", "left")
+    return named.select("week_start", "shop_id", "shop_name", "region", "transactions", "sales", "sales_change")

@@ -8,15 +8,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketlens.functions.text import fixed_decimals, join_items
+from basketlens.operators import backtest
 from basketlens.operators import baskets as B
 from basketlens.operators import graph as G
 from basketlens.operators import itemsets as I
 from basketlens.operators import pairs as P
 from basketlens.operators import recommend as R
 from basketlens.operators import rules as M
+from basketlens.operators import visits as V
 from basketlens.operators.catalog_match import category_pairs
+from basketlens.operators.rule_lift import lift_by_group
 from basketlens.plans.common import catalog, itemsets_of, lines, rules_of, store, timed_lines
-from basketlens.sources.workspace import new_run_dir
+from basketlens.sources.runs import publish, table_dir
+from basketlens.sources.workspace import new_run_dir, shared_dir
 
 RULE_COLUMNS = M.RULE_COLUMNS
 
@@ -191,3 +195,33 @@ def monthly_pair_rules(
     sold = timed_lines(spark, tables_dir).filter(F.col("txn_id").isNotNull())
     months = sold.groupBy("txn_id").agg(F.trunc(F.min("ts"), "month").alias("month")).filter(F.col("month").isNotNull())
     return P.pair_rules(months, B.basket_item_pairs(sold), "month", min_support, min_confidence)
+
+
+def rule_lift_by_shop(spark: SparkSession, tables_dir: str, min_support: float = 0.01, min_confidence: float = 0.2) -> DataFrame:
+    """Support and lift of each rule over all baskets within every shop, to see where a pairing is strongest."""
+    df = lines(spark, tables_dir)
+    return lift_by_group(df, rules_of(df, min_support, min_confidence), "shop_id")
+
+
+def next_visit_rules(spark: SparkSession, tables_dir: str, min_support: float = 0.01, min_confidence: float = 0.2) -> DataFrame:
+    """Which product on one visit is followed by which on the same card's next visit."""
+    shared_dir(spark)
+    return V.next_visit_rules(timed_lines(spark, tables_dir), min_support, min_confidence)
+
+
+def recommendation_backtest(
+    spark: SparkSession, tables_dir: str, k: int = 5, min_support: float = 0.01, min_confidence: float = 0.2, days: int = 30
+) -> DataFrame:
+    """How many cards bought in the last ``days`` days what earlier sales alone recommend them."""
+    timed = timed_lines(spark, tables_dir).where("date IS NOT NULL")
+    cut = F.lit(backtest.cut_date(timed, days))
+    earlier, later = timed.where(F.col("date") <= cut), timed.where(F.col("date") > cut)
+    found = _recommendations(earlier, rules_of(earlier, min_support, min_confidence), "card_id", k)
+    return backtest.recommendation_hits(found, earlier, later, k)
+
+
+def basket_matrix(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The basket matrix with one row per transaction; the item of each column is stored beside it."""
+    df = lines(spark, tables_dir)
+    index = B.item_index(df, os.path.join(new_run_dir(spark, "sorted_items"), "items"))
+    return B.basket_matrix(df, publish(index, out_dir or table_dir(spark, "item_index", tables_dir)))

@@ -68,6 +68,10 @@ def catalog_of(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_catalog(spark, table_path(tables_dir, "catalog"))
 
 
+def shops_of(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_shops(spark, table_path(tables_dir, "shops"))
+
+
 def read_lines_csv(spark: SparkSession, path: str, schema: T.StructType = LINES_SCHEMA) -> DataFrame:
     """Scan headered CSV till files with a declared schema (no inference).
 
