@@ -29,19 +29,22 @@ from basketlens.operators.joins import broadcast_if_small
 FRAGMENTS = 4
 
 #: Longs of a set's parity sketch: bit i tells whether an odd number of its hashes end in i.
-SKETCH = 4
+SKETCH = 8
 
 #: Frequent n-grams that every task holds, the most frequent ones. The order decides what a
 #: join costs, never what it finds.
 FREQUENT = 1 << 20
 
 #: An n-gram is frequent if the documents holding it leave fewer than so many of 64 random
-#: bits unset: some 130 documents.
-UNSET_BITS = 8
+#: bits unset: some 20 documents.
+UNSET_BITS = 48
 
 #: Sets that may share an n-gram of their heads; where more do, it moves back and heads are read again.
 LONGEST_LIST = 2000
 
+#: Centres drawn for each n-gram. Every round of them joins more of a large group of near copies.
+CENTRES = 3
+
 #: Bytes of row numbers, as text, that may be sent to every task; more of them are joined by a shuffle.
 MAX_SENT = 64 << 20
 
@@ -116,7 +119,7 @@ class Order:
 
 
 def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(gram, bits, count) for each n-gram that over four sets of a batch hold, with random bits of these sets."""
+    """(gram, bits, count) for each n-gram that over two sets of a batch hold, with random bits of these sets."""
     for batch in batches:
         flat = batch.column("grams").flatten().to_numpy()
         if len(flat):
@@ -125,7 +128,7 @@ def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             flat, bits = flat[at], np.repeat(bits, batch.column("n").to_numpy())[at]
             first = np.flatnonzero(np.concatenate(([True], flat[1:] != flat[:-1])))
             count = np.diff(np.append(first, len(flat)))
-            often = count > 4
+            often = count > 2
             yield pa.RecordBatch.from_pydict(
                 {"gram": flat[first][often], "bits": np.bitwise_or.reduceat(bits, first)[often], "count": count[often]}
             )
@@ -240,7 +243,7 @@ def similar_documents(
     similarity of at least ``percent`` hundredths; component_id is the smallest id that links
     reach. Equal sets are one node, so copies are never paired.
 
-    Links are found in two steps. First every set is compared with one other set per n-gram of
+    Links are found in two steps. First every set is compared with a few other sets per n-gram of
     its head, which joins large groups of near copies at a cost that grows with their size.
     Then every two sets that share an n-gram of their heads, but no component yet, are
     compared. So no link between components is lost, and no group is paired off in full.
@@ -261,11 +264,11 @@ def similar_documents(
     light = some.groupBy("node").agg(F.min_by(F.struct("row", *SKETCHES), "row").alias("r"), F.min("id").alias("first_id"))
     single = stored(light.select("node", "r.*", "first_id"), "distinct_sets")
     sketch = single.select("row", *SKETCHES)
-    centre = F.min_by(F.struct("row", "n", "pos"), F.xxhash64("gram", "row")).over(Window.partitionBy("gram"))
+    drawn = [F.min_by(F.struct("row", "n", "pos"), F.xxhash64("gram", "row", F.lit(i))).over(Window.partitionBy("gram")) for i in range(CENTRES)]
     while True:
         heads = some.select("row", "n", "grams").mapInArrow(_heads(order, percent), "gram long, row long, n long, pos int")
         heads = _paired(_paired(heads, percent).join(single.select("row"), "row", "left_semi"), percent)
-        shared = stored(heads.withColumn("centre", centre), "shared_ngrams")
+        shared = stored(heads.withColumns({f"centre{i}": c for i, c in enumerate(drawn)}), "shared_ngrams")
         long = shared.groupBy("gram").count().where(F.col("count") > LONGEST_LIST).orderBy(F.desc("count"), "gram")
         known = dict(zip(order.frequent.tolist(), order.counts.tolist()))
         new = {r["gram"]: r["count"] for r in long.limit(max(FREQUENT - len(known), 0)).collect() if r["gram"] not in known}
@@ -273,16 +276,25 @@ def similar_documents(
             break
         order = Order(known | new)
 
-    # One centre per n-gram, drawn at random, so that a set meets many others.
-    met = shared.where("row != centre.row").select(F.struct("row", "n", "pos").alias("a"), F.col("centre").alias("b"))
-    near = _pairs(met.where(_sizes_fit(percent))).alias("p")
-    near = near.join(sketch.alias("a"), F.col("p.a") == F.col("a.row")).join(sketch.alias("b"), F.col("p.b") == F.col("b.row"))
-    stars = _similar(near.where(_sketches_fit(F.col("na"), F.col("nb"), percent)).select("p.*"), some, order, percent)
-    joined = stored(connected_components(stars), "ngram_components")
-
-    # Sets of different components: at least one of the two lies outside the centre's component.
+    # A set meets one other per n-gram and round, drawn at random. Sets of one component need not meet again.
+    links = joined = None
+    for i in range(CENTRES):
+        met = shared.select(F.struct("row", "n", "pos").alias("a"), F.col(f"centre{i}").alias("b")).where((F.col("a.row") != F.col("b.row")) & _sizes_fit(percent))
+        near = _pairs(met)
+        if joined is not None:
+            for end in "ab":
+                of = joined.select(F.col("node").alias(end), F.col("component").alias(f"c{end}"))
+                near = near.join(of, end, "left").withColumn(f"c{end}", F.coalesce(f"c{end}", end))
+            near = near.where("ca != cb").select("a", "b", "na", "nb")
+        near = near.alias("p").join(sketch.alias("a"), F.col("p.a") == F.col("a.row")).join(sketch.alias("b"), F.col("p.b") == F.col("b.row"))
+        found = _similar(near.where(_sketches_fit(F.col("na"), F.col("nb"), percent)).select("p.*"), some, order, percent)
+        if joined is None or not found.isEmpty():
+            links = found if links is None else links.union(found)
+            joined = stored(connected_components(links), "ngram_components")
+
+    # Sets of different components: at least one of the two lies outside the first centre's component.
     main = joined.select(F.col("node").alias("middle"), F.col("component").alias("main"))
-    lists = shared.withColumn("middle", F.col("centre.row")).drop("centre").join(main, "middle", "left")
+    lists = shared.select("gram", "row", "n", "pos", F.col("centre0.row").alias("middle")).join(main, "middle", "left")
     lists = lists.join(joined.withColumnRenamed("node", "row"), "row", "left").join(sketch, "row").withColumns(
         {"component": F.coalesce("component", "row"), "main": F.coalesce("main", "middle")}
     ).drop("middle")
@@ -291,7 +303,7 @@ def similar_documents(
     met = lists.alias("a").join(lists.where("component != main").alias("b"), (F.col("a.gram") == F.col("b.gram")) & fits)
     rest = _similar(_pairs(met), some, order, percent)
     if not rest.isEmpty():
-        joined = stored(connected_components(stars.union(rest)), "ngram_components")
+        joined = stored(connected_components(links.union(rest)), "ngram_components")
 
     classes = single.join(joined.withColumnRenamed("node", "row"), "row", "left").select(
         "node", "first_id", F.coalesce("component", "row").alias("component")
