@@ -22,7 +22,7 @@ from basketlens.operators.ingest import CLEAN_COLUMNS, with_reason
 from basketlens.operators.quality import null_cells
 from basketlens.sources.lines import sale_lines
 from basketlens.sources.tables import LINE_COLUMNS, LINES_SCHEMA
-from basketlens.streaming.tables import replace_snapshot, upsert_snapshot, version_path
+from basketlens.streaming.tables import replace_snapshot, version_path, write_changes
 
 
 #: Till files read per micro-batch: they are small, and every batch writes its own output.
@@ -54,14 +54,14 @@ def _start(frame: DataFrame, mode: str, sink, checkpoint_dir: str, once: bool) -
 def daily_stats_stream(
     spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str, once: bool = True, max_files: int = MAX_FILES
 ) -> StreamingQuery:
-    """Daily line statistics kept current; changed dates are upserted into ``out_dir``."""
+    """Daily line statistics kept current; each batch adds its changed dates to ``out_dir``."""
     stats = (
         sale_lines(line_stream(spark, landing_dir, max_files))
         .filter(F.col("date").isNotNull())
         .groupBy("date")
         .agg(F.count("txn_id").alias("transaction_lines"), F.count("item").alias("item_lines"))
     )
-    return _start(stats, "update", lambda b, i: upsert_snapshot(b, i, out_dir, ["date"]), checkpoint_dir, once)
+    return _start(stats, "update", lambda b, i: write_changes(b, i, out_dir), checkpoint_dir, once)
 
 
 def shop_daily_sales_stream(
@@ -74,8 +74,7 @@ def shop_daily_sales_stream(
         .groupBy("shop_id", "date")
         .agg(F.count("txn_id").alias("sales"))
     )
-    keys = ["shop_id", "date"]
-    return _start(sales, "update", lambda b, i: upsert_snapshot(b, i, out_dir, keys), checkpoint_dir, once)
+    return _start(sales, "update", lambda b, i: write_changes(b, i, out_dir), checkpoint_dir, once)
 
 
 def item_counts_stream(
@@ -88,7 +87,7 @@ def item_counts_stream(
         .groupBy("item")
         .agg(F.count(F.lit(1)).alias("lines"))
     )
-    return _start(counts, "update", lambda b, i: upsert_snapshot(b, i, out_dir, ["item"]), checkpoint_dir, once)
+    return _start(counts, "update", lambda b, i: write_changes(b, i, out_dir), checkpoint_dir, once)
 
 
 def quality_metrics_stream(

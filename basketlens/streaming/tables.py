@@ -1,16 +1,16 @@
-"""Versioned snapshot tables for streaming outputs.
-
-A streaming aggregate in update mode emits, per micro-batch, the new totals
-of the keys that changed. ``upsert_snapshot`` writes the next version of the
-output table as the previous version without those keys plus the new rows,
-into a folder named after the batch id. A retried batch rewrites the same
-folder from the same previous version, so replays never double count, and
-a version is visible only once its ``_SUCCESS`` marker exists.
+"""Output tables of streaming jobs, one folder per micro-batch.
+
+A streaming aggregate in update mode emits, per micro-batch, the new totals of the keys that
+changed. ``write_changes`` stores just these rows in a folder named after the batch id, and
+``read_current`` takes each key's newest row. A batch therefore costs what it changed, however
+large the table has grown. A batch that runs again after a stop finds its folder complete and
+leaves it, so replays never double count. A folder counts only once its ``_SUCCESS`` marker exists.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 VERSION_PREFIX = "batch="
 
@@ -46,15 +46,21 @@ def read_snapshot(spark: SparkSession, table_dir: str, schema) -> DataFrame:
     return spark.read.schema(schema).parquet(version_path(table_dir, versions[-1]))
 
 
-def upsert_snapshot(batch: DataFrame, batch_id: int, table_dir: str, keys: list[str]) -> None:
-    """Write version ``batch_id``: the last earlier version with ``batch``'s keys replaced."""
-    spark = batch.sparkSession
-    earlier = [v for v in committed_versions(spark, table_dir) if v < batch_id]
-    merged = batch
-    if earlier:
-        previous = spark.read.schema(batch.schema).parquet(version_path(table_dir, earlier[-1]))
-        merged = previous.join(batch.select(*keys), [previous[k].eqNullSafe(batch[k]) for k in keys], "left_anti").unionByName(batch)
-    merged.write.mode("overwrite").parquet(version_path(table_dir, batch_id))
+def write_changes(batch: DataFrame, batch_id: int, table_dir: str) -> None:
+    """Store the changed rows of one batch, once."""
+    if batch_id not in committed_versions(batch.sparkSession, table_dir):
+        batch.write.mode("overwrite").parquet(version_path(table_dir, batch_id))
+
+
+def read_current(spark: SparkSession, table_dir: str, schema, keys: list[str]) -> DataFrame:
+    """Each key's newest row over all complete batches (empty before the first)."""
+    versions = committed_versions(spark, table_dir)
+    if not versions:
+        return spark.createDataFrame([], schema)
+    changes = spark.read.option("basePath", table_dir).parquet(*[version_path(table_dir, v) for v in versions])
+    columns = [c for c in changes.columns if c != "batch"]
+    newest = changes.groupBy(*keys).agg(F.max_by(F.struct(*columns), F.col("batch").cast("long")).alias("row"))
+    return newest.select("row.*")
 
 
 def replace_snapshot(batch: DataFrame, batch_id: int, table_dir: str) -> None:

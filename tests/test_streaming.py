@@ -7,7 +7,7 @@ import os
 
 from basketlens.sources.tables import LINES_SCHEMA
 from basketlens.streaming import jobs
-from basketlens.streaming.tables import read_snapshot
+from basketlens.streaming.tables import read_current, read_snapshot, version_path, write_changes
 
 LANDED = dt.datetime(2024, 3, 1, 9, 0, 0, 1)
 
@@ -31,3 +31,20 @@ def test_restarted_metrics_count_each_line_once(spark, tmp_path):
         jobs.quality_metrics_stream(spark, landing, out, progress).awaitTermination()
     found = read_snapshot(spark, out, "lines bigint, missing_values bigint, duplicates bigint, transactions bigint")
     assert [tuple(r) for r in found.collect()] == [(6, 7, 2, 3)]
+
+
+def test_daily_stats_write_only_what_a_batch_changes(spark, tmp_path):
+    landing, out, progress = (str(tmp_path / n) for n in ("landing", "out", "progress"))
+    on = lambda txn, item, day: tuple(f"{day} 08:30" if f.name == "date_time" else v for f, v in zip(LINES_SCHEMA.fields, line(txn, item, 5, None)))
+    first = [on(1, "Bun", "01-03-2024"), on(1, None, "01-03-2024"), on(2, "Bun", "02-03-2024")]
+    late = [on(3, "Tea", "01-03-2024"), on(None, "Tea", "04-03-2024")]
+    for name, rows in (("a", first), ("b", late)):
+        spark.createDataFrame(rows, LINES_SCHEMA).coalesce(1).write.parquet(os.path.join(landing, name))
+        jobs.daily_stats_stream(spark, landing, out, progress).awaitTermination()
+    day = lambda d: dt.date(2024, 3, d)
+    found = read_current(spark, out, "date date, transaction_lines bigint, item_lines bigint", ["date"])
+    assert sorted(map(tuple, found.collect())) == [(day(1), 3, 2), (day(2), 1, 1), (day(4), 0, 1)]
+    second = spark.read.parquet(version_path(out, 1))
+    assert sorted(r["date"] for r in second.collect()) == [day(1), day(4)]
+    write_changes(second.limit(0), 1, out)  # a batch that runs again changes nothing
+    assert sorted(map(tuple, found.collect())) == [(day(1), 3, 2), (day(2), 1, 1), (day(4), 0, 1)]
