@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections.abc import Iterable
 from math import e, log
 
 import pandas as pd
@@ -34,24 +35,41 @@ CLOSES = {
 PARAGRAPH_LIMITS = frozenset("table td th button object caption html".split())
 #: Elements that never hold the article's own text.
 ASIDE = frozenset(
-    "head nav footer aside script style title textarea noscript iframe noembed noframes xmp template object svg math "
-    "canvas audio video button select input label fieldset dialog menu".split()
+    "head nav footer aside script style title textarea noscript iframe noembed noframes xmp template object svg annotation "
+    "annotation-xml canvas audio video button select input label fieldset dialog menu".split()
 )
 #: Words of class, id and role attributes that name page furniture.
-FURNITURE = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|advertising|sponsor(?:ed|s)?|promo(?:tion)?s?|banner|cookies?|consent|gdpr|notices?|alert|"
-    r"newsletter|subscribe|subscription|signup|login|popup|modal|overlay|sidebar|side|menu|nav|navbar|navigation|breadcrumbs?|"
-    r"footer|masthead|comments?|disqus|respond|replies|share|sharing|social|related|recommended|widget|toolbar|search|"
-    r"pagination|pager|complementary|contentinfo|dialog)(?:$|[\s_-]|\d)",
-    re.I,
+FURNITURE = frozenset(
+    "advert adverts advertisement sponsored cookie cookies gdpr newsletter signup login popup modal overlay sidebar nav navbar "
+    "breadcrumb breadcrumbs footer masthead comment comments disqus toolbar pagination pager complementary contentinfo".split()
 )
-#: Of these, the words that name readers' replies and notices.
-REPLIES = re.compile(r"(?:^|[\s_-])(?:cookies?|consent|gdpr|comments?|disqus|respond|replies)(?:$|[\s_-]|\d)", re.I)
+#: Words that do so alone or beside layout words, but not in a name such as social-history.
+OFTEN_FURNITURE = frozenset(
+    "ad ads advertising sponsor sponsors promo promos promotion promotions banner consent notice notices alert subscribe "
+    "subscription side menu navigation respond replies share sharing social related recommended widget search dialog".split()
+)
+LAYOUT = frozenset(
+    "area articles bar block body bottom box button buttons center col column container content form frame group header holder icons "
+    "inner item items left link links list main media message outer page panel posts primary results right row secondary section "
+    "site slot stories text title top unit widgets wrap wrapper".split()
+)
+#: Of all these, the words that name readers' replies and notices.
+REPLIES = frozenset("cookie cookies consent gdpr comment comments disqus respond replies".split())
 MAIN = ("article", "main")
 #: What may hold an article after all: forms and named elements, then replies and notices. The rest never does.
 NAMED, REPLY, NEVER = 1, 2, 3
 
 
+def furniture_kind(names: str) -> int:
+    """What the names of an element, in lower case, tell of it: page furniture, replies or notices, or neither (0)."""
+    kind = 0
+    for name in names.split():
+        parts = {p.rstrip("0123456789") for p in re.split("[_-]", name) if not p[:1].isdigit()} - {""}
+        if parts & FURNITURE or parts & OFTEN_FURNITURE and parts <= OFTEN_FURNITURE | LAYOUT:
+            kind = max(kind, REPLY if parts & REPLIES else NAMED)
+    return kind
+
+
 def density(chars: int, tags: int, link_chars: int, link_tags: int, link_share: float) -> float:
     """Characters per tag, lowered where links hold many of the characters."""
     if not chars:
@@ -69,8 +87,8 @@ def inherited(parents: list[int], own: list[bool]) -> list[bool]:
     return marked
 
 
-def densities(tags: list[str], parents: list[int], dropped: list[bool], *counts: list[int]) -> tuple[list[int], list[float], list[float]]:
-    """Characters and density of each element that isn't dropped, and the sum of its children's densities."""
+def densities(tags: list[str], parents: list[int], dropped: list[bool], *counts: list[int]) -> tuple[list[int], list[int], list[float], list[float]]:
+    """Characters, those in links, and density of each element that isn't dropped, and the sum of its children's densities."""
     chars, elements, link_chars, link_tags = map(list, counts)
     for node in range(len(tags) - 1, -1, -1):
         if dropped[node]:
@@ -86,7 +104,7 @@ def densities(tags: list[str], parents: list[int], dropped: list[bool], *counts:
     sums = [0.0] * len(tags)
     for node in range(1, len(tags)):
         sums[parents[node]] += dense[node]
-    return chars, dense, sums
+    return chars, link_chars, dense, sums
 
 
 def without_furniture(tags: list[str], parents: list[int], kinds: list[int], *counts: list[int]) -> list[bool]:
@@ -96,7 +114,7 @@ def without_furniture(tags: list[str], parents: list[int], kinds: list[int], *co
     inside, else everywhere: it is the densest subtree, or what holds most of its characters.
     """
     for level in (NAMED, REPLY):
-        chars, dense, sums = densities(tags, parents, inherited(parents, [k > level for k in kinds]), *counts)
+        chars, _, dense, sums = densities(tags, parents, inherited(parents, [k > level for k in kinds]), *counts)
         if chars[0]:
             break
     furniture, filled = inherited(parents, [k > 0 for k in kinds]), [n for n in range(len(tags)) if chars[n]]
@@ -122,6 +140,7 @@ def main_text(page: str | None) -> str:
     tags, parents, kinds, never, linked = ["html"], [-1], [0], [False], [False]
     chars, elements, link_chars, link_tags = [0], [0], [0], [0]
     stack = [0]
+    places: dict[str, list[int]] = {}  # where elements of each name stand in the stack
     runs: list[tuple[int, str] | None] = []  # text with its element; None ends a block
     at = 0
 
@@ -136,50 +155,48 @@ def main_text(page: str | None) -> str:
                 if linked[node]:
                     link_chars[node] += n
 
-    while (m := TOKEN.search(page, at)) is not None:
+    def innermost(names: Iterable[str]) -> int:
+        return max((places[n][-1] for n in names if places.get(n)), default=0)
+
+    def close(depth: int) -> None:
+        """End the element at this place and all inside it; 0 ends nothing."""
+        while 0 < depth < len(stack):
+            places[tags[stack.pop()]].pop()
+
+    last = page.rfind(">") + 1  # no tag ends beyond
+    while (m := TOKEN.search(page, at, last)) is not None:
         text(page[at : m.start()])
         at = m.end()
+        if m[0].startswith("<!--") and not m[0].endswith("-->"):
+            at = len(page)
         name = m[2] or m[5]
         if not name:
             continue
         name, closing, attributes = name.lower(), m[1] or m[4], m[3] or m[6] or ""
         block = name in BLOCKS
         if closing:
-            for depth in range(len(stack) - 1, 0, -1):
-                if tags[stack[depth]] == name:
-                    del stack[depth:]
-                    break
+            close(innermost([name]))
             if block:
                 runs.append(None)
             continue
         if block:
             runs.append(None)
-            for depth in range(len(stack) - 1, 0, -1):  # a block ends an open paragraph
-                if (open_tag := tags[stack[depth]]) in PARAGRAPH_LIMITS:
-                    break
-                if open_tag == "p":
-                    del stack[depth:]
-                    break
+            if (depth := innermost("p")) > innermost(PARAGRAPH_LIMITS):  # a block ends an open paragraph
+                close(depth)
         if name in CLOSES:
             closed, limits = CLOSES[name]
-            for depth in range(len(stack) - 1, 0, -1):
-                if tags[stack[depth]] in closed:
-                    del stack[depth:]
-                    break
-                if tags[stack[depth]] in limits:
-                    break
+            if (depth := innermost(closed)) > innermost(limits):
+                close(depth)
         parent = stack[-1]
         if name == "br":
             runs.append((parent, " "))
         if name in ("html", "br", "wbr"):
             elements[parent] += name == "br"
             continue
-        kind = NEVER if name in ASIDE or name == "header" and not any(tags[s] in MAIN for s in stack) else 0
+        kind = NEVER if name in ASIDE or name == "header" and not innermost(MAIN) else 0
         kind = NAMED if name == "form" else kind
         if kind < NEVER and attributes and name not in ("body", *MAIN):
-            names = [a or b or c for a, b, c in NAMES.findall(attributes)]
-            if any(map(FURNITURE.search, names)):
-                kind = REPLY if any(map(REPLIES.search, names)) else NAMED
+            kind = max(kind, furniture_kind(" ".join(a or b or c for a, b, c in NAMES.findall(attributes)).lower()))
         node = len(tags)
         tags.append(name)
         parents.append(parent)
@@ -194,13 +211,14 @@ def main_text(page: str | None) -> str:
             end = re.compile(rf"</{re.escape(name)}(?=[\s/>])[^>]*>", re.I).search(page, at)
             at = end.end() if end else len(page)
         elif name not in VOID:
+            places.setdefault(name, []).append(len(stack))
             stack.append(node)
-    text(page[at:])
+    text(page[at:].partition("<!--")[0])
 
     counts = chars, elements, link_chars, link_tags
     named = any(0 < k < NEVER for k in kinds)
     dropped = without_furniture(tags, parents, kinds, *counts) if named else never
-    _, dense, sums = densities(tags, parents, dropped, *counts)
+    filled, in_links, dense, sums = densities(tags, parents, dropped, *counts)
     best = max(range(len(tags)), key=lambda n: (sums[n], dense[n]))
 
     path = [best]
@@ -212,7 +230,8 @@ def main_text(page: str | None) -> str:
     for node in range(len(tags)):
         up = parents[node]
         inside = up >= 0 and kept[up] and up not in on_path
-        beside = up in on_path and node not in on_path and (dense[node] >= least or tags[node][0] == "h" and tags[node][1:].isdigit())
+        prose = dense[node] >= least or 2 * in_links[node] < filled[node] or tags[node][0] == "h" and tags[node][1:].isdigit()
+        beside = up in on_path and node not in on_path and prose
         kept[node] = not dropped[node] and (inside or node == top or node in on_path or beside)
 
     blocks: list[str] = []
@@ -233,8 +252,10 @@ def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url"
     Every element's density is its characters per tag, adjusted for links. The subtree
     whose children's densities have the largest sum is the article; elements beside the
     path from it to the body stay if they are at least as dense as the least dense
-    element of that path. Menus, adverts and other page furniture never count; a form, or an
-    element only named like furniture, does if it holds the article.
+    element of that path, or if less than half of their text is links. Menus, adverts and other
+    page furniture never count; a form, or an element only named like furniture, does if it
+    holds the article. The time a page takes grows with its length, however deep it nests.
+    An empty table gives no rows; other columns are left out.
     """
 
     @F.pandas_udf("string")
