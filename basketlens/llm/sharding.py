@@ -12,7 +12,7 @@ from basketlens.llm.common import stored
 #: Key ranges, and sampled keys per range: both stay fixed however large the input is.
 RANGES, DRAWS = 2048, 16
 
-#: A group of equal texts over so many ranges' worth of bytes is overfull and gets divided.
+#: A group of equal texts over so many ranges' worth of bytes gets several ranges, so that no task numbers all its rows.
 OVERFULL = 10
 
 
@@ -35,20 +35,40 @@ def choose_splitters(sample: list[tuple[int, float]]) -> list[int]:
     for group, keys in inside.items():
         cuts.add(group << 32)
         if len(keys) > OVERFULL:
-            cuts.update(keys)
+            cuts.update([*keys, (group + 1) << 32])
     return sorted(cuts)
 
 
-def deal_ranges(sizes: list[tuple[int, int, int]], shards: int) -> dict[int, tuple[int, int]]:
-    """(shard, first slot) per range; (range, bytes, rows) go, largest first, to the lightest shard."""
+def deal_ranges(sizes: list[tuple[int, int, int]], splitters: list[int], shards: int) -> dict[int, tuple[int, int]]:
+    """(shard, first slot) per range; (range, bytes, rows) go, largest first, to the lightest shard.
+
+    The ranges of one group of equal texts go together, unless the group no longer fits into
+    a shard of even size: then they are dealt one by one.
+    """
     heap = [(0, s) for s in range(shards)]
     rows = [0] * shards
     dealt = {}
-    for which, size, n in sorted(sizes, key=lambda r: (-r[1], r[0])):
-        load, shard = heapq.heappop(heap)
-        dealt[which] = shard, rows[shard]
-        rows[shard] += n
-        heapq.heappush(heap, (load + size, shard))
+
+    def place(ranges: list[tuple[int, int, int]]) -> None:
+        load, shard = heap[0]
+        for which, size, n in ranges:
+            dealt[which] = shard, rows[shard]
+            rows[shard] += n
+            load += size
+        heapq.heapreplace(heap, (load, shard))
+
+    groups: dict[int | None, list[tuple[int, int, int]]] = {}
+    for one in sorted(sizes):
+        groups.setdefault(splitters[one[0] - 1] >> 32 if one[0] else None, []).append(one)
+    even = sum(size for _, size, _ in sizes) / shards
+    single = []
+    for ranges in sorted(groups.values(), key=lambda g: -sum(size for _, size, _ in g)):
+        if len(ranges) > 1 and heap[0][0] + sum(size for _, size, _ in ranges) <= even:
+            place(ranges)
+        else:
+            single += ranges
+    for one in sorted(single, key=lambda r: (-r[1], r[0])):
+        place([one])
     return dealt
 
 
@@ -56,10 +76,11 @@ def balanced_shards(docs: DataFrame, shards: int = 8, id_col: str = "doc_id", te
     """One row per document: id, size, text_crc32, shard and slot, with near equal bytes per shard.
 
     size is the text's UTF-8 bytes plus one. Records are ordered by a hash of the text,
-    then of the id, so equal texts lie together and a hot group can still be divided.
+    then of the id, so equal texts lie together. They share a shard, unless they are too many
+    for one of even size: only then is a group divided.
     Keys are drawn in proportion to size and give the splitters; the exact size of every
     range then decides its shard. A slot is the place in the shard, from 0 without gaps.
-    Null texts count as empty. Null ids and repeated rows are placed like any others.
+    Null texts count as empty. Null ids and repeated rows are placed like any others; an empty table gives no rows.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     low = F.xxhash64(F.col(id_col), F.monotonically_increasing_id()).bitwiseAND(F.lit(0xFFFFFFFF).cast("long"))
@@ -88,7 +109,7 @@ def balanced_shards(docs: DataFrame, shards: int = 8, id_col: str = "doc_id", te
     )
     ranged = records.withColumn("range", found)
     sizes = ranged.groupBy("range").agg(F.sum("size"), F.count("*")).collect()
-    dealt = deal_ranges([tuple(r) for r in sizes], shards)
+    dealt = deal_ranges([tuple(r) for r in sizes], splitters, shards)
     places = [dealt.get(r, (0, 0)) for r in range(len(splitters) + 1)]
     shard = F.get(F.lit([p[0] for p in places]).cast("array<int>"), F.col("range"))
     first = F.get(F.lit([p[1] for p in places]).cast("array<bigint>"), F.col("range"))

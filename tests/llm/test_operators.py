@@ -8,6 +8,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import time
 import zlib
 from collections import Counter, defaultdict
 
@@ -160,6 +161,22 @@ def test_shards_are_balanced_and_gapless(spark, docs, nothing):
     assert sharding.balanced_shards(nothing).count() == 0
 
 
+@pytest.mark.parametrize("share, shards", [(5, 1), (10, 1), (30, 8)])
+def test_equal_texts_share_a_shard_if_one_can_hold_them(spark, share, shards):
+    text = f"if(id % 100 < {share}, 'the same text', concat('some text ', lpad(id, 3, '0')))"
+    rows = sharding.balanced_shards(spark.range(40_000).selectExpr("id AS doc_id", f"{text} AS text", "'x' AS shard")).collect()
+    load, slots, where = Counter(), defaultdict(list), defaultdict(set)
+    for r in rows:
+        load[r["shard"]] += r["size"]
+        slots[r["shard"]].append(r["slot"])
+        where[r["text_crc32"]].add(r["shard"])
+    assert max(load.values()) < 1.02 * min(load.values())
+    assert all(sorted(s) == [*range(len(s))] for s in slots.values())
+    hot = where.pop(zlib.crc32(b"the same text"))
+    assert len(hot) == 1 if shards == 1 else len(hot) > 2
+    assert all(len(w) == 1 for w in where.values())
+
+
 def test_page_text():
     page = """<!doctype html><html><head><title>T</title><script>var a = "</p>";</script></head><body>
     <header>Site</header><nav><ul><li><a href=/>Home</a></ul></nav><div class="cookie-notice">We use cookies</div>
@@ -172,14 +189,41 @@ def test_page_text():
     assert html_text.main_text("<div>" * 3000 + "deep") == "deep"
 
 
+LINES = [f"Paragraph {i} tells how the baker kneads, proofs and bakes the bread." for i in range(5)]
+
+
+def test_short_dense_and_formula_blocks_stay():
+    prose = "".join(f"<p>{x}</p>" for x in LINES)
+    links = "<div><a href=a>More pages to read</a> <a href=b>And others</a></div>"
+    page = f"<body><nav>Home</nav><div><div>{prose}</div><div><p>The end.</p></div></div>{links}</body>"
+    assert html_text.main_text(page) == "\n".join([*LINES, "The end."])
+    page = f"""<article>{prose}<section class="social-history"><p>Guilds came later.</p></section>
+    <p>So <math><mi>a</mi><mo>=</mo><mi>b</mi><annotation>a=b</annotation></math>.</p><div class="social-links x">Share it</div></article>"""
+    assert html_text.main_text(page) == "\n".join([*LINES, "Guilds came later.", "So a=b."])
+
+
+@pytest.mark.parametrize("page", ["<div>" * 100_000 + "deep", "<p><b>" * 50_000 + "deep", "<div>" * 50_000 + "</p>" * 50_000 + "deep", "deep" + "<a " * 100_000])
+def test_deep_pages_take_time_by_their_length(page):
+    start = time.monotonic()
+    assert html_text.main_text(page).startswith("deep")
+    assert time.monotonic() - start < 10
+
+
+def test_extraction_of_odd_rows(spark):
+    pages = [(1, "u", "<p>One</p>", 5), (1, "u", "<p>One</p>", 5), (2, None, None, 5), (3, "u", "", 5), (None, "u", "é" * 200_000, 5)]
+    table = spark.createDataFrame(pages, "page_id long, url string, html string, text int")
+    found = Counter((r["page_id"], r["url"], r["text"], r["n_chars"]) for r in html_text.extract_text(table).collect())
+    assert found == Counter([(1, "u", "One", 3), (1, "u", "One", 3), (2, None, "", 0), (3, "u", "", 0), (None, "u", "é" * 200_000, 200_000)])
+    assert html_text.extract_text(table.limit(0)).count() == 0
+
+
 @pytest.mark.parametrize("wrapper", ["form id=aspnetForm", 'div class="content-sidebar-wrap"'])
 @pytest.mark.parametrize("inner", ["div", "article", "main"])
 def test_article_inside_form_or_named_wrapper(wrapper, inner):
-    lines = [f"Paragraph {i} tells how the baker kneads, proofs and bakes the bread." for i in range(5)]
-    body = f"<{inner}>{''.join(f'<p>{x}</p>' for x in lines)}</{inner}>"
+    body = f"<{inner}>{''.join(f'<p>{x}</p>' for x in LINES)}</{inner}>"
     side = '<div class="sidebar"><a href=a>Other pages</a></div><div id="comments"><p>Nice, thank you!</p></div>'
     end = wrapper.split()[0]
-    assert html_text.main_text(f"<body><nav>Home</nav><{wrapper}>{body}{side}</{end}></body>") == "\n".join(lines)
+    assert html_text.main_text(f"<body><nav>Home</nav><{wrapper}>{body}{side}</{end}></body>") == "\n".join(LINES)
     assert html_text.main_text(f"<{wrapper}>only words</{end}>") == "only words"
 
 
