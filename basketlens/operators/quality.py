@@ -1,6 +1,6 @@
 """Data-quality measures of the lines.
 
-Each measure is one aggregation pass; nothing is removed from the data.
+Each measure, or report of several, is one aggregation pass; nothing is removed from the data.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 
 from basketlens.functions.stats import finite, population_stats_of, zscore
 from basketlens.functions.text import fixed_decimals
-from basketlens.functions.timestamps import is_bad_time
+from basketlens.functions.timestamps import is_bad_time, parse_sale_time
 
 _NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
 
@@ -142,52 +142,41 @@ def _count_with_share(count: Column, pct: Column) -> Column:
     return F.concat(count.cast("string"), F.lit(" ("), pct_text, F.lit("%)"))
 
 
-def quality_report(lines: DataFrame, timed: DataFrame) -> DataFrame:
-    """The four-row metric/value quality table, as formatted text."""
-    miss = missing_values(lines).select(_count_with_share(F.col("missing_values"), F.col("missing_percentage")).alias("v"))
-    dup = duplicate_rows(lines).select(_count_with_share(F.col("duplicates"), F.col("duplicate_percentage")).alias("v"))
-    span = date_range(timed).select(F.concat(F.col("span_days").cast("string"), F.lit(" days")).alias("v"))
-    txns = transaction_count(lines).select(F.col("transactions").cast("string").alias("v"))
-    parts = [
-        (1, "Missing Values", miss),
-        (2, "Duplicate Records", dup),
-        (3, "Date Range", span),
-        (4, "Total Transactions", txns),
+def _line_measures(lines: DataFrame) -> tuple[DataFrame, list[Column]]:
+    """The distinct lines with their copies and sale times, and aggregates that measure all lines from them.
+
+    Finding duplicates groups the lines anyway. Every other measure is taken from the same,
+    smaller table, so the lines are read once and each distinct time is parsed once.
+    """
+    distinct = distinct_row_counts(lines).withColumns({"null_cells": null_cells(lines), "ts": parse_sale_time("date_time")})
+    return distinct, [
+        F.coalesce(F.sum("copies"), F.lit(0)).alias("lines"),
+        F.coalesce(F.sum(F.col("copies") * F.col("null_cells")), F.lit(0)).alias("missing_values"),
+        F.coalesce(F.sum(F.col("copies") - 1), F.lit(0)).alias("duplicates"),
+        F.count_distinct("txn_id").alias("transactions"),
     ]
-    out = None
-    for pos, metric, frame in parts:
-        row = frame.select(F.lit(pos).alias("position"), F.lit(metric).alias("metric"), F.col("v").alias("value"))
-        out = row if out is None else out.unionByName(row)
-    return out
 
 
-def shop_quality_metrics(lines: DataFrame) -> DataFrame:
-    """Per shop: lines, null cells, duplicate lines, unparsable times, transactions.
+def quality_report(lines: DataFrame) -> DataFrame:
+    """The four-row metric/value quality table, as formatted text, from one scan of the lines."""
+    distinct, measures = _line_measures(lines)
+    no_id = F.coalesce(F.max(F.col("txn_id").isNull().cast("long")), F.lit(0))
+    one = distinct.agg(*measures, no_id.alias("no_id"), F.min("ts").alias("first"), F.max("ts").alias("last"))
+    share = lambda count, cells: _count_with_share(F.col(count), F.when(F.col("lines") > 0, F.col(count) * 100.0 / (F.col("lines") * cells)))
+    values = {
+        "Missing Values": share("missing_values", len(lines.columns)),
+        "Duplicate Records": share("duplicates", 1),
+        "Date Range": F.concat(F.extract(F.lit("DAY"), F.col("last") - F.col("first")).cast("string"), F.lit(" days")),
+        "Total Transactions": (F.col("transactions") + F.col("no_id")).cast("string"),
+    }
+    rows = [F.struct(F.lit(i).alias("position"), F.lit(m).alias("metric"), v.alias("value")) for i, (m, v) in enumerate(values.items(), 1)]
+    return one.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
 
-    The per-shop duplicate and transaction counts come from aggregations on
-    the full row and on ``(shop_id, txn_id)``; each shrinks before it is
-    joined with the other per-shop rows, which are one per shop.
-    """
-    base = lines.groupBy("shop_id").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.sum(null_cells(lines)).cast("long").alias("missing_values"),
-        F.count_if(is_bad_time("date_time")).cast("long").alias("bad_times"),
-    )
-    dups = (
-        distinct_row_counts(lines)
-        .groupBy("shop_id")
-        .agg(F.sum(F.col("copies") - 1).cast("long").alias("duplicates"))
-    )
-    txns = (
-        lines.filter(F.col("txn_id").isNotNull())
-        .select("shop_id", "txn_id").distinct()
-        .groupBy("shop_id").agg(F.count(F.lit(1)).alias("transactions"))
-    )
-    # Per-shop rows only: a handful of rows meet in these joins.
-    joined = base.join(dups, "shop_id", "left").join(txns, "shop_id", "left")
-    return joined.select(
-        "shop_id", "lines", "missing_values",
-        F.coalesce("duplicates", F.lit(0).cast("long")).alias("duplicates"),
-        "bad_times",
-        F.coalesce("transactions", F.lit(0).cast("long")).alias("transactions"),
+
+def shop_quality_metrics(lines: DataFrame) -> DataFrame:
+    """Per shop: lines, null cells, duplicate lines, unparsable times, transactions; the lines are read once."""
+    distinct, measures = _line_measures(lines)
+    bad = F.sum(F.when(is_bad_time("date_time"), F.col("copies")).otherwise(F.lit(0))).alias("bad_times")
+    return distinct.groupBy("shop_id").agg(*measures, bad).select(
+        "shop_id", "lines", "missing_values", "duplicates", "bad_times", "transactions"
     )

@@ -39,9 +39,3 @@ def rules_of(lines_df: DataFrame, min_support: float = 0.01, min_confidence: flo
     # Rules feed several later steps; store them once rather than re-deriving.
     shared_dir(lines_df.sparkSession)
     return rules.checkpoint(eager=True)
-
-
-def store(df: DataFrame, path: str) -> DataFrame:
-    """Write a result table as Parquet (replacing any earlier one) and read it back."""
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)

@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from basketlens.operators.ingest import clean_lines, quarantine_report as _quarantine_report
-from basketlens.operators.ingest import quarantined_lines, with_reason
+from basketlens.operators.ingest import with_reason
 from basketlens.operators import sales as D
 from basketlens.plans.common import lines, rules_of, timed_lines
 from basketlens.sources.exports import export_tables, read_csv, write_csv, write_json
 from basketlens.sources.lines import with_sale_time
+from basketlens.sources.runs import new_run, publish, table_dir
 from basketlens.sources.tables import LINES_SCHEMA
 from basketlens.sources.workspace import new_run_dir
 
@@ -28,18 +28,19 @@ def parse_timestamps(spark: SparkSession, tables_dir: str, strict: bool = False)
 
 
 def ingest(lines_df: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Validate lines into ``out_dir/lines`` and ``out_dir/quarantine`` (both replaced)."""
-    checked = with_reason(lines_df)
-    clean_path, bad_path = os.path.join(out_dir, "lines"), os.path.join(out_dir, "quarantine")
-    clean_lines(checked).write.mode("overwrite").parquet(clean_path)
-    quarantined_lines(checked).write.mode("overwrite").parquet(bad_path)
-    spark = lines_df.sparkSession
-    return spark.read.parquet(clean_path), spark.read.parquet(bad_path)
+    """Validate lines and return the clean ones and the quarantine.
+
+    The feed is read and parsed once: one write puts each line into partition
+    ``outcome=clean`` or ``outcome=quarantine`` of a new run, which replaces both at once.
+    """
+    outcome = F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantine"))
+    checked = publish(with_reason(lines_df).withColumn("outcome", outcome), out_dir, "outcome")
+    return clean_lines(checked.where("outcome = 'clean'")), checked.where("outcome = 'quarantine'").drop("outcome")
 
 
 def ingest_lines(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Validate the feed, write clean lines and the quarantine; return the clean lines."""
-    clean, _ = ingest(lines(spark, tables_dir), out_dir or new_run_dir(spark, "ingest"))
+    clean, _ = ingest(lines(spark, tables_dir), out_dir or table_dir(spark, "ingested_lines", tables_dir))
     return clean
 
 
@@ -78,8 +79,8 @@ def export_bundle(spark: SparkSession, tables_dir: str, fmt: str = "csv", out_di
 
 
 def nightly_daily_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Recount all history into daily line statistics, written as CSV (replacing the last run)."""
-    path = out_dir or new_run_dir(spark, "daily_report")
+    """Recount all history into daily line statistics, written as CSV; the newest run replaces the last one."""
+    path = new_run(out_dir or table_dir(spark, "daily_report", tables_dir))
     write_csv(D.daily_stats(timed_lines(spark, tables_dir)), path)
     schema = "date date, transaction_lines bigint, item_lines bigint"
     return spark.read.options(header="true").schema(schema).csv(path)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from basketlens.functions.text import fixed_decimals, join_items
 from basketlens.operators import backtest
 from basketlens.operators import baskets as B
+from basketlens.operators import bundles
 from basketlens.operators import graph as G
 from basketlens.operators import itemsets as I
 from basketlens.operators import pairs as P
@@ -18,7 +19,7 @@ from basketlens.operators import rules as M
 from basketlens.operators import visits as V
 from basketlens.operators.catalog_match import category_pairs
 from basketlens.operators.rule_lift import lift_by_group
-from basketlens.plans.common import catalog, itemsets_of, lines, rules_of, store, timed_lines
+from basketlens.plans.common import catalog, itemsets_of, lines, rules_of, timed_lines
 from basketlens.sources.runs import publish, table_dir
 from basketlens.sources.workspace import new_run_dir, shared_dir
 
@@ -58,12 +59,12 @@ def association_rules(
 
 def mine_and_store_rules(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Mine at the report thresholds (0.01, 0.2); store itemsets and rules; return the rules."""
-    path = out_dir or new_run_dir(spark, "rules")
+    path = out_dir or table_dir(spark, "rules", tables_dir)
     df = lines(spark, tables_dir)
     found, n = itemsets_of(df, 0.01)
-    store(found.select("items", "freq", "support"), os.path.join(path, "itemsets"))
+    publish(found.select("items", "freq", "support"), os.path.join(path, "itemsets"))
     rules = M.association_rules(found, n, 0.2) if n else rules_of(df)
-    return store(rules.select(*RULE_COLUMNS), os.path.join(path, "rules"))
+    return publish(rules.select(*RULE_COLUMNS), os.path.join(path, "rules"))
 
 
 def rule_metrics(spark: SparkSession, tables_dir: str, min_support: float = 0.01, min_confidence: float = 0.2) -> DataFrame:
@@ -107,7 +108,7 @@ def recommendations(
     df = lines(spark, tables_dir)
     recs = _recommendations(df, rules_of(df, min_support, min_confidence), "txn_id", k)
     cols = ["txn_id", "rank", "antecedent", "consequent", "confidence", "lift"]
-    return store(recs.select(*cols), out_dir or new_run_dir(spark, "recommendations"))
+    return publish(recs.select(*cols), out_dir or table_dir(spark, "recommendations", tables_dir))
 
 
 def card_recommendations(
@@ -203,6 +204,11 @@ def rule_lift_by_shop(spark: SparkSession, tables_dir: str, min_support: float =
     return lift_by_group(df, rules_of(df, min_support, min_confidence), "shop_id")
 
 
+def bundle_offers(spark: SparkSession, tables_dir: str, min_support: float = 0.01) -> DataFrame:
+    """Products to offer as a bundle, their joint shelf price, and the receipts that lack just one of them."""
+    return bundles.bundle_offers(lines(spark, tables_dir), catalog(spark, tables_dir), min_support)
+
+
 def next_visit_rules(spark: SparkSession, tables_dir: str, min_support: float = 0.01, min_confidence: float = 0.2) -> DataFrame:
     """Which product on one visit is followed by which on the same card's next visit."""
     shared_dir(spark)

@@ -66,7 +66,7 @@ def transaction_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Four formatted rows: missing cells, duplicates, date span, transactions."""
-    return Q.quality_report(lines(spark, tables_dir), timed_lines(spark, tables_dir)).select("metric", "value")
+    return Q.quality_report(lines(spark, tables_dir)).select("metric", "value")
 
 
 def shop_quality_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -17,14 +17,14 @@ from basketlens.operators import recommend as R
 from basketlens.operators import rules as M
 from basketlens.operators import sales as D
 from basketlens.operators import segments as S
-from basketlens.plans.common import lines, rules_of, store, timed_lines
+from basketlens.plans.common import lines, rules_of, timed_lines
 from basketlens.plans.segments import RATE_COLUMNS
-from basketlens.sources.workspace import new_run_dir
+from basketlens.sources.runs import publish, table_dir
 
 
 def report_tables(lines_df: DataFrame, timed: DataFrame, rules: DataFrame) -> DataFrame:
     """``section, position, label, value`` rows: quality, fired anomalies, top ten rules."""
-    quality = Q.quality_report(lines_df, timed).select(
+    quality = Q.quality_report(lines_df).select(
         F.lit("quality").alias("section"), F.col("position").cast("int"),
         F.col("metric").alias("label"), "value",
     )
@@ -58,18 +58,18 @@ def dashboard_refresh(spark: SparkSession, tables_dir: str, out_dir: str | None
     Rules are mined once and shared by the report, the recommendations and
     the graph; segments are stored before their profile is taken.
     """
-    path = out_dir or new_run_dir(spark, "dashboard")
+    path = out_dir or table_dir(spark, "dashboard", tables_dir)
     df = lines(spark, tables_dir)
     timed = timed_lines(spark, tables_dir)
     rules = rules_of(df, 0.01, 0.2)
     rates = S.purchase_rates(S.purchase_features(timed))
-    segmented = store(
+    segmented = publish(
         S.kmeans_segments(S.standardize_features(rates, "txn_id", keep=True)).select("txn_id", *RATE_COLUMNS, "segment"),
         os.path.join(path, "segments"),
     )
     edges, nodes = G.top_rule_graph(rules, 20)
     results = {
-        "quality": Q.quality_report(df, timed).select("metric", "value"),
+        "quality": Q.quality_report(df).select("metric", "value"),
         "anomalies": A.anomaly_summary(df, timed).select("type", "count", "details"),
         "rules": rules.select(*M.RULE_COLUMNS),
         "rule_summary": M.rule_summary(rules),
@@ -84,5 +84,5 @@ def dashboard_refresh(spark: SparkSession, tables_dir: str, out_dir: str | None
     }
     counts = [("segments", segmented.count())]
     for name, result in results.items():
-        counts.append((name, store(result, os.path.join(path, name)).count()))
+        counts.append((name, publish(result, os.path.join(path, name)).count()))
     return spark.createDataFrame(counts, "result string, rows bigint")

@@ -11,10 +11,9 @@ from basketlens.operators import forecast as T
 from basketlens.operators import sales as D
 from basketlens.operators import visits as V
 from basketlens.operators.ingest import clean_lines, with_reason
-from basketlens.plans.common import catalog, lines, store, timed_lines
+from basketlens.plans.common import catalog, lines, timed_lines
 from basketlens.sources.runs import publish, table_dir
 from basketlens.sources.tables import shops_of
-from basketlens.sources.workspace import new_run_dir
 
 
 def daily_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -59,7 +58,7 @@ def arima_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sales_forecast(spark: SparkSession, tables_dir: str, horizon: int = 30, out_dir: str | None = None) -> DataFrame:
     """Thirty days of forecast daily sales, stored as a table."""
     models = T.fit_models(D.daily_sales(timed_lines(spark, tables_dir)), [])
-    return store(T.forecast(models, [], horizon), out_dir or new_run_dir(spark, "forecast"))
+    return publish(T.forecast(models, [], horizon), out_dir or table_dir(spark, "forecast", tables_dir))
 
 
 def shop_sales_forecast(spark: SparkSession, tables_dir: str, horizon: int = 30) -> DataFrame:

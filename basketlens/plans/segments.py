@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from basketlens.operators import segments as S
-from basketlens.plans.common import store, timed_lines
-from basketlens.sources.workspace import new_run_dir
+from basketlens.plans.common import timed_lines
+from basketlens.sources.runs import publish, table_dir
 
 RATE_COLUMNS = ["total_items", "unique_items", "first_purchase", "last_purchase", "purchase_frequency", "avg_basket_size"]
 
@@ -33,12 +33,12 @@ def segment(rates: DataFrame, key: str, k: int, out_dir: str) -> DataFrame:
     # features themselves are cheaper to recompute than to cache.
     scaled = S.standardize_features(rates, key, keep=True)
     segmented = S.kmeans_segments(scaled, k)
-    return store(segmented.select(key, *RATE_COLUMNS, "segment"), out_dir)
+    return publish(segmented.select(key, *RATE_COLUMNS, "segment"), out_dir)
 
 
 def kmeans_segments(spark: SparkSession, tables_dir: str, k: int = 4, out_dir: str | None = None) -> DataFrame:
     """Four behaviour segments of the transactions, stored as a table."""
-    return segment(_rates(spark, tables_dir, "txn_id"), "txn_id", k, out_dir or new_run_dir(spark, "segments"))
+    return segment(_rates(spark, tables_dir, "txn_id"), "txn_id", k, out_dir or table_dir(spark, "segments", tables_dir))
 
 
 def segment_profile(spark: SparkSession, tables_dir: str, k: int = 4) -> DataFrame:
@@ -52,4 +52,4 @@ def card_purchase_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def card_segments(spark: SparkSession, tables_dir: str, k: int = 4, out_dir: str | None = None) -> DataFrame:
     """Four behaviour segments of the loyalty cards."""
-    return segment(_rates(spark, tables_dir, "card_id"), "card_id", k, out_dir or new_run_dir(spark, "card_segments"))
+    return segment(_rates(spark, tables_dir, "card_id"), "card_id", k, out_dir or table_dir(spark, "card_segments", tables_dir))

@@ -5,7 +5,7 @@ are doubled, empty strings are written quoted so they stay distinct from
 nulls (empty fields), and timestamps are written as ``yyyy-MM-dd HH:mm:ss``
 with a fraction only when it is not zero. Array columns are joined by
 ``', '`` in CSV. JSON keeps null fields and writes timestamps as epoch
-milliseconds.
+milliseconds. Every export needs a folder of its own; nothing is replaced.
 """
 
 from __future__ import annotations
@@ -52,7 +52,7 @@ def csv_ready(df: DataFrame) -> DataFrame:
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    csv_ready(df).write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    csv_ready(df).write.options(**CSV_OPTIONS).csv(path)
 
 
 # When reading, an unquoted empty field is the only null: the parser reports
@@ -83,7 +83,7 @@ def json_ready(df: DataFrame) -> DataFrame:
 
 
 def write_json(df: DataFrame, path: str) -> None:
-    json_ready(df).write.mode("overwrite").option("ignoreNullFields", "false").json(path)
+    json_ready(df).write.option("ignoreNullFields", "false").json(path)
 
 
 def write_table(df: DataFrame, path: str, fmt: str) -> None:
@@ -92,9 +92,9 @@ def write_table(df: DataFrame, path: str, fmt: str) -> None:
     elif fmt == "json":  # columns keep their names; timestamps are text with all their digits
         times = [f.name for f in df.schema.fields if isinstance(f.dataType, (T.TimestampNTZType, T.TimestampType))]
         df = df.withColumns({n: _timestamp_text(F.col(n)) for n in times}) if times else df
-        df.write.mode("overwrite").option("ignoreNullFields", "false").json(path)
+        df.write.option("ignoreNullFields", "false").json(path)
     elif fmt == "parquet":
-        df.write.mode("overwrite").parquet(path)
+        df.write.parquet(path)
     else:
         raise ValueError(f"unknown export format {fmt!r}; use one of {', '.join(FORMATS)}")
 

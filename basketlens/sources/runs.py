@@ -22,14 +22,19 @@ def table_dir(spark: SparkSession, job: str, tables_dir: str) -> str:
     return os.path.join(shared_dir(spark), "basketlens", job, f"{zlib.crc32(tables_dir.encode()):08x}")
 
 
-def publish(df: DataFrame, path: str) -> DataFrame:
+def new_run(path: str) -> str:
+    """The folder for a new run of the table at ``path``."""
+    return os.path.join(path, f"run={time.time_ns()}")
+
+
+def publish(df: DataFrame, path: str, *partitions: str) -> DataFrame:
     """Write a result as the newest run of the table at ``path``, and read that run back."""
-    run = os.path.join(path, f"run={time.time_ns()}")
-    df.write.parquet(run)
+    run = new_run(path)
+    df.write.parquet(run, partitionBy=[*partitions] or None)
     return df.sparkSession.read.schema(df.schema).parquet(run)
 
 
-def newest(spark: SparkSession, path: str) -> DataFrame:
+def newest(spark: SparkSession, path: str, fmt: str = "parquet", **options: str) -> DataFrame:
     """The newest run of a published table."""
-    runs = spark.read.parquet(path)
+    runs = spark.read.options(**options).format(fmt).load(path)
     return runs.where(F.col("run") == runs.agg(F.max("run")).scalar()).drop("run")

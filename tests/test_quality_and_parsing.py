@@ -26,7 +26,7 @@ def test_golden_quality(spark):
     assert span["span_days"] == 3
     stats = Q.basket_size_stats(lines).first()
     assert (stats["avg_items"], stats["max_items"], stats["min_items"]) == (2.2, 3, 1)
-    report = {r["metric"]: r["value"] for r in Q.quality_report(lines, timed).collect()}
+    report = {r["metric"]: r["value"] for r in Q.quality_report(lines).collect()}
     # shop_id is filled; card_id and price are null on all 11 rows: 22 of 77 cells.
     assert report["Missing Values"] == "22 (28.57%)"
     assert report["Duplicate Records"] == "1 (9.09%)"

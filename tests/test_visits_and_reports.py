@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import itertools
 import math
 import os
 import random
@@ -11,9 +12,10 @@ from collections import Counter, defaultdict
 import pytest
 
 from basketlens.functions.names import name_key_text
+from basketlens.operators.bundles import bundle_offers
 from basketlens.plans import mining, sales
 from basketlens.sources.runs import newest
-from basketlens.sources.tables import CATALOG_SCHEMA, LINES_SCHEMA, SHOPS_SCHEMA
+from basketlens.sources.tables import CATALOG_SCHEMA, LINES_SCHEMA, SHOPS_SCHEMA, lines_of
 
 ITEMS = ["Coffee", "Tea", "Bun", "Rye Loaf", "Cake", "Scone", "Jam"]
 START = dt.date(2024, 1, 1)
@@ -80,6 +82,28 @@ def test_next_visit_rules_equal_a_plain_count(spark, folder, lines):
         assert found[pair] == pytest.approx(measures)
 
 
+def test_bundle_offers_equal_a_plain_count(spark, folder, lines):
+    listed = {"Coffee": 2.0, "Tea": 1.5, "Bun": None, "Rye Loaf": 3.0, "Cake": 4.0, "Jam": 0.5}
+    rows = [(i, "Food", p, START, None) for i, p in listed.items()] + [("Scone", "Food", 1.0, START, START), ("COFFEE ", "Food", 9.0, START, START)]
+    names = {name_key_text(i): i for i in listed}
+    held = defaultdict(set)
+    for line in lines:
+        if line[0] is not None:
+            held[line[0]] |= {names.get(name_key_text(line[1]))} - {None}
+    baskets, want = list(held.values()), {}
+    for products in (set(c) for k in range(2, 7) for c in itertools.combinations(listed, k)):
+        freq, chance = sum(products <= b for b in baskets), math.prod(sum(p in b for b in baskets) for p in products)
+        lifted = freq * len(baskets) ** (len(products) - 1)
+        if freq / len(baskets) >= 0.005 and lifted > chance:
+            prices = [listed[p] for p in products]
+            near = sum(len(products & b) == len(products) - 1 for b in baskets)
+            want[tuple(sorted(products))] = freq / len(baskets), lifted / chance, None if None in prices else sum(prices), near
+    found = bundle_offers(lines_of(spark, folder), spark.createDataFrame(rows, CATALOG_SCHEMA), 0.005).collect()
+    assert {len(p) for p in want} >= {2, 3} and {tuple(r[0]): tuple(r[1:]) for r in found} == {
+        k: (pytest.approx(s), pytest.approx(lift), price, near) for k, (s, lift, price, near) in want.items()
+    }
+
+
 def lifts(spark, folder):
     return {(r[0], tuple(r[1]), tuple(r[2])): (r[3], r[4]) for r in mining.rule_lift_by_shop(spark, folder, 0.03, 0.1).collect()}
 
