@@ -22,7 +22,7 @@ from basketlens.operators.ingest import CLEAN_COLUMNS, with_reason
 from basketlens.operators.quality import null_cells
 from basketlens.sources.lines import sale_lines
 from basketlens.sources.tables import LINE_COLUMNS, LINES_SCHEMA
-from basketlens.streaming.tables import replace_snapshot, version_path, write_changes
+from basketlens.streaming.tables import write_batch
 
 
 #: Till files read per micro-batch: they are small, and every batch writes its own output.
@@ -61,7 +61,7 @@ def daily_stats_stream(
         .groupBy("date")
         .agg(F.count("txn_id").alias("transaction_lines"), F.count("item").alias("item_lines"))
     )
-    return _start(stats, "update", lambda b, i: write_changes(b, i, out_dir), checkpoint_dir, once)
+    return _start(stats, "update", lambda b, i: write_batch(b, i, out_dir), checkpoint_dir, once)
 
 
 def shop_daily_sales_stream(
@@ -74,7 +74,7 @@ def shop_daily_sales_stream(
         .groupBy("shop_id", "date")
         .agg(F.count("txn_id").alias("sales"))
     )
-    return _start(sales, "update", lambda b, i: write_changes(b, i, out_dir), checkpoint_dir, once)
+    return _start(sales, "update", lambda b, i: write_batch(b, i, out_dir), checkpoint_dir, once)
 
 
 def item_counts_stream(
@@ -87,7 +87,7 @@ def item_counts_stream(
         .groupBy("item")
         .agg(F.count(F.lit(1)).alias("lines"))
     )
-    return _start(counts, "update", lambda b, i: write_changes(b, i, out_dir), checkpoint_dir, once)
+    return _start(counts, "update", lambda b, i: write_batch(b, i, out_dir), checkpoint_dir, once)
 
 
 def quality_metrics_stream(
@@ -115,7 +115,7 @@ def quality_metrics_stream(
             F.coalesce(F.sum(F.when(F.col("kind") == "distinct", F.col("n"))), F.lit(0)).cast("long").alias("distinct_lines"),
             F.coalesce(F.sum(F.when(F.col("kind") == "txn", F.col("n"))), F.lit(0)).cast("long").alias("transactions"),
         )
-        replace_snapshot(
+        write_batch(
             one.select("lines", "missing_values", (F.col("lines") - F.col("distinct_lines")).alias("duplicates"), "transactions"),
             batch_id, out_dir,
         )
@@ -128,29 +128,15 @@ def ingest_stream(
 ) -> StreamingQuery:
     """Validate lines as they land: clean lines to ``out_dir/lines``, rejects to ``out_dir/quarantine``.
 
-    Each micro-batch writes its own folder in both tables, replaced if the
-    batch is replayed, so every line lands exactly once.
+    Each micro-batch writes its own folder in both tables, once, so every line
+    lands exactly once. ``streaming.tables.read_appended`` reads either table.
     """
     checked = with_reason(line_stream(spark, landing_dir, max_files))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
-        batch.filter(F.col("reason").isNull()).select(*CLEAN_COLUMNS).write.mode("overwrite").parquet(
-            version_path(os.path.join(out_dir, "lines"), batch_id)
-        )
-        batch.filter(F.col("reason").isNotNull()).write.mode("overwrite").parquet(
-            version_path(os.path.join(out_dir, "quarantine"), batch_id)
-        )
+        write_batch(batch.filter(F.col("reason").isNull()).select(*CLEAN_COLUMNS), batch_id, os.path.join(out_dir, "lines"))
+        write_batch(batch.filter(F.col("reason").isNotNull()), batch_id, os.path.join(out_dir, "quarantine"))
         batch.unpersist()
 
     return _start(checked, "append", sink, checkpoint_dir, once)
-
-
-def read_appended(spark: SparkSession, table_dir: str, schema) -> DataFrame:
-    """All batches of an appended table (see ``ingest_stream``)."""
-    from basketlens.streaming.tables import committed_versions
-
-    versions = committed_versions(spark, table_dir)
-    if not versions:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*[version_path(table_dir, v) for v in versions])

@@ -1,18 +1,23 @@
 """Output tables of streaming jobs, one folder per micro-batch.
 
 A streaming aggregate in update mode emits, per micro-batch, the new totals of the keys that
-changed. ``write_changes`` stores just these rows in a folder named after the batch id, and
-``read_current`` takes each key's newest row. A batch therefore costs what it changed, however
-large the table has grown. A batch that runs again after a stop finds its folder complete and
-leaves it, so replays never double count. A folder counts only once its ``_SUCCESS`` marker exists.
+changed. ``write_batch`` stores just these rows, and ``read_current`` takes each key's newest
+row. A batch therefore costs what it changed, however large the table has grown.
+
+Each attempt at a batch writes a new folder, named after the batch id and a random suffix, and
+counts only once its ``_SUCCESS`` marker exists. A batch that runs again after a stop finds its
+complete folder and writes nothing, so replays never double count. What a broken attempt left is
+ignored, not deleted. An output folder belongs to one checkpoint folder: start both anew together.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-VERSION_PREFIX = "batch="
+BATCH_PREFIX = "batch="
 
 
 def _fs(spark: SparkSession, path: str):
@@ -21,48 +26,47 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
 
 
-def committed_versions(spark: SparkSession, table_dir: str) -> list[int]:
-    """Batch ids of the complete versions of a snapshot table, ascending."""
+def committed_batches(spark: SparkSession, table_dir: str) -> dict[int, str]:
+    """The folder of every complete batch by batch id, ascending."""
     fs, root, jvm = _fs(spark, table_dir)
     if not fs.exists(root):
-        return []
-    out = []
+        return {}
+    out = {}
     for status in fs.listStatus(root):
         name = status.getPath().getName()
-        if name.startswith(VERSION_PREFIX) and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            out.append(int(name[len(VERSION_PREFIX):]))
-    return sorted(out)
+        if name.startswith(BATCH_PREFIX) and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            out[int(name[len(BATCH_PREFIX):].partition("_")[0])] = f"{table_dir.rstrip('/')}/{name}"
+    return dict(sorted(out.items()))
 
 
-def version_path(table_dir: str, batch_id: int) -> str:
-    return f"{table_dir.rstrip('/')}/{VERSION_PREFIX}{batch_id:012d}"
+def write_batch(batch: DataFrame, batch_id: int, table_dir: str) -> None:
+    """Store the rows of one batch, once."""
+    if batch_id not in committed_batches(batch.sparkSession, table_dir):
+        batch.write.parquet(f"{table_dir.rstrip('/')}/{BATCH_PREFIX}{batch_id:012d}_{uuid.uuid4().hex}")
 
 
 def read_snapshot(spark: SparkSession, table_dir: str, schema) -> DataFrame:
-    """The latest complete version of a snapshot table (empty before the first)."""
-    versions = committed_versions(spark, table_dir)
-    if not versions:
+    """The latest complete batch, where each batch holds the whole table (empty before the first)."""
+    batches = committed_batches(spark, table_dir)
+    if not batches:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(version_path(table_dir, versions[-1]))
+    return spark.read.schema(schema).parquet(batches[max(batches)])
 
 
-def write_changes(batch: DataFrame, batch_id: int, table_dir: str) -> None:
-    """Store the changed rows of one batch, once."""
-    if batch_id not in committed_versions(batch.sparkSession, table_dir):
-        batch.write.mode("overwrite").parquet(version_path(table_dir, batch_id))
+def read_appended(spark: SparkSession, table_dir: str, schema) -> DataFrame:
+    """The rows of all complete batches (empty before the first)."""
+    batches = committed_batches(spark, table_dir)
+    if not batches:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*batches.values())
 
 
 def read_current(spark: SparkSession, table_dir: str, schema, keys: list[str]) -> DataFrame:
     """Each key's newest row over all complete batches (empty before the first)."""
-    versions = committed_versions(spark, table_dir)
-    if not versions:
+    batches = committed_batches(spark, table_dir)
+    if not batches:
         return spark.createDataFrame([], schema)
-    changes = spark.read.option("basePath", table_dir).parquet(*[version_path(table_dir, v) for v in versions])
+    changes = spark.read.option("basePath", table_dir).parquet(*batches.values())
     columns = [c for c in changes.columns if c != "batch"]
-    newest = changes.groupBy(*keys).agg(F.max_by(F.struct(*columns), F.col("batch").cast("long")).alias("row"))
+    newest = changes.groupBy(*keys).agg(F.max_by(F.struct(*columns), "batch").alias("row"))  # ids have equal length
     return newest.select("row.*")
-
-
-def replace_snapshot(batch: DataFrame, batch_id: int, table_dir: str) -> None:
-    """Write version ``batch_id`` as the whole of ``batch`` (complete-mode outputs)."""
-    batch.write.mode("overwrite").parquet(version_path(table_dir, batch_id))

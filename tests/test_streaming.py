@@ -7,7 +7,7 @@ import os
 
 from basketlens.sources.tables import LINES_SCHEMA
 from basketlens.streaming import jobs
-from basketlens.streaming.tables import read_current, read_snapshot, version_path, write_changes
+from basketlens.streaming.tables import committed_batches, read_appended, read_current, read_snapshot, write_batch
 
 LANDED = dt.datetime(2024, 3, 1, 9, 0, 0, 1)
 
@@ -44,7 +44,21 @@ def test_daily_stats_write_only_what_a_batch_changes(spark, tmp_path):
     day = lambda d: dt.date(2024, 3, d)
     found = read_current(spark, out, "date date, transaction_lines bigint, item_lines bigint", ["date"])
     assert sorted(map(tuple, found.collect())) == [(day(1), 3, 2), (day(2), 1, 1), (day(4), 0, 1)]
-    second = spark.read.parquet(version_path(out, 1))
+    second = spark.read.parquet(committed_batches(spark, out)[1])
     assert sorted(r["date"] for r in second.collect()) == [day(1), day(4)]
-    write_changes(second.limit(0), 1, out)  # a batch that runs again changes nothing
+    write_batch(second.limit(0), 1, out)  # a batch that runs again changes nothing
     assert sorted(map(tuple, found.collect())) == [(day(1), 3, 2), (day(2), 1, 1), (day(4), 0, 1)]
+
+
+def test_ingest_ignores_a_broken_attempt_and_lands_each_line_once(spark, tmp_path):
+    landing, out, progress = (str(tmp_path / n) for n in ("landing", "out", "progress"))
+    for name, rows in (("a", [line(1, "Bun", 5, None)] * 2), ("b", [line(2, "Tea", 5, None), line(None, "Tea", 5, None)])):
+        spark.createDataFrame(rows, LINES_SCHEMA).coalesce(1).write.parquet(os.path.join(landing, name))
+        if name == "b":  # what a lost job left of the next batch: no marker
+            broken = os.path.join(out, "lines", "batch=000000000001_broken")
+            spark.createDataFrame([(99, "Bun")], "txn_id long, item string").write.parquet(broken)
+            os.remove(os.path.join(broken, "_SUCCESS"))
+        jobs.ingest_stream(spark, landing, out, progress).awaitTermination()
+    read = lambda table: sorted(map(tuple, read_appended(spark, os.path.join(out, table), "txn_id long, item string").collect()), key=str)
+    assert read("lines") == [(1, "Bun"), (1, "Bun"), (2, "Tea")] and read("quarantine") == [(None, "Tea")]
+    assert os.path.exists(broken)
