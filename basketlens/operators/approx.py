@@ -1,16 +1,13 @@
-"""Approximate answers from sketches and samples, for very large tables.
+"""Approximate answers from sketches for very large tables.
 
 * Distinct counts use HyperLogLog++ (``approx_count_distinct``), whose
   registers merge map-side, so no distinct key ever crosses the network.
 * Basket-size quantiles use a KLL sketch built over per-basket sizes.
-* Item counts come from a Bernoulli sample of lines, sized by Hoeffding's
-  bound for the stated error; below that size every line is used.
+* The most frequent items come from a frequent-items sketch of bounded size.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -44,20 +41,14 @@ def approx_basket_size_quantiles(lines: DataFrame, quantiles: tuple[float, ...]
     return sketch.select(F.explode(F.array(*rows)).alias("q")).select("q.*")
 
 
-def sample_fraction(rows: int, error: float, failure: float = 1e-9) -> float:
-    """Bernoulli fraction giving each count within ``error * rows`` (Hoeffding)."""
-    need = math.log(2.0 / failure) / (2.0 * error * error)
-    return 1.0 if rows <= need else min(1.0, 1.2 * need / rows)
-
+def approx_top_items(lines: DataFrame, n: int = 20, tracked: int = 1 << 14) -> DataFrame:
+    """The ``n`` items with most estimated lines, from one pass over the lines.
 
-def approx_top_items(lines: DataFrame, n: int = 20, error: float = 0.001, seed: int = 42) -> DataFrame:
-    """The ``n`` items with most estimated lines, counts scaled up from a line sample."""
-    named = lines.filter(F.col("item").isNotNull()).select("item")
-    total = named.count()
-    fraction = sample_fraction(total, error / 2)
-    sample = named if fraction >= 1.0 else named.sample(False, fraction, seed)
-    counts = sample.groupBy("item").agg(F.count(F.lit(1)).alias("hits"))
-    scaled = counts.select("item", F.round(F.col("hits") / F.lit(fraction)).cast("long").alias("lines_estimate"))
-    top = scaled.orderBy(F.desc("lines_estimate"), F.asc("item")).limit(n)
-    rank = F.row_number().over(Window.orderBy(F.desc("lines_estimate"), F.asc("item")))
-    return top.select(rank.cast("int").alias("rank"), "item", "lines_estimate")
+    Each task keeps a table of at most ``tracked`` items, and these tables merge. Estimates are
+    exact while the items fit in; beyond that, none is off by more than ``3.5 / tracked`` of all lines.
+    """
+    sketch = lines.where(F.col("item").isNotNull()).agg(F.expr(f"approx_top_k(item, {2 * n}, {tracked})").alias("top"))
+    order = F.desc("lines_estimate"), F.asc("item")
+    found = sketch.select(F.explode("top").alias("t")).select("t.item", F.col("t.count").alias("lines_estimate"))
+    ranked = found.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))  # 2n rows
+    return ranked.where(F.col("rank") <= n).select("rank", "item", "lines_estimate")

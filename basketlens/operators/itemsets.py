@@ -1,49 +1,37 @@
-"""Frequent itemsets by parallel FP-growth (MLlib).
+"""Frequent itemsets, within any number of groups of baskets at once.
 
-Baskets are ``(items array<string>)`` rows of distinct items; empty baskets
-count in N. ``min_support`` is turned into the least count ``c`` with
-``c / N >= min_support`` evaluated in doubles, so the threshold is inclusive
-exactly as stated (MLlib alone would round ``0.07 * 100`` up to 8).
+Baskets are ``(items array<string>)`` rows of distinct items; empty baskets count in N.
+An itemset is frequent if ``freq / N >= min_support`` in doubles, N being its group's baskets.
 
-Single items are counted with a plain aggregation. FP-growth then runs only
-on baskets holding two or more frequent items, reduced to those items: most
-baskets hold one to four lines, so this removes most of its input without
-changing any itemset of two or more items.
-
-Grouped mining (per shop, per month) tags every item with its group so that
-one FP-growth run mines many groups at once; groups are run in bands of
-similar size so that no group is mined at less than half its own threshold.
+Equal baskets are counted once, with their number as weight, and each group is cut into
+blocks of a bounded number of different baskets. An itemset that is frequent in its group
+reaches an even share of the least count in one block at least. So every block first lists the
+itemsets that reach this share, and where a group has several blocks, all of them then count
+what any of them listed. Neither pass needs a task that sees a whole group. A basket that
+occurs very often is spread over several blocks, or its block would list all its parts.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Iterator
 
-from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import Column, DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from basketlens.operators.joins import broadcast_if_small
 from basketlens.sources.workspace import shared_dir
 
-# Frequent items are shipped to every task as one array when there are at
-# most this many; beyond it the baskets are reduced by a join instead.
-MAX_SHIPPED_ITEMS = 50_000
+#: Different baskets that one task holds.
+BLOCK_BASKETS = 1 << 18
 
-# A basket of more frequent items than this has over a billion subsets.
+#: A basket of more frequent items than this has over a billion subsets.
 LISTABLE_ITEMS = 30
 
-# Separates a group tag from an item text; tags are numbers or dates, so the
-# first occurrence always ends the tag whatever the item text holds.
-TAG_SEP = "\u0000"
-
-ITEMSETS_SCHEMA = T.StructType(
-    [
-        T.StructField("items", T.ArrayType(T.StringType())),
-        T.StructField("freq", T.LongType()),
-        T.StructField("support", T.DoubleType()),
-    ]
-)
+#: Itemsets that one block may list; more of them mean that the threshold is too low to be of use.
+MAX_LISTED = 1 << 22
 
 
 def min_count(n: int, min_support: float) -> int:
@@ -56,98 +44,130 @@ def min_count(n: int, min_support: float) -> int:
     return c
 
 
-def _empty(spark: SparkSession, schema: T.StructType) -> DataFrame:
-    return spark.createDataFrame([], schema)
+class Block:
+    """Some baskets as pairs of item code and basket number, ordered by code."""
+
+    def __init__(self, table: pa.Table):
+        codes, names, weights = (table.column(c).to_numpy() for c in ("code", "basket", "weight"))
+        order = np.argsort(codes, kind="stable")
+        _, first, rows = np.unique(names, return_index=True, return_inverse=True)
+        self.codes, self.rows, self.weights = codes[order], rows[order], weights[first]
+        self.chosen = np.zeros(len(first), bool)
+
+    def longest(self, least: int) -> int:
+        """Items of the longest basket that occurs ``least`` times: all its subsets are frequent."""
+        often = np.bincount(self.rows)[self.weights >= least]
+        return int(often.max(initial=0))
+
+    def itemsets(self, wanted: Callable[[tuple, int], bool]) -> Iterator[tuple[tuple, int]]:
+        """Itemsets of two or more codes and their counts; only wanted ones are extended."""
+        yield from self._extend((), self.codes, self.rows, wanted)
+
+    def _extend(self, prefix: tuple, codes: np.ndarray, rows: np.ndarray, wanted) -> Iterator[tuple[tuple, int]]:
+        found, starts = np.unique(codes, return_index=True)
+        counts = np.add.reduceat(self.weights[rows], starts)
+        ends = np.append(starts[1:], len(codes))
+        for code, start, end, count in zip(found.tolist(), starts.tolist(), ends.tolist(), counts.tolist()):
+            longer = (*prefix, code)
+            if not wanted(longer, count):
+                continue
+            if prefix:
+                yield longer, count
+            holders = rows[start:end]
+            self.chosen[holders] = True
+            rest = end + np.flatnonzero(self.chosen[rows[end:]])
+            self.chosen[holders] = False
+            if len(rest):
+                yield from self._extend(longer, codes[rest], rows[rest], wanted)
+
+
+def _table(key: pa.Scalar, found: list[tuple[tuple, int]]) -> pa.Table:
+    sets, counts = [s for s, _ in found], [c for _, c in found]
+    return pa.table(
+        {"grp": pa.array([key.as_py()] * len(found), key.type), "codes": pa.array(sets, pa.list_(pa.int32())), "freq": pa.array(counts, pa.int64())}
+    )
 
 
-def _shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+def _list_block(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
+    """Itemsets of one block that reach its share of the least count."""
+    least = table.column("share")[0].as_py()
+    block = Block(table)
+    size, found = block.longest(least), []
+    if size <= LISTABLE_ITEMS:
+        for one in block.itemsets(lambda _, count: count >= least):
+            found.append(one)
+            if len(found) > MAX_LISTED:
+                break
+    if size > LISTABLE_ITEMS or len(found) > MAX_LISTED:
+        many = f"all 2^{size} subsets of one basket" if size > LISTABLE_ITEMS else f"over {MAX_LISTED} itemsets"
+        raise ValueError(f"at a minimum count of {least}, {many} are frequent; raise min_support")
+    return _table(key[0], found)
 
 
-def mine_counts(baskets: DataFrame, min_count_: int, items: str = "items") -> DataFrame:
-    """All itemsets held by at least ``min_count_`` baskets: ``items`` (sorted), ``freq``."""
-    spark = baskets.sparkSession
-    sets = baskets.select(F.col(items).alias("items"))
-    singles = (
-        sets.select(F.explode("items").alias("item"))
-        .groupBy("item")
-        .agg(F.count(F.lit(1)).alias("freq"))
-        .filter(F.col("freq") >= min_count_)
-        .persist()
-    )
-    # Frequent items number at most (distinct items per basket, summed) / c;
-    # they are counted first and collected only up to MAX_SHIPPED_ITEMS.
-    n_frequent = singles.count()
-    single_sets = singles.select(F.array("item").alias("items"), F.col("freq").cast("long"))
-    if n_frequent < 2:
-        return single_sets
-    if n_frequent <= MAX_SHIPPED_ITEMS:
-        # Few enough to ship as literals: Spark turns the membership test into
-        # a hash set built once per task (InSet), so each item costs O(1).
-        frequent = [r["item"] for r in singles.select("item").collect()]
-        reduced = sets.select(F.filter("items", lambda x: x.isin(frequent)).alias("items"))
-    else:
-        keyed = sets.withColumn("basket", F.monotonically_increasing_id())
-        reduced = (
-            keyed.select("basket", F.explode("items").alias("item"))
-            .join(singles.select("item"), "item", "left_semi")
-            .groupBy("basket")
-            .agg(F.collect_list("item").alias("items"))
-        )
-    multi_input = reduced.filter(F.size("items") >= 2).persist()
-    m = multi_input.count()
-    if m < min_count_:
-        multi_input.unpersist()
-        return single_sets
-    if (size := unlistable(multi_input, min_count_)) is not None:
-        multi_input.unpersist()
-        raise ValueError(
-            f"at a minimum count of {min_count_}, all 2^{size} subsets of one basket are frequent; raise min_support"
-        )
-    model = FPGrowth(
-        itemsCol="items",
-        minSupport=(min_count_ - 0.5) / m,
-        minConfidence=1.0,
-        numPartitions=_shuffle_partitions(spark),
-    ).fit(multi_input)
-    multi = model.freqItemsets.filter(F.size("items") >= 2).select(
-        F.array_sort("items").alias("items"), F.col("freq").cast("long")
-    )
-    # MLlib's itemsets are a lazy RDD lineage that would re-run the whole
-    # mining on every use; a reliable checkpoint stores them once.
-    found = _materialize(single_sets.unionByName(multi))
-    multi_input.unpersist()
-    singles.unpersist()
-    return found
+def _count_block(key: tuple[pa.Scalar, ...], table: pa.Table, listed: pa.Table) -> pa.Table:
+    """Counts within one block of all itemsets that any block of the group listed."""
+    if not (table.num_rows and listed.num_rows):
+        return _table(key[0], [])
+    # With an itemset, a block lists all its parts, so every listed itemset is reached from its first code.
+    sets = {tuple(s) for s in listed.column("codes").to_pylist()}
+    return _table(key[0], list(Block(table).itemsets(lambda s, _: len(s) == 1 or s in sets)))
 
 
-def unlistable(baskets: DataFrame, min_count_: int) -> int | None:
-    """Items of a basket whose subsets are all frequent and too many to list, if there is one.
+def grouped_itemsets(baskets: DataFrame, group: str, min_support: float = 0.01, items: str = "items") -> DataFrame:
+    """Frequent itemsets within each value of ``group``: ``group, items, freq, n_baskets, support``.
 
-    That is proven where ``min_count_`` baskets hold exactly the same items, more than
-    ``LISTABLE_ITEMS`` of them; at a minimum count of 1, any such basket will do.
+    Items are sorted. Rows with a null group take no part. Raises an error if a basket of over
+    30 items, or a block of baskets, has too many frequent itemsets to list.
     """
-    same = baskets.filter(F.size("items") > LISTABLE_ITEMS).groupBy(F.array_sort("items").alias("items")).count()
-    return same.filter(F.col("count") >= min_count_).agg(F.max(F.size("items"))).first()[0]
-
-
-def _materialize(df: DataFrame) -> DataFrame:
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = baskets.sparkSession
+    shared_dir(spark)
+    kind = baskets.schema[group].dataType.simpleString()
+    sets = baskets.where(F.col(group).isNotNull()).groupBy(F.col(group).alias("grp"), F.col(items).alias("items"))
+    sets = sets.agg(F.count("*").alias("weight")).persist()
+    sizes = sets.groupBy("grp").agg(F.sum("weight").alias("n"), F.count("*").alias("different"))
+    singles = sets.select("grp", F.explode("items").alias("item"), "weight").groupBy("grp", "item").agg(F.sum("weight").alias("freq"))
+    singles = singles.join(sizes, "grp").where(F.col("freq") / F.col("n") >= min_support)
+    # A group has at most (items of a basket, on average) / min_support frequent items.
+    groups = singles.groupBy("grp", "n", "different").agg(F.array_sort(F.collect_list(F.struct("item", "freq"))).alias("frequent")).persist()
+
+    # The least count is the first of three neighbours that reaches the threshold in doubles.
+    guess = F.ceil(F.col("n") * F.lit(float(min_support)))
+    least = F.greatest(F.lit(1), *(F.when((guess + i - 1) / F.col("n") < min_support, guess + i) for i in (-1, 0, 1)))
+    blocks = F.ceil(F.col("different") / BLOCK_BASKETS)
+    codes = groups.select("grp", blocks.alias("blocks"), F.ceil(least / blocks).alias("share"), F.posexplode("frequent.item").alias("code", "item"))
+    pairs = sets.where(F.size("items") > 1).select("grp", "weight", F.xxhash64("items").alias("basket"), F.explode("items").alias("item"))
+    pieces = F.least("blocks", F.ceil(8 * F.col("weight") / F.col("share")))
+    pairs = pairs.join(broadcast_if_small(codes), ["grp", "item"]).withColumn("pieces", pieces)
+    pairs = pairs.withColumn("piece", F.explode(F.sequence(F.lit(0).cast("long"), F.col("pieces") - 1))).select(
+        "grp", F.pmod(F.pmod("basket", "blocks") + F.col("piece"), "blocks").alias("block"), "basket", "code", "share",
+        F.expr("weight div pieces + int(piece < weight % pieces)").alias("weight"),
+    )
+    result = f"grp {kind}, codes array<int>, freq long"
+    found = pairs.groupBy("grp", "block").applyInArrow(_list_block, result)
+    if (groups.agg(F.max("different")).first()[0] or 0) > BLOCK_BASKETS:
+        listed = found.select("grp", "codes").distinct().join(groups.select("grp", blocks.alias("blocks")), "grp")
+        listed = listed.select("grp", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block"), "codes")
+        counted = pairs.groupBy("grp", "block").cogroup(listed.groupBy("grp", "block")).applyInArrow(_count_block, result)
+        found = counted.groupBy("grp", "codes").agg(F.sum("freq").alias("freq"))
+    named = found.join(broadcast_if_small(groups), "grp").where(F.col("freq") / F.col("n") >= min_support)
+    named = named.select("grp", F.transform("codes", lambda c: F.get("frequent.item", c)).alias("items"), "freq", "n")
+    single = groups.select("grp", "n", F.explode("frequent").alias("f")).select("grp", F.array("f.item").alias("items"), "f.freq", "n")
+    # Rules read the itemsets several times; they are stored once.
+    done = single.unionByName(named).select(
+        F.col("grp").alias(group), "items", "freq", F.col("n").alias("n_baskets"), (F.col("freq") / F.col("n")).alias("support")
+    ).checkpoint(eager=True)
+    groups.unpersist()
+    sets.unpersist()
+    return done
 
 
 def frequent_itemsets(baskets: DataFrame, min_support: float = 0.01, items: str = "items") -> tuple[DataFrame, int]:
     """Frequent itemsets and N: ``(items, freq, support)`` rows with ``support >= min_support``."""
-    spark = baskets.sparkSession
-    # Mining reads the baskets several times; they are built once.
-    baskets = baskets.select(F.col(items).alias("items")).persist()
+    baskets = baskets.select(F.lit(0).alias("all"), F.col(items).alias("items")).persist()
     n = baskets.count()
-    if n == 0:
-        baskets.unpersist()
-        return _empty(spark, ITEMSETS_SCHEMA), 0
-    found = mine_counts(baskets, min_count(n, min_support))
+    found = grouped_itemsets(baskets, "all", min_support).select("items", "freq", "support")
     baskets.unpersist()
-    return found.withColumn("support", F.col("freq") / F.lit(float(n))), n
+    return found, n
 
 
 def sample_size(eps: float, failure: float = 1e-6) -> int:
@@ -155,79 +175,15 @@ def sample_size(eps: float, failure: float = 1e-6) -> int:
     return math.ceil(math.log(2.0 / failure) / (2.0 * eps * eps))
 
 
-def sampled_frequent_itemsets(
-    baskets: DataFrame, min_support: float = 0.01, eps: float = 0.002, seed: int = 42, items: str = "items"
-) -> DataFrame:
-    """Itemsets whose support, estimated from a Bernoulli sample of baskets, reaches ``min_support``.
-
-    The sample is sized so that each estimate is within ``eps`` of the exact
-    support with probability ``1 - 1e-6``; when the data has fewer baskets
-    than that, every basket is used and the estimates are exact.
-    """
-    n = baskets.count()
-    need = sample_size(eps)
-    fraction = 1.0 if n <= need else min(1.0, 1.5 * need / n)
-    sample = baskets if fraction >= 1.0 else baskets.sample(False, fraction, seed)
-    found, _ = frequent_itemsets(sample, min_support, items)
-    return found.select("items", F.col("support").alias("support_estimate"))
-
-
-def _tag(group: Column) -> Column:
-    return F.concat(group.cast("string"), F.lit(TAG_SEP))
-
-
-def untag(items: Column) -> Column:
-    """Drop the group tag from every item of an array."""
-    return F.transform(items, lambda x: F.substring(x, F.instr(x, F.lit(TAG_SEP)) + 1, 1 << 30))
-
-
-def tag_of(items: Column) -> Column:
-    return F.substring_index(F.element_at(items, 1), TAG_SEP, 1)
+def sampled_lines(lines: DataFrame, eps: float = 0.002, seed: int = 42, key: str = "txn_id") -> DataFrame:
+    """All lines of a random share of the transactions, enough to tell any support within ``eps``.
 
-
-def grouped_itemsets(baskets: DataFrame, group: str, min_support: float = 0.01, items: str = "items") -> DataFrame:
-    """Frequent itemsets mined separately within each value of ``group``.
-
-    Returns ``group, items, freq, n_baskets, support`` with support over the
-    group's own basket count. Items keep their group tag (see ``untag``) so
-    that rules can be split from them without a group column in every join.
+    Each estimate is that close with probability ``1 - 1e-6``. Whole transactions are chosen by a
+    hash of their id, before lines are grouped. Tables with fewer transactions are kept whole.
     """
-    spark = baskets.sparkSession
-    baskets = baskets.select(group, items).persist()
-    sizes = baskets.groupBy(group).agg(F.count(F.lit(1)).alias("n_baskets")).collect()
-    if not sizes:
-        schema = T.StructType(
-            [baskets.schema[group], T.StructField("items", T.ArrayType(T.StringType())),
-             T.StructField("freq", T.LongType()), T.StructField("n_baskets", T.LongType()),
-             T.StructField("support", T.DoubleType())]
-        )
-        return _empty(spark, schema)
-    rows = []
-    for r in sizes:
-        c = min_count(r["n_baskets"], min_support)
-        rows.append((r[group], int(r["n_baskets"]), c, int(math.floor(math.log2(c)))))
-    groups = spark.createDataFrame(
-        rows,
-        T.StructType(
-            [baskets.schema[group], T.StructField("n_baskets", T.LongType()),
-             T.StructField("min_count", T.LongType()), T.StructField("band", T.IntegerType())]
-        ),
-    ).withColumn("tag", F.col(group).cast("string"))
-    # One row per group (shops, months): a small, fixed-size side.
-    groups = F.broadcast(groups)
-    tagged = baskets.join(groups, group).select(
-        "band", F.transform(F.col(items), lambda x: F.concat(_tag(F.col(group)), x)).alias("items")
-    )
-    out = None
-    for band in sorted({r[3] for r in rows}):
-        floor_count = min(r[2] for r in rows if r[3] == band)
-        found = mine_counts(tagged.filter(F.col("band") == band).select("items"), floor_count)
-        out = found if out is None else out.unionByName(found)
-    found = _materialize(
-        out.withColumn("tag", tag_of(F.col("items")))
-        .join(groups, "tag")
-        .filter(F.col("freq") >= F.col("min_count"))
-        .select(group, "items", "freq", "n_baskets", (F.col("freq") / F.col("n_baskets")).alias("support"))
-    )
-    baskets.unpersist()
-    return found
+    named = lines.where(F.col(key).isNotNull())
+    n = named.agg(F.approx_count_distinct(key, 0.01)).first()[0]
+    share = 1.5 * sample_size(eps) / max(n, 1)
+    if share >= 1:
+        return named
+    return named.where(F.pmod(F.xxhash64(F.lit(seed), key), F.lit(1 << 30)) < int(share * (1 << 30)))

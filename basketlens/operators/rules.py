@@ -44,12 +44,11 @@ def association_rules(
     """Rules ``A -> C`` with ``confidence >= min_confidence`` from ``(items, freq)`` itemsets.
 
     ``n_baskets`` is N, a number or a column of the itemsets (grouped
-    mining). ``keys`` are extra columns that identify a group of itemsets;
-    items of different groups must already differ (see ``itemsets.untag``).
+    mining). ``keys`` are extra columns that identify a group of itemsets.
     """
     n_col = F.lit(int(n_baskets)).cast("long") if isinstance(n_baskets, int) else n_baskets
     base = itemsets.select(*keys, "items", "freq", n_col.alias("n_baskets"))
-    lookup = base.select(F.col("items").alias("side"), F.col("freq").alias("side_freq"))
+    lookup = base.select(*keys, F.col("items").alias("side"), F.col("freq").alias("side_freq"))
     multi = base.filter(F.size("items") >= 2)
     masks = F.expr("sequence(1L, (1L << size(items)) - 2)")
     splits = multi.select(*keys, "items", "freq", "n_baskets", F.explode(masks).alias("mask"))
@@ -59,10 +58,10 @@ def association_rules(
         F.expr("filter(items, (x, i) -> ((mask >> i) & 1) = 0)").alias("consequent"),
     )
     with_a = splits.join(
-        lookup.withColumnRenamed("side", "antecedent").withColumnRenamed("side_freq", "freq_a"), "antecedent"
+        lookup.withColumnRenamed("side", "antecedent").withColumnRenamed("side_freq", "freq_a"), [*keys, "antecedent"]
     ).filter(F.col("freq") / F.col("freq_a") >= F.lit(min_confidence))
     with_c = with_a.join(
-        lookup.withColumnRenamed("side", "consequent").withColumnRenamed("side_freq", "freq_c"), "consequent"
+        lookup.withColumnRenamed("side", "consequent").withColumnRenamed("side_freq", "freq_c"), [*keys, "consequent"]
     )
     n = F.col("n_baskets").cast("double")
     return with_c.select(

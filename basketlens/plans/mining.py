@@ -48,7 +48,9 @@ def frequent_itemsets(spark: SparkSession, tables_dir: str, min_support: float =
 def sampled_frequent_itemsets(
     spark: SparkSession, tables_dir: str, min_support: float = 0.01, eps: float = 0.002
 ) -> DataFrame:
-    return I.sampled_frequent_itemsets(B.basket_sets(lines(spark, tables_dir)), min_support, eps)
+    """Itemsets and their support in a random sample of baskets, each within ``eps`` of the exact support."""
+    found, _ = itemsets_of(I.sampled_lines(lines(spark, tables_dir), eps), min_support)
+    return found.select("items", F.col("support").alias("support_estimate"))
 
 
 def association_rules(
@@ -169,13 +171,7 @@ def category_rules(spark: SparkSession, tables_dir: str, min_support: float = 0.
 def grouped_rules(sets: DataFrame, group: str, min_support: float, min_confidence: float) -> DataFrame:
     """Rules mined separately within each ``group`` of ``group, items`` baskets."""
     found = I.grouped_itemsets(sets, group, min_support)
-    rules = M.association_rules(found, F.col("n_baskets"), min_confidence, keys=(group,))
-    return rules.select(
-        group,
-        I.untag(F.col("antecedent")).alias("antecedent"),
-        I.untag(F.col("consequent")).alias("consequent"),
-        *RULE_COLUMNS[2:],
-    )
+    return M.association_rules(found, F.col("n_baskets"), min_confidence, keys=(group,)).select(group, *RULE_COLUMNS)
 
 
 def shop_association_rules(spark: SparkSession, tables_dir: str, min_support: float = 0.01, min_confidence: float = 0.2) -> DataFrame:

@@ -5,15 +5,18 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
+from basketlens.operators import itemsets
 from basketlens.operators.ingest import with_reason
-from basketlens.operators.itemsets import mine_counts
+from basketlens.operators.itemsets import frequent_itemsets
 from basketlens.operators.pairs import pair_rules
 from basketlens.operators.quality import date_range, numeric_outliers
 from basketlens.operators.segments import Z_FEATURES, kmeans_segments, purchase_rates
 from basketlens.plans import mining
 from basketlens.sources.exports import csv_ready, epoch_millis, json_ready
+from tests import brute
 
 
 @pytest.fixture()
@@ -77,7 +80,18 @@ def test_no_break_space_is_a_missing_item(spark):
 def test_long_baskets_that_share_few_items_are_mined(spark):
     shared = [f"s{i:02}" for i in range(5)]
     baskets = spark.createDataFrame([([*shared, *(f"{b}-{i}" for i in range(40))],) for b in range(3)], "items array<string>")
-    assert mine_counts(baskets, 3).count() == 2**5 - 1
-    with pytest.raises(ValueError, match="subsets"):
+    assert frequent_itemsets(baskets, 1.0)[0].count() == 2**5 - 1
+    with pytest.raises(PythonException, match="subsets"):
         same = baskets.limit(1).withColumn("copy", F.explode(F.array(F.lit(1), F.lit(2)))).select("items")
-        mine_counts(same, 2)
+        frequent_itemsets(same, 1.0)
+
+
+def test_a_group_of_many_blocks_has_the_same_itemsets(spark, monkeypatch):
+    # Made-up baskets: half of them equal, the others with two of 12 items besides "a" and "b".
+    other = [(["a", "b", f"i{i % 12:02}", f"j{i % 7}"],) for i in range(300)]
+    baskets = spark.createDataFrame(other + [(["a", "c", "d"],)] * 300, "items array<string>")
+    want = brute.frequent([frozenset(r["items"]) for r in baskets.collect()], 0.02)
+    monkeypatch.setattr(itemsets, "BLOCK_BASKETS", 10)
+    found, n = frequent_itemsets(baskets, 0.02)
+    assert n == 600 and found.count() == len(want)
+    assert {frozenset(r["items"]): r["freq"] for r in found.collect()} == want

@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from basketlens.operators.baskets import basket_sets
-from basketlens.operators.itemsets import frequent_itemsets, grouped_itemsets, untag
+from basketlens.operators.itemsets import frequent_itemsets, grouped_itemsets
 from basketlens.operators.rules import association_rules
 from basketlens.plans.mining import grouped_rules
 from tests import brute
@@ -54,14 +54,14 @@ def test_rules_equal_brute_force(spark, baskets, support, confidence):
 @settings(max_examples=4, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(small=baskets_strategy, large=st.lists(st.lists(st.sampled_from(ITEMS), min_size=1, max_size=4), min_size=60, max_size=120))
 def test_grouped_mining_uses_each_groups_own_threshold(spark, small, large):
-    # Two invented shops of very different sizes land in different size bands.
+    # Two invented shops of very different sizes have different least counts.
     baskets = small + large
     lines = _lines(spark, baskets, group_of=lambda t: 1 if t < len(small) else 2)
     sets = lines.filter(F.col("txn_id").isNotNull()).groupBy("shop_id", "txn_id").agg(
         F.array_sort(F.collect_set("item")).alias("items")
     ).select("shop_id", "items")
     got = {}
-    for r in grouped_itemsets(sets, "shop_id", 0.1).select("shop_id", untag(F.col("items")).alias("items"), "freq").collect():
+    for r in grouped_itemsets(sets, "shop_id", 0.1).collect():
         got[(r["shop_id"], frozenset(r["items"]))] = r["freq"]
     want = {}
     for shop, part in ((1, small), (2, large)):
