@@ -233,6 +233,13 @@ def _similar(pairs: DataFrame, sets: DataFrame, order: Order, percent: int) -> D
     return pairs
 
 
+def _joined(links: DataFrame, before: DataFrame | None) -> DataFrame:
+    """(node, component) after more links: the components so far stand for all earlier ones."""
+    if before is not None:
+        links = links.union(before.select("node", "component"))
+    return stored(connected_components(links), "ngram_components")
+
+
 def similar_documents(
     docs: DataFrame, size: int = 4, percent: int = 85, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -277,7 +284,7 @@ def similar_documents(
         order = Order(known | new)
 
     # A set meets one other per n-gram and round, drawn at random. Sets of one component need not meet again.
-    links = joined = None
+    joined = None
     for i in range(CENTRES):
         met = shared.select(F.struct("row", "n", "pos").alias("a"), F.col(f"centre{i}").alias("b")).where((F.col("a.row") != F.col("b.row")) & _sizes_fit(percent))
         near = _pairs(met)
@@ -289,8 +296,7 @@ def similar_documents(
         near = near.alias("p").join(sketch.alias("a"), F.col("p.a") == F.col("a.row")).join(sketch.alias("b"), F.col("p.b") == F.col("b.row"))
         found = _similar(near.where(_sketches_fit(F.col("na"), F.col("nb"), percent)).select("p.*"), some, order, percent)
         if joined is None or not found.isEmpty():
-            links = found if links is None else links.union(found)
-            joined = stored(connected_components(links), "ngram_components")
+            joined = _joined(found, joined)
 
     # Sets of different components: at least one of the two lies outside the first centre's component.
     main = joined.select(F.col("node").alias("middle"), F.col("component").alias("main"))
@@ -303,7 +309,7 @@ def similar_documents(
     met = lists.alias("a").join(lists.where("component != main").alias("b"), (F.col("a.gram") == F.col("b.gram")) & fits)
     rest = _similar(_pairs(met), some, order, percent)
     if not rest.isEmpty():
-        joined = stored(connected_components(links.union(rest)), "ngram_components")
+        joined = _joined(rest, joined)
 
     classes = single.join(joined.withColumnRenamed("node", "row"), "row", "left").select(
         "node", "first_id", F.coalesce("component", "row").alias("component")
