@@ -95,11 +95,32 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, id_col: str, te
     return docs.select(F.col(id_col), F.explode(pieces(F.col(text_col))).alias("p")).select(id_col, "p.*")
 
 
+def best_fit(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
+    """(bin, offset) of each length, longest first, each in the fullest bin that has room for it."""
+    open_bins: list[list[int]] = [[] for _ in range(capacity + 1)]  # by fill level
+    count = np.zeros(capacity + 1, np.int64)
+    bins, offsets, made = np.zeros(len(lengths), np.int64), np.zeros(len(lengths), np.int64), 0
+    for i in np.argsort(-lengths, kind="stable").tolist():
+        size = int(lengths[i])
+        levels = np.flatnonzero(count[: capacity - size + 1])
+        level = int(levels[-1]) if len(levels) else 0
+        if level:
+            b = open_bins[level].pop()
+            count[level] -= 1
+        else:
+            b, made = made, made + 1
+        bins[i], offsets[i] = b, level
+        open_bins[level + size].append(b)
+        count[level + size] += 1
+    return bins, offsets
+
+
 def pack_lengths(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
     """(bin, offset) of each length, by the sum-of-squares rule, longest first.
 
     Each piece goes where the sum of the squared numbers of open bins per fill level
-    becomes smallest; full bins don't count. Ties go to the fullest bin.
+    becomes smallest; full bins don't count. Ties go to the fullest bin. What this leaves in
+    bins that are not full is then packed once more by best fit, if that saves a bin.
     """
     count = np.zeros(capacity + 1, np.int64)  # open bins by fill level
     open_bins: list[list[int]] = [[] for _ in range(capacity + 1)]
@@ -127,6 +148,11 @@ def pack_lengths(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.nda
         if level + size < capacity:
             open_bins[level + size].append(b)
             count[level + size] += 1
+    loose = np.flatnonzero(np.bincount(bins, lengths)[bins] < capacity)
+    left = np.unique(bins[loose])
+    again, places = best_fit(lengths[loose], capacity)
+    if again.max(initial=-1) + 1 < len(left):
+        bins[loose], offsets[loose] = left[again], places
     return bins, offsets
 
 

@@ -135,7 +135,8 @@ def judge(
     every language's reference, taken from all documents of that language; the smallest
     Jensen-Shannon distance counts. That of characters is only judged from
     ``min_characters`` characters on. That of words has a limit which is higher for short
-    texts, by what chance adds; a longer text without any common word is over it. kept: not
+    texts, by what chance adds; a longer text without any common word is over it. Texts in a
+    language without listed words are only judged on characters. kept: not
     base_failed, and no judged distance over its limit. Null texts count as empty and fail;
     without any reference, no distance is judged. Every row is judged by itself, repeated or not. ``verdict_col`` must be new.
 
@@ -154,7 +155,8 @@ def judge(
     at = lambda n: F.col(prefix + n)
     failed = (at("n_words") < 20) | (100 * at("n_repeat_words") > 30 * at("n_words"))
     odd = (at("word_chars") >= min_characters) & (at("characters_distance") > max_character_distance)
-    odd = odd | (at("words_distance") ** 2 > max_word_distance**2 + CHANCE / F.greatest(at("n_words"), F.lit(1)))
+    unlisted = F.col(lang_col).isNotNull() & ~F.col(lang_col).isin(*COMMON_WORDS)
+    odd = odd | (~unlisted & (at("words_distance") ** 2 > max_word_distance**2 + CHANCE / F.greatest(at("n_words"), F.lit(1))))
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "characters_distance", "words_distance")
     verdict = F.struct(*(at(c).alias(c) for c in counts), failed.alias("base_failed"), (~failed & ~odd).alias("kept"))
     # A filter on a generated column stays above it; on a plain one, it would compute the distances anew for each limit.

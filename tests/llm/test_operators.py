@@ -252,9 +252,10 @@ def test_texts_without_common_words_diverge(spark):
     prose = lambda n: " ".join(draw.choice(common) if draw.random() < 0.2 else draw.choice(rare) for _ in range(n))
     made_up = [(i, prose(draw.choice([50, 200, 300])), "en") for i in range(300)]
     made_up += [(1000 + n, " ".join(draw.choices(rare, k=n)), "en") for n in (40, 60, 500)]  # 40 words have under 250 characters
+    made_up += [(2000, " ".join(draw.choices(rare, k=60)), "it")]  # no words are listed for this language
     rows = quality_rules.judge(spark.createDataFrame(made_up, "doc_id long, text string, lang string")).collect()
     kept = {r["doc_id"]: r["quality"]["kept"] for r in rows}
-    assert not any(kept[1000 + n] for n in (40, 60, 500))
+    assert not any(kept[1000 + n] for n in (40, 60, 500)) and kept[2000]
     assert sum(kept[i] for i in range(300)) >= 297  # texts without a fault stay, short ones too
 
 
@@ -351,3 +352,16 @@ def test_context_tells_less_frequent_words_apart(spark):
     rows += [(i, f"{probe} {lamp}") for i, lamp in zip(held, lamps)]
     scores = {r["doc_id"]: r["score"] for r in language_model.score_texts(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert scores[held[0]] > scores[held[1]] + 0.01
+
+
+def test_packing_needs_hardly_more_sequences_than_the_tokens_fill():
+    draw = np.random.default_rng(4)
+    lengths = np.minimum(np.exp(draw.normal(6.3, 0.9, 6000)).astype(np.int64) + 1, 2048)
+    bins, offsets = packing.pack_lengths(lengths, 2048)
+    ends = {}
+    for b, start, size in sorted(zip(bins.tolist(), offsets.tolist(), lengths.tolist())):
+        assert start == ends.get(b, 0)  # no gaps and no overlaps
+        ends[b] = start + size
+    assert max(ends.values()) <= 2048
+    assert len(ends) <= 1.002 * lengths.sum() / 2048
+    assert [len(x) for x in packing.pack_lengths(lengths[:0], 2048)] == [0, 0]
