@@ -7,7 +7,7 @@ sink, so a job may be stopped at any point and started again with the same
 checkpoint without losing or double counting a line. Late lines are never
 dropped: no watermark is set, because a line may land weeks after its sale
 and must still count on its sale date; the state holds one row per key
-(date, shop and date, item, distinct line or transaction).
+(date, shop and date, or item).
 """
 
 from __future__ import annotations
@@ -22,15 +22,17 @@ from basketlens.operators.ingest import CLEAN_COLUMNS, with_reason
 from basketlens.operators.quality import null_cells
 from basketlens.sources.lines import sale_lines
 from basketlens.sources.tables import LINE_COLUMNS, LINES_SCHEMA
-from basketlens.streaming.tables import write_batch
+from basketlens.streaming.tables import committed_batches, write_batch, write_unseen
 
 
 #: Till files read per micro-batch: they are small, and every batch writes its own output.
 MAX_FILES = 1000
 
+METRICS_SCHEMA = "lines bigint, missing_values bigint, duplicates bigint, transactions bigint"
+
 
 def line_key() -> list[Column]:
-    """128 bits that stand for a full line in the state, with nulls marked by column."""
+    """128 bits that stand for a full line, with nulls marked by column."""
     cells = [*LINE_COLUMNS, *(F.col(c).isNull() for c in LINE_COLUMNS)]
     return [F.xxhash64(*cells).alias("h1"), F.xxhash64(F.lit(1), *cells).alias("h2")]
 
@@ -95,32 +97,25 @@ def quality_metrics_stream(
 ) -> StreamingQuery:
     """Lines, null cells, duplicate lines and transactions kept current.
 
-    Three branches of one stream meet in one aggregate: every line (with its
-    null cells), the first copy of each distinct full line (known by its hash), and the first
-    line of each transaction id (null counting as one id). Duplicates are
-    lines minus distinct lines.
+    Each batch adds its own counts to the last totals. Duplicates are lines minus distinct
+    lines, known by their hash; hashes and transaction ids (null counting as one id) seen so far
+    are stored beside the totals, under ``out_dir/_seen``, so no task holds them in memory.
     """
-    stream = line_stream(spark, landing_dir, max_files)
-    every = stream.select(F.lit("line").alias("kind"), null_cells(stream, LINE_COLUMNS).alias("nulls"))
-    distinct = stream.select(*line_key()).dropDuplicates().select(F.lit("distinct").alias("kind"), F.lit(0).cast("long").alias("nulls"))
-    txns = stream.select("txn_id").dropDuplicates().select(F.lit("txn").alias("kind"), F.lit(0).cast("long").alias("nulls"))
-    counts = every.unionByName(distinct).unionByName(txns).groupBy("kind").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("nulls").alias("nulls")
-    )
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        one = batch.agg(
-            F.coalesce(F.sum(F.when(F.col("kind") == "line", F.col("n"))), F.lit(0)).cast("long").alias("lines"),
-            F.coalesce(F.sum(F.when(F.col("kind") == "line", F.col("nulls"))), F.lit(0)).cast("long").alias("missing_values"),
-            F.coalesce(F.sum(F.when(F.col("kind") == "distinct", F.col("n"))), F.lit(0)).cast("long").alias("distinct_lines"),
-            F.coalesce(F.sum(F.when(F.col("kind") == "txn", F.col("n"))), F.lit(0)).cast("long").alias("transactions"),
-        )
-        write_batch(
-            one.select("lines", "missing_values", (F.col("lines") - F.col("distinct_lines")).alias("duplicates"), "transactions"),
-            batch_id, out_dir,
-        )
-
-    return _start(counts, "complete", sink, checkpoint_dir, once)
+        done = committed_batches(spark, out_dir)
+        if batch_id in done:
+            return
+        one = batch.agg(F.count("*").alias("lines"), F.coalesce(F.sum(null_cells(batch, LINE_COLUMNS)), F.lit(0)).alias("nulls")).first()
+        distinct = write_unseen(batch.select(*line_key(), "arrived_at"), batch_id, os.path.join(out_dir, "_seen", "lines"), "arrived_at")
+        txns = write_unseen(batch.select("txn_id"), batch_id, os.path.join(out_dir, "_seen", "transactions"), "txn_id")
+        totals = (one["lines"], one["nulls"], one["lines"] - distinct, txns)
+        if earlier := [i for i in done if i < batch_id]:
+            last = spark.read.schema(METRICS_SCHEMA).parquet(done[max(earlier)]).first()
+            totals = tuple(a + b for a, b in zip(totals, last))
+        write_batch(spark.createDataFrame([totals], METRICS_SCHEMA).coalesce(1), batch_id, out_dir)
+
+    return _start(line_stream(spark, landing_dir, max_files), "append", sink, checkpoint_dir, once)
 
 
 def ingest_stream(

@@ -45,6 +45,25 @@ def write_batch(batch: DataFrame, batch_id: int, table_dir: str) -> None:
         batch.write.parquet(f"{table_dir.rstrip('/')}/{BATCH_PREFIX}{batch_id:012d}_{uuid.uuid4().hex}")
 
 
+def write_unseen(keys: DataFrame, batch_id: int, table_dir: str, by: str) -> int:
+    """Store the distinct rows of ``keys`` that no earlier batch holds; returns how many there are.
+
+    Only stored rows within the batch's span of ``by`` can equal one of its rows. Where batches follow
+    each other in ``by``, Parquet statistics skip the files of all others, so history is hardly read.
+    """
+    spark = keys.sparkSession
+    if batch_id not in committed_batches(spark, table_dir):
+        new = keys.withColumn("old", F.lit(False))
+        earlier = [path for i, path in committed_batches(spark, table_dir).items() if i < batch_id]
+        if earlier:
+            kind = keys.schema[by].dataType
+            span = keys.agg(F.min(by).cast("string").alias("low"), F.max(by).cast("string").alias("high")).first()
+            near = F.col(by).isNull() | F.col(by).between(F.lit(span["low"]).cast(kind), F.lit(span["high"]).cast(kind))
+            new = new.unionByName(spark.read.schema(keys.schema).parquet(*earlier).where(near).withColumn("old", F.lit(True)))
+        write_batch(new.groupBy(*keys.columns).agg(F.max("old").alias("old")).where("NOT old").drop("old"), batch_id, table_dir)
+    return spark.read.schema(keys.schema).parquet(committed_batches(spark, table_dir)[batch_id]).count()
+
+
 def read_snapshot(spark: SparkSession, table_dir: str, schema) -> DataFrame:
     """The latest complete batch, where each batch holds the whole table (empty before the first)."""
     batches = committed_batches(spark, table_dir)

@@ -31,6 +31,7 @@ def test_restarted_metrics_count_each_line_once(spark, tmp_path):
         jobs.quality_metrics_stream(spark, landing, out, progress).awaitTermination()
     found = read_snapshot(spark, out, "lines bigint, missing_values bigint, duplicates bigint, transactions bigint")
     assert [tuple(r) for r in found.collect()] == [(6, 7, 2, 3)]
+    assert not os.path.exists(os.path.join(progress, "state"))  # no task keeps every line in memory
 
 
 def test_daily_stats_write_only_what_a_batch_changes(spark, tmp_path):
