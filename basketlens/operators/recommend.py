@@ -50,10 +50,13 @@ def recommend(sets: DataFrame, rules: DataFrame, key: str = "txn_id", k: int = 5
     Returns ``key, rank`` and every rule column. Consequents may repeat and
     may hold items the basket already has.
     """
-    candidates = broadcast_if_small(rules_per_item(rules, k))
-    held = sets.select(key, F.explode("items").alias("item"))
-    matched = held.join(candidates, "item").drop("item")
+    best = rules_per_item(rules, k)
+    # At most k rules per frequent item are left. Baskets handle their places in rule order, not the rules.
+    placed = best.withColumn("place", F.dense_rank().over(Window.orderBy(*rule_order())))
+    places = placed.groupBy("item").agg(F.collect_set("place").alias("places"))
+    held = sets.select(key, F.explode("items").alias("item")).join(broadcast_if_small(places), "item")
     # A rule reached through two held items appears twice; keep it once.
-    unique = matched.dropDuplicates([key, "antecedent", "consequent"])
-    rank = F.row_number().over(Window.partitionBy(key).orderBy(*rule_order()))
-    return unique.withColumn("rank", rank.cast("int")).filter(F.col("rank") <= k)
+    first = F.slice(F.array_sort(F.array_distinct(F.flatten(F.collect_list("places")))), 1, k)
+    ranked = held.groupBy(key).agg(first.alias("places")).select(key, F.posexplode("places").alias("rank", "place"))
+    chosen = broadcast_if_small(placed.drop("item").dropDuplicates(["place"]))
+    return ranked.join(chosen, "place").select(key, *rules.columns, (F.col("rank") + 1).alias("rank"))
