@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 
 from basketlens.functions.stats import standardize
 from basketlens.functions.timestamps import elapsed_micros
-from basketlens.sources.workspace import shared_dir
 
 FEATURES = ["total_items", "unique_items", "purchase_frequency", "avg_basket_size"]
 Z_FEATURES = [f"z_{f}" for f in FEATURES]
@@ -31,22 +30,16 @@ MICROS_PER_DAY = 86_400_000_000.0
 def purchase_features(timed: DataFrame, key: str = "txn_id", bounded: bool | None = None) -> DataFrame:
     """Per non-null key: lines with an item, distinct items, first and last ``ts``.
 
-    A transaction is a bounded group (at most a catering order), so one
-    aggregation collects its distinct items. Other keys, such as a loyalty
-    card that may hold a large share of all lines, use two partial
-    aggregations - per key and item, then per key - so no key ever collects
-    its items and a hot key is combined map-side.
+    Lines are counted per key and item, then per key, so no key ever collects
+    its items. A transaction is a bounded group (at most a catering order), so
+    its lines are brought together once for both counts. Other keys, such as a
+    loyalty card that may hold a large share of all lines, are combined map-side.
     """
     if bounded is None:
         bounded = key == "txn_id"
     keyed = timed.filter(F.col(key).isNotNull())
     if bounded:
-        return keyed.groupBy(key).agg(
-            F.count("item").alias("total_items"),
-            F.size(F.collect_set("item")).cast("long").alias("unique_items"),
-            F.min("ts").alias("first_purchase"),
-            F.max("ts").alias("last_purchase"),
-        )
+        keyed = keyed.repartition(key)
     per_item = keyed.groupBy(key, "item").agg(
         F.count("item").alias("n"), F.min("ts").alias("lo"), F.max("ts").alias("hi")
     )
@@ -93,7 +86,7 @@ def _nearest(centers: list[list[float]]) -> Column:
 
 
 def _means(points: DataFrame, label: str) -> list[tuple[int, list[float]]]:
-    rows = points.groupBy(label).agg(*[F.avg(z).alias(z) for z in Z_FEATURES]).collect()
+    rows = points.groupBy(label).agg(*[(F.sum(F.col(z) * F.col("weight")) / F.sum("weight")).alias(z) for z in Z_FEATURES]).collect()
     return sorted((int(r[label]), [float(r[z]) for z in Z_FEATURES]) for r in rows)
 
 
@@ -107,18 +100,18 @@ def _farthest(points: DataFrame, centers: list[list[float]]) -> list[float] | No
 def kmeans_segments(scaled: DataFrame, k: int = 4, seed: int = 42) -> DataFrame:
     """Adds ``segment`` (0..k-1, by ascending centroid) to rows with all four z-features.
 
-    Rows with a null z-feature get a null segment. Only the k centroids
-    reach the driver.
+    Rows with a null z-feature get a null segment. Equal points count once, with
+    their number as weight. Only the k centroids reach the driver.
     """
     complete = F.lit(True)
     for z in Z_FEATURES:
         complete = complete & F.col(z).isNotNull()
-    points = scaled.filter(complete).persist()
+    points = scaled.filter(complete).groupBy(*Z_FEATURES).agg(F.count("*").cast("double").alias("weight")).persist()
     if points.limit(1).count() == 0:
         points.unpersist()
         return scaled.withColumn("segment", F.lit(None).cast("int"))
     vectors = VectorAssembler(inputCols=Z_FEATURES, outputCol="features").transform(points)
-    model = KMeans(k=k, seed=seed, maxIter=40, tol=1e-6, featuresCol="features").fit(vectors)
+    model = KMeans(k=k, seed=seed, maxIter=40, tol=1e-6, featuresCol="features", weightCol="weight").fit(vectors)
     centers = [list(map(float, c)) for c in model.clusterCenters()]
     # Lloyd steps to an exact fixed point: take the means of the current
     # assignment; stop once assigning to those means moves no point.
@@ -135,17 +128,9 @@ def kmeans_segments(scaled: DataFrame, k: int = 4, seed: int = 42) -> DataFrame:
         centers = means
         if settled:
             break
-    assigned = points.withColumn("segment", _nearest(centers))
-    order = sorted(range(len(centers)), key=lambda i: centers[i])
-    relabel = F.create_map(*[x for new, old in enumerate(order) for x in (F.lit(old), F.lit(new))])
-    labelled = assigned.select(*scaled.columns, relabel[F.col("segment")].cast("int").alias("segment"))
-    rest = scaled.filter(~complete).withColumn("segment", F.lit(None).cast("int"))
-    # Store the assignment once (a reliable checkpoint in the shared folder),
-    # then release the cached points.
-    shared_dir(scaled.sparkSession)
-    result = labelled.unionByName(rest).checkpoint(eager=True)
     points.unpersist()
-    return result
+    order = sorted(range(len(centers)), key=lambda i: centers[i])
+    return scaled.withColumn("segment", F.when(complete, _nearest([centers[i] for i in order])).cast("int"))
 
 
 def segment_profile(segmented: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from basketlens.operators import rules as M
 from basketlens.operators import sales as D
 from basketlens.operators import segments as S
 from basketlens.plans.common import lines, rules_of, timed_lines
-from basketlens.plans.segments import RATE_COLUMNS
+from basketlens.plans.segments import segment
 from basketlens.sources.runs import publish, table_dir
 
 
@@ -63,10 +63,7 @@ def dashboard_refresh(spark: SparkSession, tables_dir: str, out_dir: str | None
     timed = timed_lines(spark, tables_dir)
     rules = rules_of(df, 0.01, 0.2)
     rates = S.purchase_rates(S.purchase_features(timed))
-    segmented = publish(
-        S.kmeans_segments(S.standardize_features(rates, "txn_id", keep=True)).select("txn_id", *RATE_COLUMNS, "segment"),
-        os.path.join(path, "segments"),
-    )
+    segmented = segment(rates, "txn_id", 4, os.path.join(path, "segments"))
     edges, nodes = G.top_rule_graph(rules, 20)
     results = {
         "quality": Q.quality_report(df).select("metric", "value"),

@@ -29,11 +29,12 @@ def standardize_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def segment(rates: DataFrame, key: str, k: int, out_dir: str) -> DataFrame:
     """Scale, cluster and store ``key``, the rate columns and ``segment``."""
-    # The scaled points are cached inside k-means for its iterations; the
-    # features themselves are cheaper to recompute than to cache.
-    scaled = S.standardize_features(rates, key, keep=True)
-    segmented = S.kmeans_segments(scaled, k)
-    return publish(segmented.select(key, *RATE_COLUMNS, "segment"), out_dir)
+    # Scaling, clustering and the final assignment all read the features; the lines are read once.
+    rates = rates.persist()
+    segmented = S.kmeans_segments(S.standardize_features(rates, key, keep=True), k)
+    stored = publish(segmented.select(key, *RATE_COLUMNS, "segment"), out_dir)
+    rates.unpersist()
+    return stored
 
 
 def kmeans_segments(spark: SparkSession, tables_dir: str, k: int = 4, out_dir: str | None = None) -> DataFrame:

@@ -4,8 +4,12 @@ from __future__ import annotations
 
 from basketlens.operators import baskets as B
 from basketlens.operators import recommend as R
+from basketlens.operators.curate import curated_sales, sales_rollup
+from basketlens.operators.ingest import clean_lines, with_reason
+from basketlens.operators.segments import purchase_features
 from basketlens.plans import anomalies, quality
-from basketlens.plans.common import lines, rules_of
+from basketlens.plans.common import catalog, lines, rules_of, timed_lines
+from basketlens.sources.tables import shops_of
 
 
 def plan_of(df) -> str:
@@ -43,3 +47,22 @@ def test_zscores_use_a_scalar_subquery(spark, sf0001):
 def test_top_items_is_a_top_k(spark, sf0001):
     plan = plan_of(B.top_items(lines(spark, sf0001), 20))
     assert "TakeOrderedAndProject" in plan
+
+
+def test_baskets_rank_places_not_whole_rules(spark, sf0001):
+    df = lines(spark, sf0001)
+    rules = rules_of(df)
+    plan = plan_of(R.recommend(R.histories(df, rules), rules, "txn_id", 5))
+    assert "windowspecdefinition(txn_id" not in plan
+
+
+def test_rollup_shuffles_lines_once(spark, sf0001):
+    clean = clean_lines(with_reason(lines(spark, sf0001)))
+    plan = plan_of(sales_rollup(curated_sales(clean, catalog(spark, sf0001), shops_of(spark, sf0001))))
+    assert plan.count("Exchange hashpartitioning(txn_id") == 1
+    assert "Expand" not in plan
+
+
+def test_features_of_transactions_collect_no_items(spark, sf0001):
+    plan = plan_of(purchase_features(timed_lines(spark, sf0001)))
+    assert "collect_set" not in plan and plan.count("Exchange hashpartitioning(txn_id") == 1
