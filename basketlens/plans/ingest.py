@@ -57,9 +57,12 @@ def export_csv(spark: SparkSession, tables_dir: str, out_dir: str | None = None)
 
 
 def export_json(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write all lines as JSON Lines (nulls kept, epoch-ms times); return them read back."""
+    """Write all lines as JSON Lines (nulls kept, epoch-ms times); return them read back.
+
+    Files are gzipped: every row repeats the column names, so plain text takes several times the space.
+    """
     path = out_dir or new_run_dir(spark, "export_json")
-    write_json(lines(spark, tables_dir), path)
+    write_json(lines(spark, tables_dir), path, "gzip")
     schema = T.StructType(
         [f for f in LINES_SCHEMA.fields if f.name != "arrived_at"]
         + [T.StructField("arrived_at_ms", T.LongType())]

@@ -6,6 +6,9 @@ nulls (empty fields), and timestamps are written as ``yyyy-MM-dd HH:mm:ss``
 with a fraction only when it is not zero. Array columns are joined by
 ``', '`` in CSV. JSON keeps null fields and writes timestamps as epoch
 milliseconds. Every export needs a folder of its own; nothing is replaced.
+
+A CSV file with line breaks in its fields, or a compressed one, is always read by one task. So
+files hold a bounded number of rows.
 """
 
 from __future__ import annotations
@@ -20,6 +23,9 @@ from basketlens.functions.timestamps import elapsed_micros
 
 FORMATS = ("csv", "json", "parquet")
 
+#: Most rows of one file of a CSV or compressed export.
+FILE_ROWS = 1_000_000
+
 CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -52,7 +58,7 @@ def csv_ready(df: DataFrame) -> DataFrame:
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    csv_ready(df).write.options(**CSV_OPTIONS).csv(path)
+    csv_ready(df).write.options(**CSV_OPTIONS, maxRecordsPerFile=FILE_ROWS).csv(path)
 
 
 # When reading, an unquoted empty field is the only null: the parser reports
@@ -82,8 +88,8 @@ def json_ready(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
-def write_json(df: DataFrame, path: str) -> None:
-    json_ready(df).write.option("ignoreNullFields", "false").json(path)
+def write_json(df: DataFrame, path: str, compression: str = "none") -> None:
+    json_ready(df).write.options(ignoreNullFields="false", compression=compression, maxRecordsPerFile=FILE_ROWS).json(path)
 
 
 def write_table(df: DataFrame, path: str, fmt: str) -> None:

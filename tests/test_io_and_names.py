@@ -11,6 +11,7 @@ import pytest
 from basketlens.functions.names import name_key_text
 from basketlens.operators.catalog_match import item_name_variants, uncatalogued_items
 from basketlens.plans import ingest
+from basketlens.sources import exports
 from basketlens.sources.exports import export_tables, read_csv, write_csv, write_json
 from basketlens.sources.tables import LINES_SCHEMA
 from tests.fixtures import lines_df
@@ -33,6 +34,20 @@ def test_csv_round_trip_keeps_text_and_nulls(spark, tmp_tables):
     assert rows_of(read_csv(spark, path, LINES_SCHEMA)) == rows_of(lines)
 
 
+def test_csv_files_hold_a_bounded_number_of_rows(spark, tmp_tables, monkeypatch):
+    monkeypatch.setattr(exports, "FILE_ROWS", 2)
+    path = os.path.join(tmp_tables, "csv")
+    write_csv(lines_df(spark, AWKWARD).coalesce(1), path)
+    assert sum(name.endswith(".csv") for name in os.listdir(path)) == 3
+
+
+def test_json_export_is_compressed(spark, sf0001, tmp_tables):
+    path = os.path.join(tmp_tables, "json")
+    assert ingest.export_json(spark, sf0001, path).count() == ingest.read_lines(spark, sf0001).count()
+    parts = [name for name in os.listdir(path) if name.startswith("part-")]
+    assert parts and all(name.endswith(".json.gz") for name in parts)
+
+
 def test_read_lines_csv_reads_exported_files(spark, tmp_tables):
     from basketlens.sources.tables import read_lines_csv
 
