@@ -4,8 +4,8 @@ Tills send the sale time as text. Most send day-first ``dd-MM-yyyy HH:mm``;
 one shop sends ISO ``yyyy-MM-dd HH:mm:ss``. A value parses only when the
 whole text has one of these two shapes and names a real calendar time, so
 31 February, month 13, hour 25 and second 60 all fail. The parse is built
-from regular expressions and ``try_make_timestamp_ntz`` so it stays inside
-generated JVM code and never applies a time zone.
+from regular expressions and one cast, so it stays inside generated JVM code
+and never applies a time zone.
 """
 
 from __future__ import annotations
@@ -19,18 +19,12 @@ DAY_FIRST = r"^\d{2}-\d{2}-\d{4} \d{2}:\d{2}\z"
 ISO = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
 
 
-def _field(text: Column, start: int, length: int) -> Column:
-    # Both shapes are fixed-width, so each field sits at a fixed position.
-    return F.substring(text, start, length).cast("int")
-
-
-def _make(year: Column, month: Column, day: Column, hour: Column, minute: Column, second: Column) -> Column:
-    # try_make_timestamp_ntz rolls second 60 over into the next minute; a
-    # real clock reading never shows it, so it is rejected here.
-    return F.when(
-        second < 60,
-        F.try_make_timestamp_ntz(year, month, day, hour, minute, second),
-    )
+def _as_iso(text: Column) -> Column:
+    """The text in ISO order; null if it has neither shape."""
+    # Day-first texts are fixed-width, so each field sits at a fixed position.
+    date = [F.substring(text, 7, 4), F.substring(text, 4, 2), F.substring(text, 1, 2)]
+    day_first = F.concat(F.concat_ws("-", *date), F.substring(text, 11, 6))
+    return F.when(text.rlike(DAY_FIRST), day_first).when(text.rlike(ISO), text)
 
 
 def parse_sale_time(text: Column | str, strict: bool = False) -> Column:
@@ -40,13 +34,7 @@ def parse_sale_time(text: Column | str, strict: bool = False) -> Column:
     time, gives null, or fails the query when ``strict`` is true.
     """
     t = F.col(text) if isinstance(text, str) else text
-    day_first = _make(_field(t, 7, 4), _field(t, 4, 2), _field(t, 1, 2), _field(t, 12, 2), _field(t, 15, 2), F.lit(0))
-    iso = _make(_field(t, 1, 4), _field(t, 6, 2), _field(t, 9, 2), _field(t, 12, 2), _field(t, 15, 2), _field(t, 18, 2))
-    parsed = (
-        F.when(t.rlike(DAY_FIRST), day_first)
-        .when(t.rlike(ISO), iso)
-        .otherwise(F.lit(None).cast("timestamp_ntz"))
-    )
+    parsed = _as_iso(t).try_cast("timestamp_ntz")
     if not strict:
         return parsed
     return F.when(

@@ -76,7 +76,8 @@ def standardize_features(rates: DataFrame, key: str = "txn_id", keep: bool = Fal
 
 
 def _sq_dist(center: list[float]) -> Column:
-    return sum(((F.col(z) - F.lit(float(c))) ** 2 for z, c in zip(Z_FEATURES, center)), F.lit(0.0))
+    gaps = [F.col(z) - F.lit(float(c)) for z, c in zip(Z_FEATURES, center)]
+    return sum((gap * gap for gap in gaps), F.lit(0.0))
 
 
 def _nearest(centers: list[list[float]]) -> Column:

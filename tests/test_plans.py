@@ -6,7 +6,7 @@ from basketlens.operators import baskets as B
 from basketlens.operators import recommend as R
 from basketlens.operators.curate import curated_sales, sales_rollup
 from basketlens.operators.ingest import clean_lines, with_reason
-from basketlens.operators.segments import purchase_features
+from basketlens.operators.segments import Z_FEATURES, _nearest, purchase_features
 from basketlens.plans import anomalies, quality
 from basketlens.plans.common import catalog, lines, rules_of, timed_lines
 from basketlens.sources.tables import shops_of
@@ -66,3 +66,10 @@ def test_rollup_shuffles_lines_once(spark, sf0001):
 def test_features_of_transactions_collect_no_items(spark, sf0001):
     plan = plan_of(purchase_features(timed_lines(spark, sf0001)))
     assert "collect_set" not in plan and plan.count("Exchange hashpartitioning(txn_id") == 1
+
+
+def test_nearest_segment_needs_no_power_function(spark):
+    points = spark.createDataFrame([(0.0, 0.0, 0.0, 0.0), (9.0, 9.0, 9.0, 9.0)], Z_FEATURES)
+    nearest = points.select(_nearest([[1.0] * 4, [8.0] * 4]).alias("segment"))
+    assert "POWER" not in plan_of(nearest).upper()
+    assert sorted(r["segment"] for r in nearest.collect()) == [0, 1]
