@@ -20,18 +20,18 @@ REASONS = ("missing_txn", "missing_item", "bad_time")
 
 
 def _blank(text: Column) -> Column:
-    return F.regexp_replace(text, r"(?U)^\s+|\s+$", "") == F.lit("")
+    return ~text.rlike(r"(?U)\S")
 
 
 def with_reason(lines: DataFrame) -> DataFrame:
     """All columns plus ``ts`` and ``reason`` (null for a clean line)."""
-    ts = parse_sale_time("date_time")
+    timed = lines.withColumn("ts", parse_sale_time("date_time"))
     reason = (
         F.when(F.col("txn_id").isNull(), F.lit("missing_txn"))
         .when(F.col("item").isNull() | _blank(F.col("item")), F.lit("missing_item"))
-        .when(ts.isNull(), F.lit("bad_time"))
+        .when(F.col("ts").isNull(), F.lit("bad_time"))
     )
-    return lines.select("*", ts.alias("ts"), reason.alias("reason"))
+    return timed.withColumn("reason", reason)
 
 
 def clean_lines(checked: DataFrame) -> DataFrame:

@@ -129,9 +129,7 @@ def ingest_stream(
     checked = with_reason(line_stream(spark, landing_dir, max_files))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
         write_batch(batch.filter(F.col("reason").isNull()).select(*CLEAN_COLUMNS), batch_id, os.path.join(out_dir, "lines"))
         write_batch(batch.filter(F.col("reason").isNotNull()), batch_id, os.path.join(out_dir, "quarantine"))
-        batch.unpersist()
 
     return _start(checked, "append", sink, checkpoint_dir, once)

@@ -68,6 +68,11 @@ def test_features_of_transactions_collect_no_items(spark, sf0001):
     assert "collect_set" not in plan and plan.count("Exchange hashpartitioning(txn_id") == 1
 
 
+def test_validation_parses_each_sale_time_once(spark, sf0001):
+    plan = plan_of(with_reason(lines(spark, sf0001)))
+    assert plan.count("as timestamp_ntz") == 1
+
+
 def test_nearest_segment_needs_no_power_function(spark):
     points = spark.createDataFrame([(0.0, 0.0, 0.0, 0.0), (9.0, 9.0, 9.0, 9.0)], Z_FEATURES)
     nearest = points.select(_nearest([[1.0] * 4, [8.0] * 4]).alias("segment"))
