@@ -234,10 +234,20 @@ def _similar(pairs: DataFrame, sets: DataFrame, order: Order, percent: int) -> D
 
 
 def _joined(links: DataFrame, before: DataFrame | None) -> DataFrame:
-    """(node, component) after more links: the components so far stand for all earlier ones."""
-    if before is not None:
-        links = links.union(before.select("node", "component"))
-    return stored(connected_components(links), "ngram_components")
+    """(node, component) after more links.
+
+    Links found later are taken between the components so far, each pair of them once. So they are
+    few, though many sets of a large group may link to one other, and no earlier link is read again.
+    """
+    if before is None:
+        return stored(connected_components(links), "ngram_components")
+    for end in "ab":
+        of = before.select(F.col("node").alias(end), F.col("component").alias("c"))
+        links = links.join(of, end, "left").withColumn(end, F.coalesce("c", end)).drop("c")
+    merged = stored(connected_components(links.select("a", "b")), "ngram_components")
+    moved = before.join(merged.select(F.col("node").alias("component"), F.col("component").alias("c")), "component", "left")
+    new = merged.join(before.select("node"), "node", "left_anti")
+    return stored(moved.select("node", F.coalesce("c", "component").alias("component")).union(new), "ngram_components")
 
 
 def similar_documents(

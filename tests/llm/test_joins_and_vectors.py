@@ -60,6 +60,17 @@ def test_ngram_join_finds_every_link(spark):
     assert joined(spark, texts, size=2, percent=60) == components(texts, 2, 60)
 
 
+def test_later_links_are_taken_between_components(spark, monkeypatch):
+    star = spark.createDataFrame([(10, i) for i in range(11, 40)] + [(50, 51)], "a long, b long")
+    before = ngram_join._joined(star, None)
+    read, components = [], ngram_join.connected_components
+    monkeypatch.setattr(ngram_join, "connected_components", lambda links: read.append(links.distinct().count()) or components(links))
+    later = spark.createDataFrame([(i, 51) for i in range(11, 40)] + [(5, 50), (60, 61)], "a long, b long")
+    found = {r["node"]: r["component"] for r in ngram_join._joined(later, before).collect()}
+    assert found == {5: 5, 50: 5, 51: 5, 60: 60, 61: 60} | {i: 5 for i in range(10, 40)}
+    assert read == [3]  # 29 links between the same two components are one
+
+
 def test_ngram_join_of_no_rows_and_of_repeated_rows(spark):
     assert joined(spark, {}) == {}
     docs = spark.createDataFrame([(1, "a b c d e"), (1, "a b c d e"), (None, "a b c d e"), (None, "f")], "doc_id long, text string")
