@@ -1,10 +1,11 @@
-"""Log-probabilities of texts under a log-bilinear model trained with noise-contrastive estimation."""
+"""Log-probabilities of texts under a log-bilinear model that finds each word by decisions down a tree."""
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import count, islice, repeat
 from math import log10
 
 import numpy as np
@@ -15,21 +16,22 @@ from xxhash import xxh64_intdigest
 
 from basketlens.llm.common import LOWER_ASCII, fold_remainder, stored
 
-#: The model first predicts a symbol: one of so many frequent words, the end of the text, or
-#: one of the word-ending classes that all other words fall into.
+#: Context words are told apart as symbols: one of so many frequent words, the end of the text,
+#: or one of the word-ending classes that all other words fall into.
 FREQUENT, CLASSES = 512, 256
 END = FREQUENT
 SYMBOLS = END + 1 + CLASSES
 
-#: Within its class, it then predicts each word with so many training tokens by itself.
+#: Besides the frequent words, each word with so many training tokens is predicted by itself.
 LEARNED = 5
 #: Words whose counts every task knows, at most; all others are looked up with a join.
 SHARED_COUNTS = 131_072
 #: Words that a task remembers before it starts afresh.
 MEMORY = 400_000
-#: Vector length, words of context, noise samples per batch and per word within its class,
-#: tokens per training batch, and scores per batch, which fit into a processor's cache.
-WIDTH, CONTEXT, NOISE, RIVALS, BATCH, SCORES = 16, 24, 64, 4, 8192, 600_000
+#: Vector length, words of context, and tokens per batch, whose vectors fit into a processor's cache.
+WIDTH, CONTEXT, BATCH = 16, 24, 8192
+#: Groups that the first decision chooses from, and the second one within a group.
+GROUPS = 32
 #: Parameters per row when the tasks' models are averaged.
 PART = 4096
 #: Documents of the warm start that all tasks continue from.
@@ -42,14 +44,17 @@ def words_of(text: str | None) -> list[bytes]:
     return (text or "").encode().translate(LOWER_ASCII).split()
 
 
-def word_hash(word: bytes) -> int:
-    value = xxh64_intdigest(word, 42)
-    return value - (1 << 64) if value >> 63 else value
+def word_hashes(words: list[bytes]) -> np.ndarray:
+    return np.fromiter(map(xxh64_intdigest, words, repeat(42)), np.uint64, len(words)).view(np.int64)
 
 
-def ending_class(word: bytes) -> int:
-    """Class of a word by its last three bytes, which tell languages apart and give classes of similar size."""
-    return (int.from_bytes(word[-3:]) * 0x9E3779B1 >> 16) % CLASSES
+def ending_classes(words: list[bytes]) -> np.ndarray:
+    """Classes of words by their last three bytes, which tell languages apart and give classes of similar size."""
+    gap = bytes(3)  # before each word, so that shorter ones count as if they began with zeros
+    ends = np.cumsum(np.fromiter(map(len, words), np.int64, len(words)) + 3)
+    last = np.frombuffer(gap + gap.join(words), np.uint8).astype(np.int64)
+    value = last[ends - 3] << 16 | last[ends - 2] << 8 | last[ends - 1]
+    return (value * 0x9E3779B1 >> 16) % CLASSES
 
 
 def count_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -57,7 +62,7 @@ def count_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
     def flushed() -> pd.DataFrame:
         words = [*counts]
-        frame = pd.DataFrame({"word": [*map(word_hash, words)], "ending": [*map(ending_class, words)], "n": [*counts.values()]})
+        frame = pd.DataFrame({"word": word_hashes(words), "ending": ending_classes(words), "n": [*counts.values()]})
         counts.clear()
         return frame
 
@@ -94,13 +99,12 @@ class Vocabulary:
     def look_up(self, texts: list[list[bytes]]) -> list[np.ndarray]:
         """Places of each text's words in ``columns``: hash, output, count (-1: not shared) and class size (1: not rare)."""
         if len(self.index) > MEMORY or not self.columns:
-            self.index.clear()
+            self.index = defaultdict(count().__next__)  # numbers each new word
             self.columns = [np.zeros(0, t) for t in (np.int64, np.int32, np.int64, np.float64)]
-        new = [*set().union(*texts).difference(self.index)]
+        places = [np.fromiter(map(self.index.__getitem__, words), np.int64, len(words)) for words in texts]
+        new = [*islice(self.index, len(self.columns[0]), None)]
         if new:
-            self.index.update(zip(new, range(len(self.index), len(self.index) + len(new))))
-            hashes = np.array([*map(word_hash, new)], np.int64)
-            endings = np.array([*map(ending_class, new)], np.int64)
+            hashes, endings = word_hashes(new), ending_classes(new)
             outputs, counts = np.full(len(new), -1), np.full(len(new), -1, np.int64)
             if len(self.hashes):
                 at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
@@ -109,32 +113,73 @@ class Vocabulary:
             sizes = np.where(outputs >= 0, 1.0, self.class_sizes[endings])
             added = hashes, np.where(outputs >= 0, outputs, self.blocks[endings]).astype(np.int32), counts, sizes
             self.columns = [np.concatenate(pair) for pair in zip(self.columns, added)]
-        return [np.fromiter(map(self.index.__getitem__, words), np.int64, len(words)) for words in texts]
+        return places
+
+
+class Tree:
+    """Decisions that lead to each output: a group, a group within it, then halves of what is left.
+
+    Groups and halves are runs of outputs with near equal shares of all tokens, so the more
+    frequent an output, the fewer its decisions. A split bears the number of the first output
+    of its right half. ``next`` holds the split after each split's left and right half, or 0.
+    """
+
+    def __init__(self, shares: np.ndarray):
+        size, ends = len(shares), np.concatenate(([0.0], np.cumsum(shares)))
+        cuts = np.minimum(np.searchsorted(ends, ends[-1] * np.arange(GROUPS**2) / GROUPS**2), size - 1)
+        outer, inner = (np.append(np.unique(c), size) for c in (cuts[::GROUPS], cuts))
+        # rows of the groups' vectors: outer groups, then the inner ones of each
+        self.rows = np.append(0, len(outer) - 1 + np.searchsorted(inner, outer))
+        self.group, self.inner = (np.repeat(np.arange(len(c) - 1), np.diff(c)) for c in (outer, inner))
+        self.inner += len(outer) - 1
+        self.group_odds = np.log(np.concatenate((np.diff(ends[outer]), np.diff(ends[inner]))))
+        self.next, self.odds, self.first = np.zeros(2 * size, np.int64), np.zeros(size), None
+        low, high, before = inner[:-1], inner[1:], None
+        while len(low):
+            half = (ends[low] + ends[high]) / 2
+            split = np.searchsorted(ends, half)
+            split = np.clip(split - (half - ends[split - 1] < ends[split] - half), low + 1, high - 1)
+            split = np.where(high - low > 1, split, 0)
+            if before is None:
+                self.first = np.repeat(split, high - low)  # of each output
+            else:
+                self.next[before] = split
+            low, high, split = low[split > 0], high[split > 0], split[split > 0]
+            self.odds[split] = np.log((ends[high] - ends[split]) / (ends[split] - ends[low]))
+            low, high, before = np.concatenate((low, split)), np.concatenate((split, high)), np.concatenate((2 * split, 2 * split + 1))
+
+    def choices(self, targets: np.ndarray) -> Iterator[tuple[slice, slice, np.ndarray]]:
+        """Choices among groups that lead to the sorted targets: which targets, the groups' rows, and the places chosen."""
+        group, inner = self.group.take(targets), self.inner.take(targets)
+        yield slice(None), slice(0, self.rows[1]), group
+        ends = np.searchsorted(group, np.arange(len(self.rows) - 1))
+        for low, high, first, last in zip(ends, ends[1:], self.rows[1:], self.rows[2:]):
+            if low < high and last - first > 1:
+                yield slice(low, high), slice(first, last), inner[low:high] - first
 
 
 class LogBilinear:
-    """Scores of the next word: output vectors times a linear mix of the context's vectors.
+    """Scores of decisions: their vectors times a linear mix of the context's vectors.
 
     The context is the last symbol and the mean of the last ``CONTEXT`` symbols, each with
-    its own weight per dimension. A word's probability is that of its symbol, times its
-    own within its class.
+    its own weight per dimension. An output's probability is the product of those of the
+    decisions that lead to it, so all outputs add up to one. Before training, it is the
+    output's share of all tokens.
     """
 
-    NAMES = ("context", "output", "bias", "near", "far", "inner", "inner_bias")
+    NAMES = ("context", "near", "far", "groups", "splits")
 
     def __init__(self, noise: np.ndarray, blocks: np.ndarray | None = None, within: np.ndarray | None = None, seed: int = 7):
         draw = np.random.default_rng(seed)
-        self.blocks = np.arange(END + 1, SYMBOLS + 1) if blocks is None else blocks
-        self.within = np.ones(CLASSES) if within is None else within
-        self.classes = np.repeat(np.arange(CLASSES), np.diff(self.blocks))
-        self.symbols = np.concatenate((np.arange(END + 1), END + 1 + self.classes)).astype(np.int32)
-        self.reached = np.cumsum(self.within)  # grows by one with each class
+        blocks = np.arange(END + 1, SYMBOLS + 1) if blocks is None else blocks
+        within = np.ones(CLASSES) if within is None else within
+        self.symbols = np.concatenate((np.arange(END + 1), END + 1 + np.repeat(np.arange(CLASSES), np.diff(blocks))))
+        self.tree = Tree(noise[self.symbols] * np.concatenate((np.ones(END + 1), within)))
         self.context = draw.normal(0, 0.3, (SYMBOLS, WIDTH)).astype(np.float32)
-        self.output = draw.normal(0, 0.1, (SYMBOLS, WIDTH)).astype(np.float32)
-        self.bias = np.log(noise).astype(np.float32)
-        self.near, self.far = np.full(WIDTH, 0.1, np.float32), np.ones(WIDTH, np.float32)
-        self.inner, self.inner_bias = np.zeros((len(self.within), WIDTH), np.float32), np.log(self.within).astype(np.float32)
-        self.squares = {n: np.full_like(getattr(self, n), 1.0 if n.startswith("inner") else 1e-6) for n in self.NAMES}
+        self.near, self.far = np.full((1, WIDTH), 0.1, np.float32), np.ones((1, WIDTH), np.float32)
+        # the last column is the bias
+        self.groups, self.splits = (np.pad(odds[:, None], ((0, 0), (WIDTH, 0))).astype(np.float32) for odds in (self.tree.group_odds, self.tree.odds))
+        self.squares = {n: np.full(getattr(self, n).shape[:-1], 1.0 if n in ("groups", "splits") else 1e-6, np.float32) for n in self.NAMES}
 
     def flat(self) -> np.ndarray:
         return np.concatenate([getattr(self, n).ravel() for n in self.NAMES])
@@ -145,123 +190,127 @@ class LogBilinear:
             part, flat = flat[: old.size], flat[old.size :]
             setattr(self, n, part.reshape(old.shape).astype(np.float32))
 
-    def step(self, outputs: np.ndarray, noise: np.ndarray, draw: np.random.Generator, rate: float = 0.05) -> None:
-        """One AdaGrad step on the tokens after the first ``CONTEXT`` ones: true against noise symbols."""
-        symbols = self.symbols.take(outputs)
-        past, target = symbols[:-1], symbols[CONTEXT:]
-        n = len(target)
-        vectors, wanted = self.context.take(past, 0), self.output.take(target, 0)
+    def move(self, name: str, slope: np.ndarray, rate: float, rows: np.ndarray | slice = slice(None)) -> None:
+        """An AdaGrad step of some rows, each with one rate."""
+        squares = self.squares[name][rows] + np.einsum("...i,...i->...", slope, slope) / slope.shape[-1]
+        self.squares[name][rows] = squares
+        getattr(self, name)[rows] -= slope * (rate / np.sqrt(squares))[..., None]
+
+    def step(self, outputs: np.ndarray, noise: np.ndarray | None = None, draw: np.random.Generator | None = None, rate: float = 0.05) -> None:
+        """One AdaGrad step on the tokens after the first ``CONTEXT`` ones.
+
+        Every decision is trained on its exact slope; ``noise`` and ``draw``, once used to sample
+        wrong words, are still accepted and change nothing.
+        """
+        past = self.symbols.take(outputs[:-1])
+        n = len(outputs) - CONTEXT
+        vectors = self.context.take(past, 0)
         sums = np.concatenate((np.zeros((1, WIDTH), np.float32), np.cumsum(vectors, 0, dtype=np.float64).astype(np.float32)))
         mean, last = (sums[CONTEXT:] - sums[:-CONTEXT]) / CONTEXT, vectors[CONTEXT - 1 :]
-        hidden = mean * self.far + last * self.near
-        false = draw.choice(SYMBOLS, NOISE, p=noise)
-        log_noise = np.log(NOISE * noise).astype(np.float32)
-        on_true = sigmoid(np.einsum("ij,ij->i", hidden, wanted) + self.bias[target] - log_noise[target]) - 1
-        on_false = sigmoid(hidden @ self.output[false].T + self.bias[false] - log_noise[false])
-        to_hidden = on_true[:, None] * wanted + on_false @ self.output[false]
-        self.step_within(outputs[CONTEXT:], hidden, to_hidden, draw, rate)
-        slopes = {
-            "output": scatter(target, on_true[:, None] * hidden), "bias": np.bincount(target, on_true, SYMBOLS),
-            "near": (to_hidden * last).sum(0), "far": (to_hidden * mean).sum(0),
-        }
-        np.add.at(slopes["output"], false, on_false.T @ hidden)
-        np.add.at(slopes["bias"], false, on_false.sum(0))
+        # in order of outputs, the tokens that meet at a split stand together
+        order = np.argsort(outputs[CONTEXT:])
+        to_hidden = np.empty((n, WIDTH), np.float32)
+        to_hidden[order] = self.step_down(outputs[CONTEXT:][order], (mean * self.far + last * self.near)[order], 4 * rate)
         # a vector is in the mean of the next CONTEXT targets
         spread = np.concatenate((np.zeros((1, WIDTH)), np.cumsum(to_hidden * (self.far / CONTEXT), 0, dtype=np.float64)))
         place = np.arange(len(past))
         to_vectors = spread.take(np.minimum(place + 1, n), 0) - spread.take(np.maximum(place + 1 - CONTEXT, 0), 0)
         to_vectors[CONTEXT - 1 :] += to_hidden * self.near
-        slopes["context"] = scatter(past, to_vectors)
+        slopes = {"near": (to_hidden * last).sum(0, keepdims=True), "far": (to_hidden * mean).sum(0, keepdims=True), "context": scatter(past, to_vectors)}
         for name, slope in slopes.items():
-            slope = slope / n
-            self.squares[name] += slope**2
-            setattr(self, name, (getattr(self, name) - rate * slope / np.sqrt(self.squares[name])).astype(np.float32))
-
-    def step_within(self, target: np.ndarray, hidden: np.ndarray, to_hidden: np.ndarray, draw: np.random.Generator, rate: float) -> None:
-        """The same for words within their classes, against noise words of the same class; adds to ``to_hidden``."""
-        at = np.flatnonzero(target > END)
-        true = target[at] - END - 1
-        classes = self.classes[true][:, None]
-        false = np.searchsorted(self.reached, classes + draw.random((len(at), RIVALS)), "right")
-        false = np.clip(false, self.blocks[classes] - END - 1, self.blocks[classes + 1] - END - 2)
-        words = np.column_stack((true, false))
-        vectors, near = self.inner.take(words, 0), hidden[at]
-        error = sigmoid(np.einsum("ij,ikj->ik", near, vectors) + self.inner_bias[words] - np.log(RIVALS * self.within[words])).astype(np.float32)
-        error[:, 0] -= 1
-        to_hidden[at] += np.einsum("ik,ikj->ij", error, vectors)
-        rows, places = np.unique(words, return_inverse=True)
-        places = places.ravel()
-        slopes = {
-            "inner": scatter(places, (error[:, :, None] * near[:, None]).reshape(-1, WIDTH), len(rows)),
-            "inner_bias": np.bincount(places, error.ravel(), len(rows)),
-        }
-        for name, slope in slopes.items():  # only the words of this batch change
-            self.squares[name][rows] += slope**2
-            getattr(self, name)[rows] -= rate * slope / np.sqrt(self.squares[name][rows])
+            self.move(name, slope / n, rate)
+
+    def step_down(self, targets: np.ndarray, hidden: np.ndarray, rate: float) -> np.ndarray:
+        """Train all decisions that lead to the sorted targets; gives the slopes of ``hidden``."""
+        hidden = with_ones(hidden)
+        slopes = np.zeros_like(hidden)
+        for some, rows, chosen in self.tree.choices(targets):
+            error = normalised(self.groups[rows] @ hidden[some].T, chosen)[1]
+            error[chosen, np.arange(len(chosen))] -= 1
+            slopes[some] += error.T @ self.groups[rows]
+            self.move("groups", error @ hidden[some], rate, rows)
+        result, at, split = np.empty_like(slopes), np.arange(len(targets)), self.tree.first.take(targets)
+        while True:
+            on = np.flatnonzero(split)
+            if len(on) < 0.8 * len(at) or not len(on):  # tokens that reached their output leave, many at a time
+                result[at] = slopes
+                if not len(on):
+                    return result[:, :WIDTH]
+                at, split, targets, hidden, slopes = at[on], split[on], targets[on], hidden.take(on, 0), slopes.take(on, 0)
+            right, vectors = targets >= split, self.splits.take(split, 0)
+            error = (sigmoid(np.einsum("ij,ij->i", vectors, hidden)) - right) * (split > 0)
+            error = error.astype(np.float32)[:, None]
+            vectors *= error
+            slopes += vectors
+            last = np.flatnonzero(np.diff(split, append=-1))
+            sums = np.cumsum(np.multiply(hidden, error, out=vectors), 0, dtype=np.float64).take(last, 0)
+            self.move("splits", np.diff(sums, axis=0, prepend=0).astype(np.float32), rate, split[last])
+            split = self.tree.next.take(2 * split + right) * (split > 0)
 
     def log_probabilities(self, outputs: np.ndarray, starts: np.ndarray) -> np.ndarray:
         """Natural log-probability of each output given those before it in its text.
 
-        ``starts`` holds the place of each output's text. The scores of all symbols are
-        normalised, and those of all words within a class, in batches of matrix products.
+        ``starts`` holds the place of each output's text.
         """
-        symbols, size = self.symbols.take(outputs), SCORES // SYMBOLS
-        result, mixed = np.empty(len(symbols), np.float32), np.empty((len(symbols), WIDTH), np.float32)
-        scores = Scores(self.output, self.bias)
-        for low in range(0, len(symbols), size):
+        symbols, result = self.symbols.take(outputs), np.empty(len(outputs), np.float32)
+        for low in range(0, len(symbols), BATCH):
             lead = max(low - CONTEXT, 0)  # the batch starts with the context of its first symbol
-            part, start = symbols[lead : low + size], starts[low : low + size] - lead
+            part, start = symbols[lead : low + BATCH], starts[low : low + BATCH] - lead
             vectors = self.context.take(part, 0)
             sums = np.concatenate((np.zeros((1, WIDTH)), np.cumsum(vectors, 0, dtype=np.float64)))
             at = np.arange(low - lead, len(part))
             since = np.maximum(at - CONTEXT, start)
             hidden = (sums.take(at, 0) - sums.take(since, 0)) / np.maximum(at - since, 1)[:, None] * self.far
             hidden += np.where((at > start)[:, None], vectors.take(at - 1, 0) * self.near, 0)
-            mixed[low : low + size] = hidden
-            result[low : low + size] = scores.normalised(mixed[low : low + size], part[low - lead :])
-        order = np.argsort(symbols, kind="stable")
-        ends = np.searchsorted(symbols[order], np.arange(END + 1, SYMBOLS + 1))
-        for k in np.flatnonzero((np.diff(ends) > 0) & (np.diff(self.blocks) > 1)):
-            first, last = self.blocks[k : k + 2] - END - 1
-            scores, size = Scores(self.inner[first:last], self.inner_bias[first:last]), max(SCORES // (last - first), 1)
-            for low in range(ends[k], ends[k + 1], size):
-                at = order[low : min(low + size, ends[k + 1])]
-                result[at] += scores.normalised(mixed[at], outputs[at] - END - 1 - first)
+            order = np.argsort(outputs[low : low + BATCH])
+            result[low + order] = self.chances(outputs[low + order], with_ones(hidden[order]))
+        return result
+
+    def chances(self, targets: np.ndarray, hidden: np.ndarray) -> np.ndarray:
+        """Sums of the log-probabilities of all decisions that lead to the sorted targets."""
+        result = np.zeros(len(targets), np.float32)
+        for some, rows, chosen in self.tree.choices(targets):
+            result[some] += normalised(self.groups[rows] @ hidden[some].T, chosen)[0]
+        at, split = np.arange(len(targets)), self.tree.first.take(targets)
+        while len(on := np.flatnonzero(split)):
+            at, split, targets = at[on], split[on], targets[on]
+            right = targets >= split
+            score = np.einsum("ij,ij->i", self.splits.take(split, 0), hidden.take(at, 0))
+            against = np.where(right, -score, score)
+            result[at] -= np.maximum(against, 0) + np.log1p(np.exp(-np.abs(score)))
+            split = self.tree.next.take(2 * split + right)
         return result
 
 
-class Scores:
-    """Output vectors and biases whose scores are normalised together."""
+def with_ones(hidden: np.ndarray) -> np.ndarray:
+    """One more column, which biases are multiplied by."""
+    return np.column_stack((hidden, np.ones(len(hidden)))).astype(np.float32)
 
-    def __init__(self, output: np.ndarray, bias: np.ndarray):
-        self.longest, self.highest = np.linalg.norm(output, axis=1).max(), bias.max()
-        self.ones = np.ones(len(bias), np.float32)
-        self.every = np.ascontiguousarray(np.column_stack((output, bias, self.ones)).T, np.float32)
 
-    def normalised(self, hidden: np.ndarray, chosen: np.ndarray) -> np.ndarray:
-        """Log-probability of each row's chosen output."""
-        # two more columns add the bias, and lower scores that exp() could not hold
-        most = np.linalg.norm(hidden, axis=1) * self.longest + self.highest
-        scores = np.column_stack((hidden, np.ones(len(hidden)), -np.maximum(most - 60, 0))).astype(np.float32) @ self.every
-        own = scores[np.arange(len(hidden)), chosen]
-        np.exp(scores, out=scores)
-        return own - np.log(scores @ self.ones)
+def normalised(scores: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Log-probability of the row chosen in each column, and the probabilities of all rows."""
+    scores -= scores.max(0)
+    own = scores[chosen, np.arange(len(chosen))]
+    np.exp(scores, out=scores)
+    total = scores.sum(0)
+    scores /= total
+    return own - np.log(total), scores
 
 
 def sigmoid(x: np.ndarray) -> np.ndarray:
     return 0.5 * np.tanh(0.5 * x) + 0.5
 
 
-def scatter(places: np.ndarray, rows: np.ndarray, size: int = SYMBOLS) -> np.ndarray:
-    """Sum of the rows that go to each of ``size`` places."""
-    return np.stack([np.bincount(places, rows[:, d], size) for d in range(rows.shape[1])], 1)
+def scatter(places: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """Sum of the rows that go to each symbol."""
+    return np.stack([np.bincount(places, rows[:, d], SYMBOLS) for d in range(rows.shape[1])], 1)
 
 
 def trainer(vocabulary: Vocabulary, start: np.ndarray | None):
     """Train on all texts of a task, from ``start`` on; gives the parameters in parts, and their weight."""
 
     def train(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        model, draw = LogBilinear(vocabulary.noise, vocabulary.blocks, vocabulary.within), np.random.default_rng(11)
+        model = LogBilinear(vocabulary.noise, vocabulary.blocks, vocabulary.within)
         if start is not None:
             model.load(start)
         rest, seen = np.zeros(0, np.int32), 0
@@ -271,11 +320,11 @@ def trainer(vocabulary: Vocabulary, start: np.ndarray | None):
                 outputs = vocabulary.columns[1]
                 stream = np.concatenate([rest, *(x for p in places for x in (outputs[p], [END]))]).astype(np.int32)
                 while len(stream) > BATCH:
-                    model.step(stream[:BATCH], vocabulary.noise, draw)
+                    model.step(stream[:BATCH])
                     stream, seen = stream[BATCH - CONTEXT :], seen + BATCH - CONTEXT
                 rest = stream
         if len(rest) > CONTEXT + 1:
-            model.step(rest, vocabulary.noise, draw)
+            model.step(rest)
             seen += len(rest)
         if seen:
             flat = model.flat()
@@ -322,10 +371,10 @@ def score_texts(
 
     Tokens are the words, with A to Z lower-cased, and one end. Counts and the model come
     from all documents outside the held-out fold. base_score is the add-one unigram log10
-    probability of the text. score is the model's: the normalised probability of each
-    frequent word, ending class or end in its context, times that of the word within its
-    class. Words with under ``LEARNED`` training tokens, or beyond the ``SHARED_COUNTS`` most
-    frequent, are one output of their class, times a word's add-one share of it. A null or empty text is one end. Repeated rows are counted and scored one by one.
+    probability of the text. score is the model's, given each word's context. Words with under
+    ``LEARNED`` training tokens, or beyond the ``SHARED_COUNTS`` most frequent, are one output
+    for each ending class, times a word's add-one share of it. A null or empty text is one end.
+    Repeated rows are counted and scored one by one.
     """
     held_out = fold_remainder(F.col(id_col), folds) == held_out_fold
     rows = docs.select(F.col(id_col).alias("id"), held_out.alias("held_out"), F.col(text_col).alias("text"))

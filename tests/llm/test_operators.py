@@ -340,6 +340,18 @@ def test_learned_words_share_their_class():
     assert np.exp(chances).sum() == pytest.approx(1, abs=1e-4)
 
 
+def test_few_scores_lead_to_each_word():
+    shares = 1 / np.arange(1, 100_001)
+    tree, outputs = language_model.Tree(shares), np.arange(len(shares))
+    scores, split = np.zeros(len(shares)), tree.first
+    for some, rows, _ in tree.choices(outputs):
+        scores[some] += rows.stop - rows.start
+    while split.any():
+        scores += split > 0
+        split = tree.next[2 * split + (outputs >= split)]
+    assert 0 < scores.min() and scores.max() < 100
+
+
 def test_context_tells_less_frequent_words_apart(spark):
     draw = random.Random(6)
     tongues = [["".join(draw.choices(letters, k=5)) for _ in range(350)] for letters in ("aeioulnr", "bcdfghjk")]
